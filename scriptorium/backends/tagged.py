@@ -25,7 +25,10 @@ NO_AUDIO_STREAM = "no audio stream"
 def _text_after_tag(data: bytes) -> str:
     if data is None or not data.startswith(READABLE_TAG):
         raise MediaError(CORRUPT_MEDIA)
-    return data[len(READABLE_TAG):].decode("utf-8")
+    try:
+        return data[len(READABLE_TAG):].decode("utf-8")
+    except UnicodeDecodeError:
+        raise MediaError(CORRUPT_MEDIA) from None
 
 
 @dataclass(frozen=True)

@@ -104,6 +104,7 @@ def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
     ).where(F.col("_type").isin(*ALLOWED_TYPES))
     status = F.col("parse_status")
     rows = ledger.groupBy(strip_file_scheme("volume_path").alias("_path")).agg(
+        F.lit(True).alias("_known"),
         F.bool_or((status == COMPLETED) & has_text("parsed_content")).alias("_done"),
         F.bool_or(status == PROCESSING).alias("_processing"),
         F.bool_or(status == ERROR).alias("_error"),
@@ -112,7 +113,7 @@ def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     joined = files.join(rows, "_path", "left").where(~F.coalesce(F.col("_done"), F.lit(False)))
     state = (
-        F.when(F.col("_done").isNull(), F.lit("new"))
+        F.when(F.col("_known").isNull(), F.lit("new"))
         .when(F.col("_processing"), F.lit(PROCESSING))
         .when(F.col("_error"), F.lit(ERROR))
         .when(F.col("_failed"), F.lit(FAILED))
@@ -122,3 +123,74 @@ def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("files"),
         F.sum("length").cast("bigint").alias("bytes"),
     )
+
+
+# DuckDB statements of the same results over the input tables, used to check
+# the jobs independently of Spark.
+
+RECONCILE_SQL = """
+WITH s AS (SELECT regexp_replace(path, '^file:', '') AS vp, length FROM media),
+l AS (SELECT regexp_replace(volume_path, '^file:', '') AS vp, count(*) AS n FROM ledger GROUP BY 1)
+SELECT coalesce(s.vp, l.vp) AS volume_path,
+  CASE WHEN l.vp IS NULL THEN 'store_only' ELSE 'ledger_only' END AS side,
+  coalesce(l.n, 0)::BIGINT AS ledger_rows, s.length::BIGINT AS bytes
+FROM s FULL OUTER JOIN l ON s.vp = l.vp
+WHERE s.vp IS NULL OR l.vp IS NULL
+"""
+
+DUPLICATE_KEYS_SQL = """
+SELECT document_id, count(*)::BIGINT AS row_count, count(DISTINCT volume_path)::BIGINT AS distinct_paths,
+  count(DISTINCT (document_id, filename, file_type, upload_timestamp, volume_path, parsed_content,
+    parse_status, parse_metadata)) = 1 AS identical,
+  list_sort(list_distinct(list_filter(list(parse_status), lambda x: x IS NOT NULL))) AS statuses
+FROM ledger GROUP BY document_id HAVING count(*) > 1
+"""
+
+NORMALIZED_LEDGER_SQL = """
+SELECT document_id, filename, file_type, upload_timestamp, regexp_replace(volume_path, '^file:', '')
+  AS volume_path, parsed_content, parse_status, parse_metadata
+FROM ledger
+"""
+
+LEDGER_PROBLEMS_SQL = r"""
+WITH d AS (SELECT document_id FROM ledger GROUP BY 1 HAVING count(*) > 1),
+p AS (
+  SELECT l.document_id, l.volume_path, list_sort(list_filter([
+    CASE WHEN NOT regexp_full_match(l.document_id,
+      '[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}') THEN 'id_not_uuid' END,
+    CASE WHEN l.file_type NOT IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp','.mp3','.mp4','.mov','.avi','.webm')
+      THEN 'unknown_type' END,
+    CASE WHEN l.parse_status IS NULL OR l.parse_status NOT IN ('completed','processing','error','failed')
+      THEN 'bad_status' END,
+    CASE WHEN NOT ends_with(regexp_replace(l.volume_path, '^file:', ''), '/' || l.document_id || l.file_type)
+      THEN 'path_mismatch' END,
+    CASE WHEN d.document_id IS NOT NULL THEN 'duplicate_id' END
+  ], lambda x: x IS NOT NULL)) AS problems
+  FROM ledger l LEFT JOIN d ON l.document_id = d.document_id
+)
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+PENDING_BY_ROUTE_SQL = r"""
+WITH f AS (
+  SELECT regexp_replace(path, '^file:', '') AS vp, length,
+    lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '[^/](\.[^./]+)$', 1)) AS t
+  FROM media
+), g AS (
+  SELECT regexp_replace(volume_path, '^file:', '') AS vp,
+    bool_or(parse_status = 'completed' AND parsed_content IS NOT NULL AND parsed_content <> '') AS done,
+    bool_or(parse_status = 'processing') AS pr, bool_or(parse_status = 'error') AS er,
+    bool_or(parse_status = 'failed') AS fa, bool_or(parse_status = 'completed') AS co
+  FROM ledger GROUP BY 1
+), j AS (
+  SELECT f.*, g.vp AS gvp, g.done, g.pr, g.er, g.fa, g.co FROM f LEFT JOIN g ON f.vp = g.vp
+  WHERE f.t IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp','.mp3','.mp4','.mov','.avi','.webm')
+    AND NOT coalesce(g.done, false)
+)
+SELECT CASE WHEN t = '.mp3' THEN 'audio' WHEN t IN ('.mp4','.mov','.avi','.webm') THEN 'video'
+            ELSE 'document' END AS route,
+  CASE WHEN gvp IS NULL THEN 'new' WHEN pr THEN 'processing' WHEN er THEN 'error'
+       WHEN fa THEN 'failed' WHEN co THEN 'completed' END AS state,
+  count(*)::BIGINT AS files, sum(length)::BIGINT AS bytes
+FROM j GROUP BY ALL
+"""

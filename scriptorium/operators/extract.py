@@ -26,6 +26,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from scriptorium.backends import Backend
 from scriptorium.functions.routes import AUDIO, DOCUMENT, VIDEO
 from scriptorium.functions.text import flatten_tree
+from scriptorium.operators.admit import ADMITTED_UPLOADS_SQL
 from scriptorium.schema import BATCH_METADATA, COMPLETED, ERROR, FAILED
 
 
@@ -242,3 +243,106 @@ def first_prediction(predictions: Column | str = "predictions") -> Column:
     null, empty or starts with null."""
     p = F.col(predictions) if isinstance(predictions, str) else predictions
     return F.coalesce(F.get(p, 0), F.lit(""))
+
+
+# DuckDB statements of the same results over the input tables, used to check
+# the jobs independently of Spark.  ``tagged_text`` decodes the tagged-text
+# media format: the UTF-8 text after 'OK:', else null.
+
+def _tagged_sql(blob: str) -> str:
+    return (f"CASE WHEN starts_with(try(decode({blob})), 'OK:') "
+            f"THEN substr(try(decode({blob})), 4) END")
+
+
+def _video_audio_sql(blob: str) -> str:
+    return f"CASE WHEN starts_with(hex({blob}), '5649443A') THEN unhex(substr(hex({blob}), 9)) END"
+
+
+SPEECH_RESULTS_SQL = f"""
+SELECT path, {_tagged_sql('content')} AS result,
+  CASE WHEN {_tagged_sql('content')} IS NULL THEN 'corrupt media' END AS errorMessage
+FROM media
+"""
+
+ONLINE_AUDIO_STATUS_SQL = f"""
+SELECT path,
+  CASE WHEN errorMessage IS NULL THEN coalesce(result, '') ELSE '' END AS parsed_content,
+  CASE WHEN errorMessage IS NULL THEN 'completed' ELSE 'error' END AS parse_status,
+  coalesce(errorMessage, '') AS parse_metadata
+FROM ({SPEECH_RESULTS_SQL}) WHERE lower(path) LIKE '%.mp3'
+"""
+
+PARSED_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT path, {_tagged_sql('content')} AS t FROM media
+  WHERE regexp_matches(lower(path), '\\.(pdf|png|jpg|jpeg|tiff|bmp)$')
+)
+SELECT path, coalesce(replace(t, chr(10), chr(10) || chr(10)), '') AS parsed_content,
+  CASE WHEN t IS NULL THEN 'error' ELSE 'completed' END AS parse_status,
+  CASE WHEN t IS NULL THEN 'corrupt media' ELSE '' END AS parse_metadata
+FROM d
+"""
+
+VIDEO_AUDIO_SQL = f"""
+SELECT path, {_video_audio_sql('content')} AS audio,
+  CASE WHEN {_video_audio_sql('content')} IS NULL THEN 'no audio stream' END AS error
+FROM media WHERE regexp_matches(lower(path), '\\.(mp4|mov|avi|webm)$')
+"""
+
+FIRST_PREDICTION_SQL = """
+SELECT document_id, coalesce(predictions[1], '') AS parsed_content,
+  'completed' AS parse_status, '' AS parse_metadata
+FROM predictions
+"""
+
+FLATTEN_TREES_SQL = """
+SELECT document_id,
+  CASE WHEN tree IS NOT NULL AND json_valid(tree)
+        AND json_type(tree, '$.document.elements') = 'ARRAY'
+       THEN coalesce(array_to_string(list_filter(
+              json_extract_string(tree, '$.document.elements[*].content'), lambda x: x IS NOT NULL),
+              chr(10) || chr(10)), '')
+       ELSE '' END AS parsed_content
+FROM parse_trees
+"""
+
+BATCH_STATUS_SQL = """
+SELECT volume_path, transcription.result AS parsed_content,
+  CASE WHEN transcription.errorMessage IS NULL THEN 'completed' ELSE 'failed' END AS parse_status,
+  coalesce(transcription.errorMessage, 'batch_transcribe') AS parse_metadata
+FROM model_results
+"""
+
+
+def _upload_text_sql(types: str) -> str:
+    """Online status of admitted uploads of some types, by the tagged-text
+    backends: audio directly, video after its 'VID:' tag, documents with
+    each line break doubled."""
+    return f"""
+WITH a AS (SELECT * FROM ({ADMITTED_UPLOADS_SQL}) WHERE file_type IN ({types})),
+v AS (
+  SELECT upload_key, document_id, file_type,
+    CASE WHEN file_type IN ('.mp4','.mov','.avi','.webm') THEN {_video_audio_sql('content')}
+         ELSE content END AS audio,
+    file_type IN ('.mp4','.mov','.avi','.webm') AND {_video_audio_sql('content')} IS NULL AS no_audio
+  FROM a
+), t AS (
+  SELECT *, CASE WHEN file_type IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp')
+                 THEN replace({_tagged_sql('audio')}, chr(10), chr(10) || chr(10))
+                 ELSE {_tagged_sql('audio')} END AS txt
+  FROM v
+)
+SELECT upload_key, document_id,
+  CASE WHEN no_audio OR txt IS NULL THEN '' ELSE txt END AS parsed_content,
+  CASE WHEN no_audio OR txt IS NULL THEN 'error' ELSE 'completed' END AS parse_status,
+  CASE WHEN no_audio THEN 'no audio stream' WHEN txt IS NULL THEN 'corrupt media' ELSE '' END
+    AS parse_metadata
+FROM t
+"""
+
+
+UPLOAD_AUDIO_TRANSCRIPTS_SQL = _upload_text_sql("'.mp3'")
+UPLOAD_VIDEO_TRANSCRIPTS_SQL = _upload_text_sql("'.mp4','.mov','.avi','.webm'")
+UPLOAD_ALL_TEXT_SQL = _upload_text_sql(
+    "'.pdf','.png','.jpg','.jpeg','.tiff','.bmp','.mp3','.mp4','.mov','.avi','.webm'"
+)

@@ -25,7 +25,8 @@ from scriptorium.functions.routes import is_audio, is_image, is_pdf, route_of, t
 from scriptorium.functions.text import count_occurrences, has_text, is_blank, last_reason_line
 from scriptorium.schema import COMPLETED, PARSE_TIMEOUT_SECONDS, PROCESSING
 
-_NEWEST_FIRST = [F.col("upload_timestamp").desc(), F.col("document_id").asc()]
+def _newest_first() -> list:
+    return [F.col("upload_timestamp").desc(), F.col("document_id").asc()]
 
 
 def list_recent_documents(ledger: DataFrame, limit: int | None = 50) -> DataFrame:
@@ -36,10 +37,10 @@ def list_recent_documents(ledger: DataFrame, limit: int | None = 50) -> DataFram
     rows = ledger.select(
         "document_id", "filename", "file_type", "upload_timestamp", "parse_status",
         "parsed_content", char_count("parsed_content").alias("content_length"),
-    ).orderBy(*_NEWEST_FIRST)
+    ).orderBy(*_newest_first())
     if limit is not None:
         rows = rows.limit(limit)
-    position = F.row_number().over(Window.orderBy(*_NEWEST_FIRST)).cast("int")
+    position = F.row_number().over(Window.orderBy(*_newest_first())).cast("int")
     return rows.withColumn("position", position)
 
 
@@ -250,3 +251,151 @@ def sample_transcripts_for_review(ledger: DataFrame, fraction: float = 0.01,
         (F.col("parse_status") == COMPLETED) & has_text("parsed_content")
     ).select("document_id", "volume_path", "file_type", "parsed_content")
     return population.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# DuckDB statements of the same results over the input tables, used to check
+# the jobs independently of Spark.
+
+_ROUTE_SQL = """CASE WHEN lower(file_type) = '.mp3' THEN 'audio'
+       WHEN lower(file_type) IN ('.mp4','.mov','.avi','.webm') THEN 'video'
+       WHEN lower(file_type) IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp') THEN 'document' END"""
+
+_LENGTH_LABEL_SQL = """CASE WHEN parsed_content IS NULL OR length(parsed_content) = 0 THEN '—'
+       WHEN length(parsed_content) < 1000 THEN length(parsed_content)::VARCHAR || ' chars'
+       ELSE ((length(parsed_content) + 50) // 1000)::VARCHAR || '.'
+         || (((length(parsed_content) + 50) // 100) % 10)::VARCHAR || 'k chars' END"""
+
+_TYPE_LABEL_SQL = """CASE WHEN file_type = '.pdf' THEN 'PDF'
+       WHEN file_type IN ('.png','.jpg','.jpeg','.tiff','.bmp') THEN 'Image'
+       WHEN file_type = '.mp3' THEN 'Audio' ELSE file_type END"""
+
+_DATE_LABEL_SQL = "coalesce(strftime(upload_timestamp, '%b %-d, %Y, %I:%M %p'), '—')"
+
+_CONTENT_LABEL_SQL = """CASE WHEN parsed_content IS NULL OR parsed_content = '' THEN 'No content'
+       ELSE format('{:,}', length(parsed_content)) || ' characters' END"""
+
+_ERROR_DETAIL_SQL = "CASE WHEN parse_status IN ('error', 'failed') THEN parse_metadata END"
+
+RECENT_DOCUMENTS_SQL = """
+SELECT row_number() OVER (ORDER BY upload_timestamp DESC, document_id)::INTEGER AS position,
+  document_id, filename, file_type, upload_timestamp, parse_status,
+  length(parsed_content)::BIGINT AS content_length
+FROM ledger ORDER BY upload_timestamp DESC, document_id LIMIT 50
+"""
+
+DOCUMENT_STATS_SQL = """
+SELECT count(*)::BIGINT AS total,
+  count(*) FILTER (WHERE file_type = '.pdf')::BIGINT AS pdfs,
+  count(*) FILTER (WHERE file_type IN ('.png','.jpg','.jpeg','.tiff','.bmp'))::BIGINT AS images,
+  count(*) FILTER (WHERE file_type = '.mp3')::BIGINT AS audio,
+  coalesce(bool_or(parse_status = 'processing'), false) AS any_processing
+FROM ledger
+"""
+
+DESCRIBE_DOCUMENTS_SQL = f"""
+SELECT document_id, {_TYPE_LABEL_SQL} AS type_label, {_DATE_LABEL_SQL} AS date_label,
+  {_LENGTH_LABEL_SQL} AS length_label, {_CONTENT_LABEL_SQL} AS content_label,
+  {_ERROR_DETAIL_SQL} AS error_detail
+FROM ledger
+"""
+
+DOCUMENT_DASHBOARD_SQL = f"""
+WITH top AS (
+  SELECT *, row_number() OVER (ORDER BY upload_timestamp DESC, document_id)::INTEGER AS position
+  FROM ledger ORDER BY upload_timestamp DESC, document_id LIMIT 50
+)
+SELECT position, document_id, filename, parse_status, {_TYPE_LABEL_SQL} AS type_label,
+  {_DATE_LABEL_SQL} AS date_label, {_LENGTH_LABEL_SQL} AS length_label,
+  (SELECT count(*) FROM top)::BIGINT AS total,
+  (SELECT count(*) FROM top WHERE file_type = '.pdf')::BIGINT AS pdfs,
+  (SELECT count(*) FROM top WHERE file_type IN ('.png','.jpg','.jpeg','.tiff','.bmp'))::BIGINT AS images,
+  (SELECT count(*) FROM top WHERE file_type = '.mp3')::BIGINT AS audio,
+  (SELECT coalesce(bool_or(parse_status = 'processing'), false) FROM top) AS any_processing
+FROM top
+"""
+
+STUCK_PROCESSING_SQL = f"""
+SELECT document_id, volume_path, file_type, {_ROUTE_SQL} AS route,
+  ((epoch_us(TIMESTAMPTZ '2024-07-01 00:00:00+00') - epoch_us(upload_timestamp)) // 1000000)::BIGINT
+    AS age_seconds
+FROM ledger
+WHERE parse_status = 'processing'
+  AND epoch_us(TIMESTAMPTZ '2024-07-01 00:00:00+00') - epoch_us(upload_timestamp) >= 300000000
+"""
+
+ERROR_SUMMARY_SQL = r"""
+WITH f AS (
+  SELECT parse_status, file_type,
+    coalesce(trim(list_filter(string_split(parse_metadata, chr(10)), lambda x: trim(x) <> '')[-1]), '')
+      AS reason
+  FROM ledger WHERE parse_status IN ('error', 'failed')
+)
+SELECT parse_status, reason, count(*)::BIGINT AS documents, list_sort(list_distinct(list(file_type)))
+  AS file_types
+FROM f GROUP BY ALL
+"""
+
+DAILY_INGEST_SQL = f"""
+SELECT CAST(upload_timestamp AS DATE) AS day, {_ROUTE_SQL} AS route,
+  count(*)::BIGINT AS documents,
+  count(*) FILTER (WHERE parse_status = 'completed')::BIGINT AS completed,
+  count(*) FILTER (WHERE parse_status IN ('error', 'failed'))::BIGINT AS failed,
+  count(*) FILTER (WHERE parse_status = 'processing')::BIGINT AS pending,
+  coalesce(sum(CASE WHEN parse_status = 'completed' THEN coalesce(length(parsed_content), 0) END), 0)::BIGINT
+    AS chars
+FROM ledger GROUP BY ALL
+"""
+
+SEARCH_TRANSCRIPTS_SQL = """
+SELECT document_id, volume_path, parse_status,
+  ((length(lower(parsed_content)) - length(replace(lower(parsed_content), lower('schö'), '')))
+    // length(lower('schö')))::BIGINT AS occurrences
+FROM ledger WHERE parsed_content IS NOT NULL AND contains(lower(parsed_content), lower('schö'))
+"""
+
+EMPTY_TRANSCRIPT_AUDIT_SQL = r"""
+WITH e AS (
+  SELECT *, CASE WHEN parsed_content IS NULL THEN 'null' WHEN parsed_content = '' THEN 'empty'
+                 WHEN regexp_full_match(parsed_content, '\s+') THEN 'blank' END AS content_state
+  FROM ledger WHERE parse_status = 'completed'
+)
+SELECT document_id, volume_path, file_type, content_state,
+  content_state IN ('null', 'empty') AND file_type = '.mp3'
+    AND regexp_replace(volume_path, '^file:', '') IN (SELECT regexp_replace(path, '^file:', '') FROM media)
+    AS retried_by_backfill
+FROM e WHERE content_state IS NOT NULL
+"""
+
+PUBLISH_TEXT_TABLE_SQL = f"""
+SELECT document_id, filename, file_type, regexp_replace(volume_path, '^file:', '') AS volume_path,
+  {_ROUTE_SQL} AS route, parsed_content AS text, length(parsed_content)::BIGINT AS chars,
+  upload_timestamp AS uploaded_at
+FROM ledger
+WHERE parse_status = 'completed' AND parsed_content IS NOT NULL AND parsed_content <> ''
+QUALIFY row_number() OVER (PARTITION BY document_id
+  ORDER BY upload_timestamp DESC, parsed_content, filename, file_type, volume_path) = 1
+"""
+
+DISTINCT_FILENAMES_SQL = """
+WITH n AS (SELECT file_type, filename, count(*) AS c FROM ledger GROUP BY ALL)
+SELECT file_type, sum(c)::BIGINT AS rows, count(*)::BIGINT AS distinct_filenames,
+  arg_min(filename, (-c, filename)) AS top_filename, (max(c) / sum(c))::DOUBLE AS top_share
+FROM n GROUP BY file_type
+"""
+
+
+
+def _document_detail_sql() -> str:
+    from scriptorium.operators.updates import LOOKUP_DOCUMENTS_SQL
+
+    found = "status = 'found'"
+    return f"""
+SELECT *, CASE WHEN {found} THEN {_TYPE_LABEL_SQL} END AS type_label,
+  CASE WHEN {found} THEN {_DATE_LABEL_SQL} END AS date_label,
+  CASE WHEN {found} THEN {_CONTENT_LABEL_SQL} END AS content_label,
+  CASE WHEN {found} THEN {_ERROR_DETAIL_SQL} END AS error_detail
+FROM ({LOOKUP_DOCUMENTS_SQL})
+"""
+
+
+DOCUMENT_DETAIL_SQL = _document_detail_sql()

@@ -170,3 +170,72 @@ def backfill_until_stable(media: DataFrame, ledger: DataFrame, model, now, *,
             return current if run.ledger_location is None else run.ledger, rounds
         current = run.ledger
     raise RuntimeError(f"the backfill still changed rows after {max_rounds} rounds")
+
+
+# DuckDB statements of the same results over the input tables, used to check
+# the jobs independently of Spark.
+
+def _backfill_sql(path_filter: str, done_filter: str, insert_type_sql: str) -> str:
+    from scriptorium.operators.extract import _tagged_sql, _video_audio_sql
+    from scriptorium.operators.merge import merge_sql
+
+    results = rf"""
+WITH listed AS (
+  SELECT regexp_replace(path, '^file:', '') AS vp, content,
+    lower(regexp_extract(regexp_extract(path, '([^/]*)$', 1), '[^/](\.[^./]+)$', 1)) AS t
+  FROM media WHERE {path_filter}
+), done AS (
+  SELECT DISTINCT regexp_replace(volume_path, '^file:', '') AS vp FROM ledger
+  WHERE parse_status = 'completed' AND parsed_content IS NOT NULL AND parsed_content <> '' {done_filter}
+), p AS (
+  SELECT *, CASE WHEN t IN ('.mp4','.mov','.avi','.webm') THEN {_video_audio_sql('content')}
+                 ELSE content END AS audio,
+    t IN ('.mp4','.mov','.avi','.webm') AND {_video_audio_sql('content')} IS NULL AS no_audio
+  FROM listed WHERE vp NOT IN (SELECT vp FROM done)
+), q AS (
+  SELECT *, CASE WHEN t IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp')
+                 THEN replace({_tagged_sql('audio')}, chr(10), chr(10) || chr(10))
+                 ELSE {_tagged_sql('audio')} END AS txt
+  FROM p
+)
+SELECT vp, CASE WHEN no_audio THEN NULL ELSE txt END AS pc,
+  CASE WHEN no_audio OR txt IS NULL THEN 'failed' ELSE 'completed' END AS ps,
+  CASE WHEN no_audio THEN 'no audio stream' WHEN txt IS NULL THEN 'corrupt media'
+       ELSE 'batch_transcribe' END AS pm
+FROM q
+"""
+    return f"""SELECT document_id, filename, file_type, upload_timestamp, volume_path,
+  parsed_content, parse_status, parse_metadata FROM ({merge_sql(results, insert_type_sql)})"""
+
+
+BACKFILL_AUDIO_SQL = _backfill_sql("lower(path) LIKE '%.mp3'", "AND file_type = '.mp3'", "'.mp3'")
+
+BACKFILL_ALL_TYPES_SQL = _backfill_sql(
+    r"regexp_matches(lower(path), '\.(pdf|png|jpg|jpeg|tiff|bmp|mp3|mp4|mov|avi|webm)$')",
+    "",
+    r"lower(regexp_extract(ltrim(name, ' '), '[^/](\.[^./]+)$', 1))",
+)
+
+BACKFILL_CHANGE_LOG_SQL = f"""
+WITH a AS ({BACKFILL_AUDIO_SQL}),
+d AS (
+  SELECT *, 1 AS delta FROM a
+  UNION ALL
+  SELECT document_id, filename, file_type, upload_timestamp, volume_path, parsed_content,
+    parse_status, parse_metadata, -1 FROM ledger
+), s AS (
+  SELECT document_id, filename, file_type, upload_timestamp, volume_path, parsed_content,
+    parse_status, parse_metadata, sum(delta) AS n
+  FROM d GROUP BY ALL
+)
+SELECT document_id, filename, file_type, upload_timestamp, volume_path, parsed_content,
+  parse_status, parse_metadata, CASE WHEN n > 0 THEN 'added' ELSE 'removed' END AS change,
+  abs(n)::BIGINT AS copies
+FROM s WHERE n <> 0
+"""
+
+BACKFILL_UNTIL_STABLE_SQL = f"""
+SELECT *, (CASE WHEN (SELECT count(*) FROM ({BACKFILL_CHANGE_LOG_SQL})) > 0 THEN 2 ELSE 1 END)::INTEGER
+  AS rounds
+FROM ({BACKFILL_AUDIO_SQL})
+"""
