@@ -38,7 +38,7 @@ from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, mer
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.media import list_media
-from scriptorium.sources.tables import new_location, write_new
+from scriptorium.sources.tables import committed_folders, new_location, write_new
 
 log = logging.getLogger(__name__)
 
@@ -61,23 +61,6 @@ class BackfillRun:
     change_log_location: str | None = None
 
 
-def _success_folders(base: str, prefix: str) -> list[str]:
-    """Sub-folders of ``base`` named ``prefix*`` whose Spark write committed."""
-    from pyarrow import fs
-
-    from scriptorium.sources.store import _filesystem
-
-    filesystem, inner = _filesystem(base)
-    info = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-    found = []
-    for entry in info:
-        if entry.type == fs.FileType.Directory and entry.base_name.startswith(prefix):
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == fs.FileType.File:
-                found.append(base.rstrip("/") + "/" + entry.base_name)
-    return sorted(found)
-
-
 def _speech_backends(model: Backend | Mapping[str, Backend]) -> dict[str, Backend]:
     return dict(model) if isinstance(model, Mapping) else {"speech": model}
 
@@ -101,7 +84,7 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     state = state or new_location(spark, "backfill")
 
     pending = find_unprocessed(list_media(media, suffixes), ledger, done_type)
-    saved = _success_folders(state, "results-")
+    saved = committed_folders(state, "results-")
     if saved:
         done_results = spark.read.parquet(*saved).select("volume_path")
         todo = pending.join(done_results, "volume_path", "left_anti")
@@ -129,7 +112,7 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
         write_new(results, f"{state}/results-{wave:05d}-{uuid.uuid4().hex}")
         done_waves += 1
 
-    saved = _success_folders(state, "results-")
+    saved = committed_folders(state, "results-")
     results = spark.read.parquet(*saved).select(*_RESULT_COLUMNS)
     merged = merge_results(ledger, results, now, file_type=insert_type,
                            overwrite_empty=overwrite_empty, keep_before=True)

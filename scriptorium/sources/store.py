@@ -37,7 +37,7 @@ class StoreMount:
         return p
 
 
-def _filesystem(path: str):
+def filesystem_of(path: str):
     """A pyarrow filesystem and the path inside it."""
     from pyarrow import fs
 
@@ -49,7 +49,7 @@ def _filesystem(path: str):
 
 
 def _write_file(path: str, data: bytes) -> None:
-    filesystem, inner = _filesystem(path)
+    filesystem, inner = filesystem_of(path)
     parent = inner.rsplit("/", 1)[0]
     if parent:
         filesystem.create_dir(parent, recursive=True)
@@ -61,7 +61,7 @@ def _write_file(path: str, data: bytes) -> None:
 
 
 def read_file(path: str) -> bytes:
-    filesystem, inner = _filesystem(path)
+    filesystem, inner = filesystem_of(path)
     with filesystem.open_input_stream(inner) as src:
         return src.read()
 
@@ -69,7 +69,7 @@ def read_file(path: str) -> bytes:
 def _remove_file(path: str) -> None:
     from pyarrow import fs
 
-    filesystem, inner = _filesystem(path)
+    filesystem, inner = filesystem_of(path)
     info = filesystem.get_file_info(inner)
     if info.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"no such file: {path}")

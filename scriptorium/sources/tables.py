@@ -53,3 +53,22 @@ def save(df: DataFrame, name: str) -> DataFrame:
     recomputing them (a model is never called twice for one row), and the
     lineage is cut."""
     return write_new(df, new_location(df.sparkSession, name))
+
+
+def committed_folders(base: str, prefix: str) -> list[str]:
+    """Sub-folders of ``base`` named ``prefix*`` whose Spark write committed
+    (they hold a ``_SUCCESS`` marker), in name order.  A write that stopped
+    part way leaves no marker and is ignored."""
+    from pyarrow import fs
+
+    from scriptorium.sources.store import filesystem_of
+
+    filesystem, inner = filesystem_of(base)
+    entries = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+    found = []
+    for entry in entries:
+        if entry.type == fs.FileType.Directory and entry.base_name.startswith(prefix):
+            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
+            if marker.type == fs.FileType.File:
+                found.append(base.rstrip("/") + "/" + entry.base_name)
+    return sorted(found)
