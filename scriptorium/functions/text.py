@@ -39,7 +39,7 @@ def last_reason_line(message: Column | str) -> Column:
     """The last line of a message that is not empty once spaces are trimmed,
     trimmed; '' when there is none or the message is null."""
     lines = F.filter(F.split(_col(message), "\n"), lambda line: F.trim(line) != "")
-    return F.coalesce(F.trim(F.element_at(lines, -1)), F.lit(""))
+    return F.coalesce(F.trim(F.try_element_at(lines, F.lit(-1))), F.lit(""))
 
 
 def is_blank(text: Column | str) -> Column:
