@@ -15,8 +15,11 @@ import pytest
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
-# Python workers import the package from the repository.
-os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p)
+# Python workers import the package and the test helpers from the repository.
+TESTS = os.path.join(REPO, "tests")
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    p for p in [REPO, TESTS, os.environ.get("PYTHONPATH", "")] if p
+)
 
 
 def data_dir() -> str:

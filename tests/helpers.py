@@ -31,3 +31,62 @@ def table(spark, name, rows):
 def as_set(df, *cols):
     cols = cols or df.columns
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
+
+
+class CountingBackend:
+    """Wraps a backend and records, in files under ``folder``, every open()
+    and every per-file call, so tests can count them across worker
+    processes."""
+
+    def __init__(self, inner, folder):
+        self.inner = inner
+        self.folder = folder
+
+    def open(self):
+        import os
+        import uuid
+
+        os.makedirs(self.folder, exist_ok=True)
+        with open(os.path.join(self.folder, f"open-{uuid.uuid4().hex}"), "w"):
+            pass
+        call = self.inner.open()
+        calls = os.path.join(self.folder, f"calls-{uuid.uuid4().hex}")
+
+        def counted(data):
+            with open(calls, "a") as f:
+                f.write(data[:40].hex() + "\n")
+            return call(data)
+
+        return counted
+
+
+def counts(folder):
+    """(opens, calls, calls per distinct input prefix)."""
+    import collections
+    import os
+
+    if not os.path.isdir(folder):
+        return 0, 0, collections.Counter()
+    opens = sum(1 for n in os.listdir(folder) if n.startswith("open-"))
+    seen = collections.Counter()
+    for n in os.listdir(folder):
+        if n.startswith("calls-"):
+            with open(os.path.join(folder, n)) as f:
+                seen.update(line.strip() for line in f)
+    return opens, sum(seen.values()), seen
+
+
+class SlowBackend:
+    """Sleeps before answering, to exercise time limits."""
+
+    def __init__(self, seconds):
+        self.seconds = seconds
+
+    def open(self):
+        import time
+
+        def call(data):
+            time.sleep(self.seconds)
+            return "late"
+
+        return call
