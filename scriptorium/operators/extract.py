@@ -27,6 +27,7 @@ from scriptorium.backends import Backend
 from scriptorium.functions.routes import AUDIO, DOCUMENT, VIDEO
 from scriptorium.functions.text import flatten_tree
 from scriptorium.operators.admit import ADMITTED_UPLOADS_SQL
+from scriptorium.sources.store import StoreMount, read_file
 from scriptorium.schema import BATCH_METADATA, COMPLETED, ERROR, FAILED
 
 
@@ -139,7 +140,8 @@ def extract_audio(df: DataFrame, extractor: Backend, content_col: str = "content
 
 def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str = "route",
                  content_col: str = "content", keep: list[str] | None = None,
-                 timeout_s: float | None = None) -> DataFrame:
+                 timeout_s: float | None = None, store: StoreMount | None = None,
+                 path_col: str = "volume_path") -> DataFrame:
     """Turn each file into text by its route, in one pass.
 
     ``backends`` maps 'speech' (audio to text), 'extractor' (video to audio)
@@ -148,6 +150,11 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
     so the audio never leaves the task; document: parser(bytes), flattened
     to text in the JVM.  Output: ``keep`` columns, ``result`` and
     ``errorMessage`` (the first error met).
+
+    With ``store``, each file's bytes are read from the store by its path
+    inside the task (no content column needed): bytes never pass through
+    the JVM, a shuffle or an Arrow batch, only one file at a time is in
+    memory, and a read failure is that row's error.
     """
     keep = keep if keep is not None else [c for c in df.columns if c != content_col]
     if route_col not in keep:
@@ -156,7 +163,8 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
     out_schema = StructType(fields + [StructField("_text", StringType()),
                                       StructField("_tree", StringType()),
                                       StructField("errorMessage", StringType())])
-    source = df.select(*keep, content_col)
+    source_col = path_col if store is not None else content_col
+    source = df.select(*keep, *([source_col] if source_col not in keep else []))
     wanted = dict(backends)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,9 +180,10 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
         for batch in batches:
             texts, trees, errors = [], [], []
             routes = batch.column(route_col).to_pylist()
-            for route, data in zip(routes, batch.column(content_col).to_pylist()):
+            for route, item in zip(routes, batch.column(source_col).to_pylist()):
                 text = tree = error = None
                 try:
+                    data = read_file(store.physical(item)) if store is not None else item
                     if route == AUDIO:
                         text = _as_text(use("speech")(data))
                     elif route == VIDEO:

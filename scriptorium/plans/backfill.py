@@ -38,6 +38,7 @@ from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, mer
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.media import list_media
+from scriptorium.sources.store import StoreMount
 from scriptorium.sources.tables import committed_folders, new_location, write_new
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,7 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
              suffixes: Iterable[str] = AUDIO_TYPES, done_type: str | None = ".mp3",
              insert_type: str | None = ".mp3", state: str | None = None, waves: int = 1,
              max_waves: int | None = None, change_log: bool = False,
-             overwrite_empty: bool = False) -> BackfillRun:
+             overwrite_empty: bool = False, store: StoreMount | None = None) -> BackfillRun:
     """Run one backfill.
 
     ``model`` is the speech backend, or a mapping of 'speech', 'extractor'
@@ -77,6 +78,12 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     ``done_type`` limits which ledger rows count as finished (None: any
     type); ``insert_type`` is the type of inserted rows (None: the path's
     lower-case suffix).  ``state`` is a folder kept across restarts.
+
+    ``media`` is a listing of the store (``sources.media.scan_media`` or a
+    saved listing).  With ``store``, the bytes of pending files are read by
+    path inside the extraction tasks, so only pending files are ever read
+    and the listing's ``content`` column is never scanned; without it, the
+    bytes come from the listing's ``content`` column.
     """
     spark = media.sparkSession
     suffixes = tuple(suffixes)
@@ -105,9 +112,13 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
         if max_waves is not None and done_waves >= max_waves:
             return BackfillRun(ledger, total_pending, 0, 0, 0, False, None)
         part = todo.where(F.pmod(F.xxhash64("volume_path"), F.lit(waves)) == wave) if waves > 1 else todo
-        files = attach_content(part, media, pending_count)
-        files = files.withColumn("route", route_of(file_suffix("volume_path")))
-        extracted = extract_text(files, backends, keep=["volume_path", "route"])
+        if store is not None:
+            files = part.withColumn("route", route_of(file_suffix("volume_path")))
+            extracted = extract_text(files, backends, keep=["volume_path", "route"], store=store)
+        else:
+            files = attach_content(part, media, pending_count)
+            files = files.withColumn("route", route_of(file_suffix("volume_path")))
+            extracted = extract_text(files, backends, keep=["volume_path", "route"])
         results = extracted.select("volume_path", *batch_status())
         write_new(results, f"{state}/results-{wave:05d}-{uuid.uuid4().hex}")
         done_waves += 1

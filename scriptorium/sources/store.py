@@ -117,9 +117,15 @@ def store_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path",
     return df.mapInArrow(write_batches, out_schema)
 
 
+# Largest amount of file bytes one output batch of ``read_media`` holds.
+READ_BATCH_BYTES = 64 * 1024 * 1024
+
+
 def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path") -> DataFrame:
     """Add ``content`` (the file's bytes, read on the executor) and
-    ``read_error``; a file that cannot be read keeps a null content."""
+    ``read_error``; a file that cannot be read keeps a null content.
+    Output batches are cut at about ``READ_BATCH_BYTES`` of content, so
+    large files never pile up in one Arrow batch."""
     out_schema = StructType(
         list(df.schema.fields)
         + [StructField("content", BinaryType()), StructField("read_error", StringType())]
@@ -128,17 +134,23 @@ def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path")
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, errors = [], []
-            for path in batch.column(path_col).to_pylist():
+            start, held, contents, errors = 0, 0, [], []
+            paths = batch.column(path_col).to_pylist()
+            for i, path in enumerate(paths):
                 try:
-                    contents.append(read_file(mount.physical(path)))
+                    data = read_file(mount.physical(path))
+                    contents.append(data)
                     errors.append(None)
+                    held += len(data)
                 except Exception as exc:
                     contents.append(None)
                     errors.append(_error_text(exc))
-            cols = [batch.column(n) for n in names]
-            cols += [pa.array(contents, pa.binary()), pa.array(errors, pa.string())]
-            yield pa.RecordBatch.from_arrays(cols, names=names + ["content", "read_error"])
+                if held >= READ_BATCH_BYTES or i == len(paths) - 1:
+                    part = batch.slice(start, i + 1 - start)
+                    cols = [part.column(n) for n in names]
+                    cols += [pa.array(contents, pa.binary()), pa.array(errors, pa.string())]
+                    yield pa.RecordBatch.from_arrays(cols, names=names + ["content", "read_error"])
+                    start, held, contents, errors = i + 1, 0, [], []
 
     return df.mapInArrow(read_batches, out_schema)
 

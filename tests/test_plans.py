@@ -137,3 +137,27 @@ def test_ingest_admits_stores_registers_and_extracts(spark, scratch):
     for path in stored:
         assert os.path.exists(mount.physical(path))
     assert run.ledger.columns == LEDGER_COLUMNS
+
+
+def test_backfill_reads_only_pending_files_from_a_real_store(spark, scratch):
+    from scriptorium.sources.media import scan_media
+
+    folder = os.path.join(scratch, "s")
+    os.makedirs(folder)
+    for path, data in STORE:
+        with open(os.path.join(folder, path.rsplit("/", 1)[-1]), "wb") as f:
+            f.write(data)
+    rows = [(d, os.path.join(folder, n), s, c, m) for d, n, s, c, m in [
+        ("failed", "failed.mp3", "failed", None, "corrupt media"),
+        ("done", "done.mp3", "completed", "finished", ""),
+    ]]
+    base = ledger(spark, [ledger_row(d, p, s, c, m) for d, p, s, c, m in rows])
+    listing = scan_media(spark, folder)
+    model = CountingBackend(TaggedSpeechModel(), os.path.join(scratch, "calls"))
+    run = backfill(listing, base, model, NOW, store=StoreMount("/"))
+    got = as_set(run.ledger, "document_id", "parsed_content", "parse_status")
+    assert got == [("bad", None, "failed"), ("done", "finished", "completed"),
+                   ("empty", "filled", "completed"), ("failed", "second try", "completed"),
+                   ("new", "new text", "completed"), ("stuck", "unstuck", "completed")]
+    _, calls, per_file = counts(os.path.join(scratch, "calls"))
+    assert calls == 5 and b"should not be read".hex()[:20] not in "".join(per_file)
