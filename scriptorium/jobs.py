@@ -50,11 +50,7 @@ EXTRACTOR = TaggedAudioExtractor()
 ALL_BACKENDS = {"speech": SPEECH, "parser": PARSER, "extractor": EXTRACTOR}
 
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
-
-
-def _work_mount(spark: SparkSession, name: str) -> StoreMount:
+def work_mount(spark: SparkSession, name: str) -> StoreMount:
     """The store root mounted on a fresh folder of the shared work folder."""
     return StoreMount(DEFAULT_STORE_ROOT, new_location(spark, name))
 
@@ -62,40 +58,40 @@ def _work_mount(spark: SparkSession, name: str) -> StoreMount:
 # -- admission ---------------------------------------------------------------
 
 def admit_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    return admit.admission_report(_t(spark, folder, "uploads"))
+    return admit.admission_report(read_table(spark, folder, "uploads"))
 
 
 def upload_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return admit.upload_rejection_counts(_t(spark, folder, "uploads"))
+    return admit.upload_rejection_counts(read_table(spark, folder, "uploads"))
 
 
 def assign_document_ids(spark: SparkSession, folder: str) -> DataFrame:
-    rows = admit.admitted_uploads(_t(spark, folder, "uploads"))
+    rows = admit.admitted_uploads(read_table(spark, folder, "uploads"))
     return rows.select("upload_key", "document_id", "file_type", "volume_path")
 
 
 def store_upload_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    mount = _work_mount(spark, "store")
-    rows = admit.admitted_uploads(_t(spark, folder, "uploads"), ["content"], root=mount.location)
+    mount = work_mount(spark, "store")
+    rows = admit.admitted_uploads(read_table(spark, folder, "uploads"), ["content"], root=mount.location)
     report = store_admitted(rows, StoreMount(mount.location), new_location(spark, "store-report"))
     return report.select("upload_key", "document_id", "volume_path", "written", "error")
 
 
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    rows = admit.admitted_uploads(_t(spark, folder, "uploads"))
+    rows = admit.admitted_uploads(read_table(spark, folder, "uploads"))
     fresh = new_ledger_rows(rows, NOW)
-    write_new(as_ledger(_t(spark, folder, "ledger").unionByName(fresh)), new_location(spark, "registered"))
+    write_new(as_ledger(read_table(spark, folder, "ledger").unionByName(fresh)), new_location(spark, "registered"))
     return receipts_of(fresh)
 
 
 def route_media(spark: SparkSession, folder: str) -> DataFrame:
-    return admit.route_media(_t(spark, folder, "ledger")).select(
+    return admit.route_media(read_table(spark, folder, "ledger")).select(
         "document_id", "volume_path", "file_type", "route"
     )
 
 
 def validate_document_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder, "doc_requests").select(
+    return read_table(spark, folder, "doc_requests").select(
         "request_id", "document_id",
         is_valid_id("document_id").alias("valid"),
         canonical_id("document_id").alias("canonical_id"),
@@ -105,27 +101,27 @@ def validate_document_ids(spark: SparkSession, folder: str) -> DataFrame:
 # -- store listings ----------------------------------------------------------
 
 def list_audio_files(spark: SparkSession, folder: str) -> DataFrame:
-    return list_media(_t(spark, folder, "media"), AUDIO_TYPES)
+    return list_media(read_table(spark, folder, "media"), AUDIO_TYPES)
 
 
 def identity_from_path(spark: SparkSession, folder: str) -> DataFrame:
-    files = list_media(_t(spark, folder, "media"), AUDIO_TYPES)
+    files = list_media(read_table(spark, folder, "media"), AUDIO_TYPES)
     return backlog.identity_from_path(files, NOW).select(
         "volume_path", "document_id", "filename", "file_type", "upload_timestamp"
     )
 
 
 def completed_audio_paths(spark: SparkSession, folder: str) -> DataFrame:
-    return backlog.completed_paths(_t(spark, folder, "ledger"), ".mp3")
+    return backlog.completed_paths(read_table(spark, folder, "ledger"), ".mp3")
 
 
 def find_unprocessed_audio(spark: SparkSession, folder: str) -> DataFrame:
-    listed = list_media(_t(spark, folder, "media"), AUDIO_TYPES)
-    return backlog.find_unprocessed(listed, _t(spark, folder, "ledger"), ".mp3")
+    listed = list_media(read_table(spark, folder, "media"), AUDIO_TYPES)
+    return backlog.find_unprocessed(listed, read_table(spark, folder, "ledger"), ".mp3")
 
 
 def attach_media_content(spark: SparkSession, folder: str) -> DataFrame:
-    media = _t(spark, folder, "media")
+    media = read_table(spark, folder, "media")
     pending = save(find_unprocessed_audio(spark, folder), "pending")
     return backlog.attach_content(pending, media, pending.count())
 
@@ -133,34 +129,34 @@ def attach_media_content(spark: SparkSession, folder: str) -> DataFrame:
 # -- extraction --------------------------------------------------------------
 
 def infer_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    media = _t(spark, folder, "media").select("path", "content")
+    media = read_table(spark, folder, "media").select("path", "content")
     return save(extract.infer(media, SPEECH), "inferred")
 
 
 def online_result_status(spark: SparkSession, folder: str) -> DataFrame:
-    media = _t(spark, folder, "media").where(has_suffix("path", AUDIO_TYPES)).select("path", "content")
+    media = read_table(spark, folder, "media").where(has_suffix("path", AUDIO_TYPES)).select("path", "content")
     results = save(extract.infer(media, SPEECH), "online-results")
     return results.select("path", *extract.online_status())
 
 
 def parse_documents_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    media = _t(spark, folder, "media").where(has_suffix("path", DOCUMENT_TYPES)).select("path", "content")
+    media = read_table(spark, folder, "media").where(has_suffix("path", DOCUMENT_TYPES)).select("path", "content")
     results = save(extract.parse_documents(media, PARSER), "parsed")
     return results.select("path", *extract.online_status())
 
 
 def flatten_parse_trees(spark: SparkSession, folder: str) -> DataFrame:
-    trees = _t(spark, folder, "parse_trees")
+    trees = read_table(spark, folder, "parse_trees")
     return trees.select("document_id", flatten_tree("tree").alias("parsed_content"))
 
 
 def extract_video_audio(spark: SparkSession, folder: str) -> DataFrame:
-    media = _t(spark, folder, "media").where(has_suffix("path", VIDEO_TYPES)).select("path", "content")
+    media = read_table(spark, folder, "media").where(has_suffix("path", VIDEO_TYPES)).select("path", "content")
     return save(extract.extract_audio(media, EXTRACTOR, timeout_s=300.0), "audio")
 
 
 def first_prediction_text(spark: SparkSession, folder: str) -> DataFrame:
-    return _t(spark, folder, "predictions").select(
+    return read_table(spark, folder, "predictions").select(
         "document_id",
         extract.first_prediction("predictions").alias("parsed_content"),
         F.lit("completed").alias("parse_status"),
@@ -169,7 +165,7 @@ def first_prediction_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _transcribe_uploads(spark: SparkSession, folder: str, types, name: str) -> DataFrame:
-    rows = admit.admitted_uploads(_t(spark, folder, "uploads"), ["content"])
+    rows = admit.admitted_uploads(read_table(spark, folder, "uploads"), ["content"])
     rows = admit.route_media(rows.where(F.col("file_type").isin(*types)))
     out = extract.extract_text(rows, ALL_BACKENDS, keep=["upload_key", "document_id", "route"])
     return save(out.select("upload_key", "document_id", *extract.online_status()), name)
@@ -184,7 +180,7 @@ def transcribe_video_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_result_status(spark: SparkSession, folder: str) -> DataFrame:
-    results = _t(spark, folder, "model_results")
+    results = read_table(spark, folder, "model_results")
     return results.select(
         "volume_path", *extract.batch_status("transcription.result", "transcription.errorMessage")
     )
@@ -197,7 +193,7 @@ def _model_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.merge_results(_t(spark, folder, "ledger"), _model_results(spark, folder), NOW)
+    return merge.merge_results(read_table(spark, folder, "ledger"), _model_results(spark, folder), NOW)
 
 
 def merge_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,25 +201,25 @@ def merge_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfill_audio_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    run = backfill(_t(spark, folder, "media"), _t(spark, folder, "ledger"), SPEECH, NOW)
+    run = backfill(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), SPEECH, NOW)
     return run.ledger
 
 
 def backfill_all_media_types(spark: SparkSession, folder: str) -> DataFrame:
-    run = backfill(_t(spark, folder, "media"), _t(spark, folder, "ledger"), ALL_BACKENDS, NOW,
+    run = backfill(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), ALL_BACKENDS, NOW,
                    suffixes=ALLOWED_TYPES, done_type=None, insert_type=None)
     return run.ledger
 
 
 def backfill_until_stable(spark: SparkSession, folder: str) -> DataFrame:
-    final, rounds = _until_stable(_t(spark, folder, "media"), _t(spark, folder, "ledger"), SPEECH, NOW)
+    final, rounds = _until_stable(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), SPEECH, NOW)
     return final.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
 def ledger_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    run = backfill(_t(spark, folder, "media"), _t(spark, folder, "ledger"), SPEECH, NOW, change_log=True)
+    run = backfill(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), SPEECH, NOW, change_log=True)
     if run.change_log_location is None:
-        empty = _t(spark, folder, "ledger").limit(0)
+        empty = read_table(spark, folder, "ledger").limit(0)
         return empty.select(*LEDGER_COLUMNS, F.lit("added").alias("change"),
                             F.lit(0).cast("bigint").alias("copies"))
     return spark.read.parquet(run.change_log_location)
@@ -236,20 +232,20 @@ def open_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settle_parse_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.settle_parse_jobs(_t(spark, folder, "ledger"), _t(spark, folder, "outcomes"), NOW)
+    return updates.settle_parse_jobs(read_table(spark, folder, "ledger"), read_table(spark, folder, "outcomes"), NOW)
 
 
 def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.apply_status_updates(_t(spark, folder, "ledger"), _t(spark, folder, "status_updates"))
+    return updates.apply_status_updates(read_table(spark, folder, "ledger"), read_table(spark, folder, "status_updates"))
 
 
 def record_parse_job_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.record_parse_job_ids(_t(spark, folder, "ledger"), _t(spark, folder, "outcomes"))
+    return updates.record_parse_job_ids(read_table(spark, folder, "ledger"), read_table(spark, folder, "outcomes"))
 
 
 def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
     report, removed, kept = updates.delete_documents(
-        _t(spark, folder, "ledger"), _t(spark, folder, "doc_requests")
+        read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests")
     )
     location = new_location(spark, "delete")
     mount = StoreMount(DEFAULT_STORE_ROOT, f"{location}/store")
@@ -259,15 +255,15 @@ def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    mount = _work_mount(spark, "ingest-store")
-    run = ingest(_t(spark, folder, "uploads"), _t(spark, folder, "ledger"), ALL_BACKENDS, NOW, mount)
+    mount = work_mount(spark, "ingest-store")
+    run = ingest(read_table(spark, folder, "uploads"), read_table(spark, folder, "ledger"), ALL_BACKENDS, NOW, mount)
     return run.ledger
 
 
 # -- lookups and reports -----------------------------------------------------
 
 def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.lookup_documents(_t(spark, folder, "ledger"), _t(spark, folder, "doc_requests"))
+    return updates.lookup_documents(read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests"))
 
 
 def document_detail_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,74 +279,74 @@ def document_detail_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_recent_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.list_documents(_t(spark, folder, "ledger"), 50)
+    return reports.list_documents(read_table(spark, folder, "ledger"), 50)
 
 
 def document_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.document_stats(_t(spark, folder, "ledger"))
+    return reports.document_stats(read_table(spark, folder, "ledger"))
 
 
 def describe_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.describe_documents(_t(spark, folder, "ledger"))
+    return reports.describe_documents(read_table(spark, folder, "ledger"))
 
 
 def document_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.document_dashboard(_t(spark, folder, "ledger"), 50)
+    return reports.document_dashboard(read_table(spark, folder, "ledger"), 50)
 
 
 def stuck_processing_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stuck_processing_documents(_t(spark, folder, "ledger"), NOW)
+    return reports.stuck_processing_documents(read_table(spark, folder, "ledger"), NOW)
 
 
 def error_message_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.error_message_summary(_t(spark, folder, "ledger"))
+    return reports.error_message_summary(read_table(spark, folder, "ledger"))
 
 
 def daily_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.daily_ingest_counts(_t(spark, folder, "ledger"))
+    return reports.daily_ingest_counts(read_table(spark, folder, "ledger"))
 
 
 def search_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.search_transcripts(_t(spark, folder, "ledger"), SEARCH_TERM)
+    return reports.search_transcripts(read_table(spark, folder, "ledger"), SEARCH_TERM)
 
 
 def empty_transcript_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.empty_transcript_audit(_t(spark, folder, "ledger"), _t(spark, folder, "media"))
+    return reports.empty_transcript_audit(read_table(spark, folder, "ledger"), read_table(spark, folder, "media"))
 
 
 def publish_text_table(spark: SparkSession, folder: str) -> DataFrame:
-    return save(reports.publish_text_table(_t(spark, folder, "ledger")), "text-table")
+    return save(reports.publish_text_table(read_table(spark, folder, "ledger")), "text-table")
 
 
 def transcript_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.transcript_length_quantiles(_t(spark, folder, "ledger"))
+    return reports.transcript_length_quantiles(read_table(spark, folder, "ledger"))
 
 
 def distinct_filename_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distinct_filename_estimate(_t(spark, folder, "ledger"))
+    return reports.distinct_filename_estimate(read_table(spark, folder, "ledger"))
 
 
 def sample_transcripts_for_review(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.sample_transcripts_for_review(_t(spark, folder, "ledger"), 0.01, seed=17)
+    return reports.sample_transcripts_for_review(read_table(spark, folder, "ledger"), 0.01, seed=17)
 
 
 # -- ledger hygiene ----------------------------------------------------------
 
 def reconcile_store_with_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.reconcile_store_with_ledger(_t(spark, folder, "media"), _t(spark, folder, "ledger"))
+    return audit.reconcile_store_with_ledger(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"))
 
 
 def duplicate_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.duplicate_ledger_keys(_t(spark, folder, "ledger"))
+    return audit.duplicate_ledger_keys(read_table(spark, folder, "ledger"))
 
 
 def normalize_ledger_paths(spark: SparkSession, folder: str) -> DataFrame:
-    rows = audit.normalize_ledger_paths(_t(spark, folder, "ledger"))
+    rows = audit.normalize_ledger_paths(read_table(spark, folder, "ledger"))
     return write_new(rows, new_location(spark, "normalized-ledger"))
 
 
 def validate_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
-    bad, good = audit.validate_ledger_rows(_t(spark, folder, "ledger"))
+    bad, good = audit.validate_ledger_rows(read_table(spark, folder, "ledger"))
     location = new_location(spark, "validated")
     quarantined = write_new(bad, f"{location}/quarantine")
     write_new(good, f"{location}/ledger")
@@ -358,4 +354,4 @@ def validate_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_work_by_route(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.pending_work_by_route(_t(spark, folder, "media"), _t(spark, folder, "ledger"))
+    return audit.pending_work_by_route(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"))

@@ -258,18 +258,18 @@ def first_prediction(predictions: Column | str = "predictions") -> Column:
 # the jobs independently of Spark.  ``tagged_text`` decodes the tagged-text
 # media format: the UTF-8 text after 'OK:', else null.
 
-def _tagged_sql(blob: str) -> str:
+def tagged_text_sql(blob: str) -> str:
     return (f"CASE WHEN starts_with(try(decode({blob})), 'OK:') "
             f"THEN substr(try(decode({blob})), 4) END")
 
 
-def _video_audio_sql(blob: str) -> str:
+def video_audio_sql(blob: str) -> str:
     return f"CASE WHEN starts_with(hex({blob}), '5649443A') THEN unhex(substr(hex({blob}), 9)) END"
 
 
 SPEECH_RESULTS_SQL = f"""
-SELECT path, {_tagged_sql('content')} AS result,
-  CASE WHEN {_tagged_sql('content')} IS NULL THEN 'corrupt media' END AS errorMessage
+SELECT path, {tagged_text_sql('content')} AS result,
+  CASE WHEN {tagged_text_sql('content')} IS NULL THEN 'corrupt media' END AS errorMessage
 FROM media
 """
 
@@ -283,7 +283,7 @@ FROM ({SPEECH_RESULTS_SQL}) WHERE lower(path) LIKE '%.mp3'
 
 PARSED_DOCUMENTS_SQL = f"""
 WITH d AS (
-  SELECT path, {_tagged_sql('content')} AS t FROM media
+  SELECT path, {tagged_text_sql('content')} AS t FROM media
   WHERE regexp_matches(lower(path), '\\.(pdf|png|jpg|jpeg|tiff|bmp)$')
 )
 SELECT path, coalesce(replace(t, chr(10), chr(10) || chr(10)), '') AS parsed_content,
@@ -293,8 +293,8 @@ FROM d
 """
 
 VIDEO_AUDIO_SQL = f"""
-SELECT path, {_video_audio_sql('content')} AS audio,
-  CASE WHEN {_video_audio_sql('content')} IS NULL THEN 'no audio stream' END AS error
+SELECT path, {video_audio_sql('content')} AS audio,
+  CASE WHEN {video_audio_sql('content')} IS NULL THEN 'no audio stream' END AS error
 FROM media WHERE regexp_matches(lower(path), '\\.(mp4|mov|avi|webm)$')
 """
 
@@ -331,14 +331,14 @@ def _upload_text_sql(types: str) -> str:
 WITH a AS (SELECT * FROM ({ADMITTED_UPLOADS_SQL}) WHERE file_type IN ({types})),
 v AS (
   SELECT upload_key, document_id, file_type,
-    CASE WHEN file_type IN ('.mp4','.mov','.avi','.webm') THEN {_video_audio_sql('content')}
+    CASE WHEN file_type IN ('.mp4','.mov','.avi','.webm') THEN {video_audio_sql('content')}
          ELSE content END AS audio,
-    file_type IN ('.mp4','.mov','.avi','.webm') AND {_video_audio_sql('content')} IS NULL AS no_audio
+    file_type IN ('.mp4','.mov','.avi','.webm') AND {video_audio_sql('content')} IS NULL AS no_audio
   FROM a
 ), t AS (
   SELECT *, CASE WHEN file_type IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp')
-                 THEN replace({_tagged_sql('audio')}, chr(10), chr(10) || chr(10))
-                 ELSE {_tagged_sql('audio')} END AS txt
+                 THEN replace({tagged_text_sql('audio')}, chr(10), chr(10) || chr(10))
+                 ELSE {tagged_text_sql('audio')} END AS txt
   FROM v
 )
 SELECT upload_key, document_id,

@@ -51,7 +51,7 @@ def list_documents(ledger: DataFrame, limit: int | None = 50) -> DataFrame:
     )
 
 
-def _stats_columns() -> list:
+def stats_columns() -> list:
     return [
         F.count(F.lit(1)).cast("bigint").alias("total"),
         F.count_if(is_pdf("file_type")).cast("bigint").alias("pdfs"),
@@ -66,7 +66,7 @@ def document_stats(ledger: DataFrame, limit: int | None = None) -> DataFrame:
     total only) and whether any row is still processing.  Over the whole
     ledger by default; with ``limit``, over the rows the list shows."""
     rows = ledger if limit is None else list_recent_documents(ledger, limit)
-    return rows.agg(*_stats_columns())
+    return rows.agg(*stats_columns())
 
 
 def describe_documents(ledger: DataFrame) -> DataFrame:

@@ -170,7 +170,7 @@ def backfill_until_stable(media: DataFrame, ledger: DataFrame, model, now, *,
 # the jobs independently of Spark.
 
 def _backfill_sql(path_filter: str, done_filter: str, insert_type_sql: str) -> str:
-    from scriptorium.operators.extract import _tagged_sql, _video_audio_sql
+    from scriptorium.operators.extract import tagged_text_sql, video_audio_sql
     from scriptorium.operators.merge import merge_sql
 
     results = rf"""
@@ -182,14 +182,14 @@ WITH listed AS (
   SELECT DISTINCT regexp_replace(volume_path, '^file:', '') AS vp FROM ledger
   WHERE parse_status = 'completed' AND parsed_content IS NOT NULL AND parsed_content <> '' {done_filter}
 ), p AS (
-  SELECT *, CASE WHEN t IN ('.mp4','.mov','.avi','.webm') THEN {_video_audio_sql('content')}
+  SELECT *, CASE WHEN t IN ('.mp4','.mov','.avi','.webm') THEN {video_audio_sql('content')}
                  ELSE content END AS audio,
-    t IN ('.mp4','.mov','.avi','.webm') AND {_video_audio_sql('content')} IS NULL AS no_audio
+    t IN ('.mp4','.mov','.avi','.webm') AND {video_audio_sql('content')} IS NULL AS no_audio
   FROM listed WHERE vp NOT IN (SELECT vp FROM done)
 ), q AS (
   SELECT *, CASE WHEN t IN ('.pdf','.png','.jpg','.jpeg','.tiff','.bmp')
-                 THEN replace({_tagged_sql('audio')}, chr(10), chr(10) || chr(10))
-                 ELSE {_tagged_sql('audio')} END AS txt
+                 THEN replace({tagged_text_sql('audio')}, chr(10), chr(10) || chr(10))
+                 ELSE {tagged_text_sql('audio')} END AS txt
   FROM p
 )
 SELECT vp, CASE WHEN no_audio THEN NULL ELSE txt END AS pc,

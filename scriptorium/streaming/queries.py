@@ -31,7 +31,7 @@ from scriptorium.operators.admit import admit_files, assign_identity, upload_rou
 from scriptorium.operators.backlog import completed_paths
 from scriptorium.operators.extract import batch_status, extract_text
 from scriptorium.operators.merge import merge_results
-from scriptorium.operators.reports import _stats_columns
+from scriptorium.operators.reports import stats_columns
 from scriptorium.plans.ingest import extract_stored, new_ledger_rows
 from scriptorium.schema import FINAL_STATES, LEDGER_COLUMNS, LEDGER_SCHEMA
 from scriptorium.sources.ledger import as_ledger
@@ -52,7 +52,7 @@ def _run(stream: DataFrame, sink, state: str, output_mode: str = "append",
     return writer.start()
 
 
-def _finish(query: StreamingQuery) -> None:
+def await_stream(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -90,7 +90,7 @@ def updated_ledger_view(ledger: DataFrame, state: str) -> DataFrame:
         "sent_at", "_new_parsed_content", "_new_parse_status", "_new_parse_metadata"
     )).alias("_u")).select("document_id", "_u._new_parsed_content", "_u._new_parse_status",
                            "_u._new_parse_metadata")
-    return updates._apply(ledger, latest, F.lit(True))
+    return updates.apply_changes(ledger, latest, F.lit(True))
 
 
 # -- parse-job reports ------------------------------------------------------
@@ -131,7 +131,7 @@ def settled_ledger_view(ledger: DataFrame, state: str, now) -> DataFrame:
 def live_stats_stream(ledger_stream: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
     """Running page counters over appended ledger rows (complete mode: the
     state store holds the five running aggregates)."""
-    counts = ledger_stream.agg(*_stats_columns())
+    counts = ledger_stream.agg(*stats_columns())
     table = EpochTable(f"{state}/stats")
     return _run(counts, lambda df, epoch: table.write(df, epoch), state, "complete", available_now)
 
