@@ -26,7 +26,7 @@ from scriptorium.functions.routes import type_label
 from scriptorium.functions.text import flatten_tree
 from scriptorium.operators import admit, audit, backlog, extract, merge, reports, updates
 from scriptorium.plans.backfill import backfill, backfill_until_stable as _until_stable
-from scriptorium.plans.ingest import ingest, receipts_of, new_ledger_rows, store_admitted
+from scriptorium.plans.ingest import ingest, register_documents, store_admitted
 from scriptorium.schema import (
     ALLOWED_TYPES,
     AUDIO_TYPES,
@@ -79,9 +79,9 @@ def store_upload_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
     rows = admit.admitted_uploads(read_table(spark, folder, "uploads"))
-    fresh = new_ledger_rows(rows, NOW)
-    write_new(as_ledger(read_table(spark, folder, "ledger").unionByName(fresh)), new_location(spark, "registered"))
-    return receipts_of(fresh)
+    receipts, registered = register_documents(read_table(spark, folder, "ledger"), rows, NOW)
+    write_new(registered, new_location(spark, "registered"))
+    return receipts
 
 
 def route_media(spark: SparkSession, folder: str) -> DataFrame:

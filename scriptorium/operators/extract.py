@@ -220,6 +220,39 @@ def parse_documents(df: DataFrame, parser: Backend, content_col: str = "content"
     return out.select(*keep, "result", "errorMessage")
 
 
+def transcribe_audio(files: DataFrame, model: Backend, content_col: str = "content",
+                     keep: list[str] | None = None) -> DataFrame:
+    """Transcribe audio files and give each the online status triple
+    (parsed_content, parse_status, parse_metadata)."""
+    keep = keep if keep is not None else [c for c in files.columns if c != content_col]
+    out = extract_text(files.withColumn("_route", F.lit(AUDIO)), {"speech": model},
+                       route_col="_route", content_col=content_col, keep=keep + ["_route"])
+    return out.select(*keep, *online_status())
+
+
+def transcribe_video(files: DataFrame, extractor: Backend, model: Backend, content_col: str = "content",
+                     keep: list[str] | None = None) -> DataFrame:
+    """Extract each video's audio and transcribe it in the same task (the
+    audio never returns to the JVM); either step's failure is the row's
+    error.  Gives the online status triple."""
+    keep = keep if keep is not None else [c for c in files.columns if c != content_col]
+    out = extract_text(files.withColumn("_route", F.lit(VIDEO)), {"speech": model, "extractor": extractor},
+                       route_col="_route", content_col=content_col, keep=keep + ["_route"])
+    return out.select(*keep, *online_status())
+
+
+def result_to_status(results: DataFrame, mode: str, result: str = "result",
+                     error: str = "errorMessage") -> DataFrame:
+    """Replace ``result``/``error`` columns by the ledger's content, status
+    and metadata: ``mode`` 'online' (failure is 'error' with '' content) or
+    'batch' (failure is 'failed', content kept as the model gave it)."""
+    if mode not in ("online", "batch"):
+        raise ValueError("mode must be 'online' or 'batch'")
+    status = online_status(result, error) if mode == "online" else batch_status(result, error)
+    others = [c for c in results.columns if c not in (result, error)]
+    return results.select(*others, *status)
+
+
 def online_status(result: Column | str = "result", error: Column | str = "errorMessage") -> list[Column]:
     """The online path's (parsed_content, parse_status, parse_metadata):
     success is ('completed', text or '', ''); failure ('error', '', message)."""

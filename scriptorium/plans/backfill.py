@@ -34,7 +34,7 @@ from scriptorium.functions.paths import file_suffix
 from scriptorium.functions.routes import route_of
 from scriptorium.operators.backlog import attach_content, find_unprocessed
 from scriptorium.operators.extract import batch_status, extract_text
-from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, merge_results
+from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, changed_rows, merge_results
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.media import list_media
@@ -69,12 +69,14 @@ def _speech_backends(model: Backend | Mapping[str, Backend]) -> dict[str, Backen
 def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str, Backend], now, *,
              suffixes: Iterable[str] = AUDIO_TYPES, done_type: str | None = ".mp3",
              insert_type: str | None = ".mp3", state: str | None = None, waves: int = 1,
-             max_waves: int | None = None, change_log: bool = False,
+             max_waves: int | None = None, change_log: bool = False, count_changes: bool = False,
              overwrite_empty: bool = False, store: StoreMount | None = None) -> BackfillRun:
     """Run one backfill.
 
     ``model`` is the speech backend, or a mapping of 'speech', 'extractor'
     and 'parser' backends when ``suffixes`` include videos or documents.
+    ``change_log`` writes the exact row changes beside the new ledger;
+    ``count_changes`` only counts the rows the merge really changed.
     ``done_type`` limits which ledger rows count as finished (None: any
     type); ``insert_type`` is the type of inserted rows (None: the path's
     lower-case suffix).  ``state`` is a folder kept across restarts.
@@ -144,6 +146,8 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
             log_location = f"{location}-changes"
             changes = write_new(change_log_of_merge(merged), log_location)
             changed = changes.count()
+        elif count_changes:
+            changed = changed_rows(merged).count()
     finally:
         merged.unpersist()
     log.info("backfill: inserted %d rows, updated %d rows", counts["ins"], counts["upd"])
@@ -159,7 +163,7 @@ def backfill_until_stable(media: DataFrame, ledger: DataFrame, model, now, *,
     Raises when ``max_rounds`` rounds all changed something."""
     current = ledger
     for rounds in range(1, max_rounds + 1):
-        run = backfill(media, current, model, now, change_log=True, **options)
+        run = backfill(media, current, model, now, count_changes=True, **options)
         if run.ledger_location is None or run.changed == 0:
             return current if run.ledger_location is None else run.ledger, rounds
         current = run.ledger

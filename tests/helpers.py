@@ -90,3 +90,22 @@ class SlowBackend:
             return "late"
 
         return call
+
+
+class FlakyBackend:
+    """A made-up intermittently failing model: each file fails ``failures``
+    times with a transient error before answering with its length."""
+
+    def __init__(self, failures):
+        self.failures = failures
+
+    def open(self):
+        seen = {}
+
+        def call(data):
+            seen[data] = seen.get(data, 0) + 1
+            if seen[data] <= self.failures:
+                raise TimeoutError("endpoint timed out")
+            return str(len(data))
+
+        return call
