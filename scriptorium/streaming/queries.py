@@ -36,7 +36,7 @@ from scriptorium.plans.ingest import extract_stored, new_ledger_rows
 from scriptorium.schema import FINAL_STATES, LEDGER_COLUMNS, LEDGER_SCHEMA
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.store import StoreMount, store_media
-from scriptorium.streaming.epochs import EpochTable
+from scriptorium.streaming.epochs import EpochTable, drain
 
 BatchHook = Callable[[int], None]
 
@@ -196,9 +196,10 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
                     available_now: bool = True) -> StreamingQuery:
     """Extract text for store files as they land.
 
-    Per micro-batch: keep files with the suffixes, drop those already
-    finished in the ledger or handled by an earlier micro-batch, call the
-    model once per remaining file, and record the results.  A replayed
+    Per micro-batch: keep files with the suffixes that no earlier
+    micro-batch passed on (streaming deduplication on the path, kept in the
+    state store), drop those already finished in the ledger, call the model
+    once per remaining file, and record the results.  A replayed
     micro-batch reuses its recorded results.
     """
     backends = dict(model) if isinstance(model, Mapping) else {"speech": model}
@@ -208,12 +209,18 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
     cond = F.lit(False)
     for s in suffixes:
         cond = cond | low.endswith(s.lower())
-    files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), "content")
+    # The state store remembers every path already passed on, so a file seen
+    # in an earlier micro-batch never reaches the model again.
+    files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), "content") \
+        .dropDuplicates(["volume_path"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        if table.is_done(epoch):
+            drain(batch)
+            return
+
         def compute() -> DataFrame:
-            earlier = table.read(batch.sparkSession, _RESULT_SCHEMA, before=epoch).select("volume_path")
-            todo = batch.join(done, "volume_path", "left_anti").join(earlier, "volume_path", "left_anti")
+            todo = batch.join(done, "volume_path", "left_anti")
             todo = todo.withColumn("route", route_of(file_suffix("volume_path")))
             out = extract_text(todo, backends, keep=["volume_path", "route"])
             return out.select("volume_path", *batch_status())
@@ -242,8 +249,8 @@ def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], no
                   ) -> StreamingQuery:
     """Ingest uploads as they arrive.
 
-    Per micro-batch: one upload per key (its earliest row in the batch),
-    skip keys an earlier micro-batch already ingested, admit, store bytes,
+    Per micro-batch: one upload per key across the whole stream (streaming
+    deduplication, keys kept in the state store), admit, store bytes,
     register, extract by route and record the final ledger rows.  Every
     stage's output is recorded per epoch, so a replay after a stop reuses
     what was already done: no upload is stored, registered or transcribed
@@ -256,14 +263,11 @@ def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], no
     rows_t = EpochTable(f"{state}/rows")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        earlier = rows_t.read(spark, _INGESTED_SCHEMA, before=epoch).select("upload_key")
+        if stored_t.is_done(epoch):
+            drain(batch)
 
         def admitted() -> DataFrame:
-            first = batch.groupBy("upload_key").agg(
-                F.min(F.struct("received_at", "filename", "length", "content")).alias("_f")
-            ).select("upload_key", "_f.*")
-            fresh = admit_files(first.join(earlier, "upload_key", "left_anti")).where("admitted")
+            fresh = admit_files(batch).where("admitted")
             ids = assign_identity(fresh, mount.root)
             return store_media(ids.select("upload_key", "document_id", "volume_path", "filename",
                                           "file_type", "content"), mount)
@@ -279,7 +283,12 @@ def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], no
         if after_batch is not None:
             after_batch(epoch)
 
-    return _run(uploads_stream, handle, state, "append", available_now)
+    # One upload per key for the whole stream: the state store remembers
+    # every key already passed on, so replays and late retries of a handled
+    # upload never reach the batch function.  Rows sharing a key carry the
+    # same file, so which copy passes does not matter.
+    uploads = uploads_stream.dropDuplicates(["upload_key"])
+    return _run(uploads, handle, state, "append", available_now)
 
 
 def ingested_ledger_view(ledger: DataFrame, state: str) -> DataFrame:
