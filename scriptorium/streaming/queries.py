@@ -204,7 +204,7 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
     """
     backends = dict(model) if isinstance(model, Mapping) else {"speech": model}
     table = EpochTable(f"{state}/results")
-    done = completed_paths(ledger, done_type)
+    done = completed_paths(ledger, done_type, distinct=False)
     low = F.lower(F.col("path"))
     cond = F.lit(False)
     for s in suffixes:
