@@ -28,9 +28,14 @@ def table(spark, name, rows):
     return spark.createDataFrame(rows, TABLE_SCHEMAS[name])
 
 
+def _order(row):
+    return tuple((v is not None, str(v)) for v in row)
+
+
 def as_set(df, *cols):
+    """The rows as a sorted list (nulls sort first), for multiset equality."""
     cols = cols or df.columns
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=_order)
 
 
 class CountingBackend:
