@@ -18,7 +18,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scriptorium.backends.tagged import TaggedAudioExtractor, TaggedDocumentParser, TaggedSpeechModel
+from scriptorium.backends.tagged import (
+    TaggedAudioExtractor,
+    TaggedDocumentParser,
+    TaggedSpeechModel,
+)
 from scriptorium.functions.ids import canonical_id, is_valid_id
 from scriptorium.functions.labels import content_label, date_label, error_detail
 from scriptorium.functions.paths import has_suffix
@@ -58,26 +62,37 @@ def work_mount(spark: SparkSession, name: str) -> StoreMount:
 # -- admission ---------------------------------------------------------------
 
 def admit_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every upload row with its file type, whether it is admitted, why not ('type' or 'size'), and
+    a readable size."""
     return admit.admission_report(read_table(spark, folder, "uploads"))
 
 
 def upload_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct uploads and their reported bytes per file type and admission outcome: what clients
+    send that is refused."""
     return admit.upload_rejection_counts(read_table(spark, folder, "uploads"))
 
 
 def assign_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each admitted upload key's stable document id (MD5 of the key in UUID layout) and store
+    path, so a retry never makes a second document."""
     rows = admit.admitted_uploads(read_table(spark, folder, "uploads"))
     return rows.select("upload_key", "document_id", "file_type", "volume_path")
 
 
 def store_upload_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each admitted upload's bytes into a fresh store folder and report per file whether the
+    write succeeded."""
     mount = work_mount(spark, "store")
-    rows = admit.admitted_uploads(read_table(spark, folder, "uploads"), ["content"], root=mount.location)
+    uploads = read_table(spark, folder, "uploads")
+    rows = admit.admitted_uploads(uploads, ["content"], root=mount.location)
     report = store_admitted(rows, StoreMount(mount.location), new_location(spark, "store-report"))
     return report.select("upload_key", "document_id", "volume_path", "written", "error")
 
 
 def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Append a 'processing' row per admitted upload to a new ledger and return the upload
+    receipts."""
     rows = admit.admitted_uploads(read_table(spark, folder, "uploads"))
     receipts, registered = register_documents(read_table(spark, folder, "ledger"), rows, NOW)
     write_new(registered, new_location(spark, "registered"))
@@ -85,12 +100,16 @@ def register_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def route_media(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ledger document with the extraction route its file type takes (document parser, speech
+    model, or video then speech)."""
     return admit.route_media(read_table(spark, folder, "ledger")).select(
         "document_id", "volume_path", "file_type", "route"
     )
 
 
 def validate_document_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag requested ids that are not UUIDs, with their canonical spelling, before they reach a
+    lookup or delete."""
     return read_table(spark, folder, "doc_requests").select(
         "request_id", "document_id",
         is_valid_id("document_id").alias("valid"),
@@ -101,10 +120,12 @@ def validate_document_ids(spark: SparkSession, folder: str) -> DataFrame:
 # -- store listings ----------------------------------------------------------
 
 def list_audio_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store paths ending in .mp3 in any letter case, without the file: scheme."""
     return list_media(read_table(spark, folder, "media"), AUDIO_TYPES)
 
 
 def identity_from_path(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger identity (id, name, type, time) of each stored MP3, derived from its path alone."""
     files = list_media(read_table(spark, folder, "media"), AUDIO_TYPES)
     return backlog.identity_from_path(files, NOW).select(
         "volume_path", "document_id", "filename", "file_type", "upload_timestamp"
@@ -112,15 +133,19 @@ def identity_from_path(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def completed_audio_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """MP3 paths the ledger already holds finished transcripts for, so a backfill skips them."""
     return backlog.completed_paths(read_table(spark, folder, "ledger"), ".mp3")
 
 
 def find_unprocessed_audio(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored MP3 files still needing transcription: new, failed, stuck, or completed with empty
+    text."""
     listed = list_media(read_table(spark, folder, "media"), AUDIO_TYPES)
     return backlog.find_unprocessed(listed, read_table(spark, folder, "ledger"), ".mp3")
 
 
 def attach_media_content(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes of each pending MP3 path; paths whose file has gone drop out."""
     media = read_table(spark, folder, "media")
     pending = save(find_unprocessed_audio(spark, folder), "pending")
     return backlog.attach_content(pending, media, pending.count())
@@ -129,33 +154,47 @@ def attach_media_content(spark: SparkSession, folder: str) -> DataFrame:
 # -- extraction --------------------------------------------------------------
 
 def infer_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The speech model applied to every stored file, with a result or an error per file."""
     media = read_table(spark, folder, "media").select("path", "content")
     return save(extract.infer(media, SPEECH), "inferred")
 
 
 def online_result_status(spark: SparkSession, folder: str) -> DataFrame:
-    media = read_table(spark, folder, "media").where(has_suffix("path", AUDIO_TYPES)).select("path", "content")
+    """Stored MP3 files transcribed and mapped to the online path's content, status and metadata."""
+    media = read_table(spark, folder, "media").where(
+        has_suffix("path", AUDIO_TYPES)
+    ).select("path", "content")
     results = save(extract.infer(media, SPEECH), "online-results")
     return results.select("path", *extract.online_status())
 
 
 def parse_documents_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    media = read_table(spark, folder, "media").where(has_suffix("path", DOCUMENT_TYPES)).select("path", "content")
+    """Stored PDFs and images parsed into trees and flattened to text, with parse failures per
+    file."""
+    media = read_table(spark, folder, "media").where(
+        has_suffix("path", DOCUMENT_TYPES)
+    ).select("path", "content")
     results = save(extract.parse_documents(media, PARSER), "parsed")
     return results.select("path", *extract.online_status())
 
 
 def flatten_parse_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw parse tree's element contents joined, in order, by a blank line."""
     trees = read_table(spark, folder, "parse_trees")
     return trees.select("document_id", flatten_tree("tree").alias("parsed_content"))
 
 
 def extract_video_audio(spark: SparkSession, folder: str) -> DataFrame:
-    media = read_table(spark, folder, "media").where(has_suffix("path", VIDEO_TYPES)).select("path", "content")
+    """The audio track of each stored video, or the extraction error, with a 300 s limit per file."""
+    media = read_table(spark, folder, "media").where(
+        has_suffix("path", VIDEO_TYPES)
+    ).select("path", "content")
     return save(extract.extract_audio(media, EXTRACTOR, timeout_s=300.0), "audio")
 
 
 def first_prediction_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw speech-model reply as a document status: its first prediction, an empty reply
+    counting as success."""
     return read_table(spark, folder, "predictions").select(
         "document_id",
         extract.first_prediction("predictions").alias("parsed_content"),
@@ -172,14 +211,18 @@ def _transcribe_uploads(spark: SparkSession, folder: str, types, name: str) -> D
 
 
 def transcribe_audio_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted MP3 uploads transcribed from their bytes, with the online status triple."""
     return _transcribe_uploads(spark, folder, AUDIO_TYPES, "audio-uploads")
 
 
 def transcribe_video_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted video uploads: audio extracted and transcribed in one task, either failure being
+    the row's error."""
     return _transcribe_uploads(spark, folder, VIDEO_TYPES, "video-uploads")
 
 
 def batch_result_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch transcription result mapped to the ledger's content, status and metadata."""
     results = read_table(spark, folder, "model_results")
     return results.select(
         "volume_path", *extract.batch_status("transcription.result", "transcription.errorMessage")
@@ -193,31 +236,46 @@ def _model_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    return merge.merge_results(read_table(spark, folder, "ledger"), _model_results(spark, folder), NOW)
+    """The ledger after upserting one run's transcription results by path with the guard, each row
+    labelled."""
+    ledger = read_table(spark, folder, "ledger")
+    return merge.merge_results(ledger, _model_results(spark, folder), NOW)
 
 
 def merge_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many ledger rows that merge inserted and updated."""
     return merge.merge_summary(merge_transcripts(spark, folder))
 
 
 def backfill_audio_transcripts(spark: SparkSession, folder: str) -> DataFrame:
-    run = backfill(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), SPEECH, NOW)
+    """Transcribe stored MP3 files that are new, failed, stuck or empty and upsert the results into
+    a new ledger."""
+    media, ledger = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    run = backfill(media, ledger, SPEECH, NOW)
     return run.ledger
 
 
 def backfill_all_media_types(spark: SparkSession, folder: str) -> DataFrame:
-    run = backfill(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), ALL_BACKENDS, NOW,
+    """The backfill over every allowed file type, so failed or stuck documents and videos are
+    retried too."""
+    media, ledger = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    run = backfill(media, ledger, ALL_BACKENDS, NOW,
                    suffixes=ALLOWED_TYPES, done_type=None, insert_type=None)
     return run.ledger
 
 
 def backfill_until_stable(spark: SparkSession, folder: str) -> DataFrame:
-    final, rounds = _until_stable(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), SPEECH, NOW)
+    """Repeat the audio backfill until a run changes nothing; the settled ledger with the number of
+    runs."""
+    media, ledger = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    final, rounds = _until_stable(media, ledger, SPEECH, NOW)
     return final.withColumn("rounds", F.lit(rounds).cast("int"))
 
 
 def ledger_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    run = backfill(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"), SPEECH, NOW, change_log=True)
+    """Exactly which ledger rows an audio backfill added or removed, written beside the new ledger."""
+    media, ledger = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    run = backfill(media, ledger, SPEECH, NOW, change_log=True)
     if run.change_log_location is None:
         empty = read_table(spark, folder, "ledger").limit(0)
         return empty.select(*LEDGER_COLUMNS, F.lit("added").alias("change"),
@@ -228,22 +286,31 @@ def ledger_change_log(spark: SparkSession, folder: str) -> DataFrame:
 # -- ledger mutations --------------------------------------------------------
 
 def open_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with its fixed eight-column schema (created empty when the location holds none)."""
     return _open_ledger(spark, table_path(folder, "ledger"))
 
 
 def settle_parse_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.settle_parse_jobs(read_table(spark, folder, "ledger"), read_table(spark, folder, "outcomes"), NOW)
+    """Final statuses from polled remote parse-job reports, timing out jobs that never finished."""
+    first, second = read_table(spark, folder, "ledger"), read_table(spark, folder, "outcomes")
+    return updates.settle_parse_jobs(first, second, NOW)
 
 
 def apply_status_updates(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.apply_status_updates(read_table(spark, folder, "ledger"), read_table(spark, folder, "status_updates"))
+    """The ledger with each document's latest sent status change applied."""
+    first, second = read_table(spark, folder, "ledger"), read_table(spark, folder, "status_updates")
+    return updates.apply_status_updates(first, second)
 
 
 def record_parse_job_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.record_parse_job_ids(read_table(spark, folder, "ledger"), read_table(spark, folder, "outcomes"))
+    """The ledger with each still-processing document's first remote parse job id in its metadata."""
+    first, second = read_table(spark, folder, "ledger"), read_table(spark, folder, "outcomes")
+    return updates.record_parse_job_ids(first, second)
 
 
 def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Delete requests carried out: files removed from the store, rows removed from a new ledger,
+    one report row per request."""
     report, removed, kept = updates.delete_documents(
         read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests")
     )
@@ -255,6 +322,8 @@ def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """A batch of uploads admitted, stored, registered and extracted by route; the ledger with
+    their final statuses."""
     mount = work_mount(spark, "ingest-store")
     run = ingest(read_table(spark, folder, "uploads"), read_table(spark, folder, "ledger"), ALL_BACKENDS, NOW, mount)
     return run.ledger
@@ -263,10 +332,14 @@ def ingest_uploads(spark: SparkSession, folder: str) -> DataFrame:
 # -- lookups and reports -----------------------------------------------------
 
 def lookup_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return updates.lookup_documents(read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests"))
+    """Get requests answered with every matching ledger row, telling invalid ids from missing ones."""
+    first, second = read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests")
+    return updates.lookup_documents(first, second)
 
 
 def document_detail_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Get requests answered with the document detail view: the stored row and its labels, or why
+    nothing was found."""
     rows = lookup_documents(spark, folder)
     found = F.col("status") == "found"
     return rows.select(
@@ -279,73 +352,99 @@ def document_detail_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_recent_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 newest documents with status and text length, as the document list shows them."""
     return reports.list_documents(read_table(spark, folder, "ledger"), 50)
 
 
 def document_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Page counters over the whole ledger: total, PDFs, images, audio, and whether anything is
+    processing."""
     return reports.document_stats(read_table(spark, folder, "ledger"))
 
 
 def describe_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels the document page shows for every row: type, date, length, character count, error
+    detail."""
     return reports.describe_documents(read_table(spark, folder, "ledger"))
 
 
 def document_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The document page in one frame: the 50 newest documents with labels and the counters over
+    them."""
     return reports.document_dashboard(read_table(spark, folder, "ledger"), 50)
 
 
 def stuck_processing_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents processing for at least the parse timeout, every route, so operators can retry
+    them."""
     return reports.stuck_processing_documents(read_table(spark, folder, "ledger"), NOW)
 
 
 def error_message_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed documents counted by status and final error line, with the file types affected."""
     return reports.error_message_summary(read_table(spark, folder, "ledger"))
 
 
 def daily_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, outcomes and extracted characters per UTC day and route."""
     return reports.daily_ingest_counts(read_table(spark, folder, "ledger"))
 
 
 def search_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose text contains the search term, ignoring case, with the number of matches."""
     return reports.search_transcripts(read_table(spark, folder, "ledger"), SEARCH_TERM)
 
 
 def empty_transcript_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.empty_transcript_audit(read_table(spark, folder, "ledger"), read_table(spark, folder, "media"))
+    """Completed documents whose text is missing or blank, and which of them the backfill keeps re-
+    sending."""
+    first, second = read_table(spark, folder, "ledger"), read_table(spark, folder, "media")
+    return reports.empty_transcript_audit(first, second)
 
 
 def publish_text_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The published text table: one row per finished document with its text, written to a new
+    location."""
     return save(reports.publish_text_table(read_table(spark, folder, "ledger")), "text-table")
 
 
 def transcript_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile text length per route, for sizing downstream text jobs."""
     return reports.transcript_length_quantiles(read_table(spark, folder, "ledger"))
 
 
 def distinct_filename_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file type: rows, distinct file names and the most common name with its share."""
     return reports.distinct_filename_estimate(read_table(spark, folder, "ledger"))
 
 
 def sample_transcripts_for_review(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded one-percent Bernoulli sample of finished transcripts for manual review."""
     return reports.sample_transcripts_for_review(read_table(spark, folder, "ledger"), 0.01, seed=17)
 
 
 # -- ledger hygiene ----------------------------------------------------------
 
 def reconcile_store_with_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.reconcile_store_with_ledger(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"))
+    """Stored files no ledger row knows, and ledger paths whose file is missing."""
+    first, second = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    return audit.reconcile_store_with_ledger(first, second)
 
 
 def duplicate_ledger_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Document ids with more than one ledger row, and whether the copies agree."""
     return audit.duplicate_ledger_keys(read_table(spark, folder, "ledger"))
 
 
 def normalize_ledger_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with the local file: scheme dropped from every path, written to a new location."""
     rows = audit.normalize_ledger_paths(read_table(spark, folder, "ledger"))
     return write_new(rows, new_location(spark, "normalized-ledger"))
 
 
 def validate_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking the ledger's conventions, with reasons; they are quarantined and the rest
+    kept."""
     bad, good = audit.validate_ledger_rows(read_table(spark, folder, "ledger"))
     location = new_location(spark, "validated")
     quarantined = write_new(bad, f"{location}/quarantine")
@@ -354,4 +453,7 @@ def validate_ledger_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_work_by_route(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.pending_work_by_route(read_table(spark, folder, "media"), read_table(spark, folder, "ledger"))
+    """The retry backlog: stored files per route and state that still await extraction, with their
+    bytes."""
+    first, second = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    return audit.pending_work_by_route(first, second)
