@@ -24,7 +24,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from scriptorium.backends import Backend
 from scriptorium.functions.labels import utc_hour
-from scriptorium.functions.paths import file_suffix, strip_file_scheme
+from scriptorium.functions.paths import file_suffix, has_suffix, strip_file_scheme
 from scriptorium.functions.routes import route_of
 from scriptorium.operators import updates
 from scriptorium.operators.admit import admit_files, assign_identity, upload_route
@@ -205,10 +205,7 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
     backends = dict(model) if isinstance(model, Mapping) else {"speech": model}
     table = EpochTable(f"{state}/results")
     done = completed_paths(ledger, done_type, distinct=False)
-    low = F.lower(F.col("path"))
-    cond = F.lit(False)
-    for s in suffixes:
-        cond = cond | low.endswith(s.lower())
+    cond = has_suffix("path", tuple(suffixes))
     # The state store remembers every path already passed on, so a file seen
     # in an earlier micro-batch never reaches the model again.
     files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), "content") \

@@ -196,3 +196,13 @@ def test_open_ledger_creates_and_round_trips(spark, scratch):
     assert as_set(again) == as_set(rows) and again.schema == LEDGER_SCHEMA
     with pytest.raises(Exception):
         write_ledger(rows, os.path.join(scratch, "next"))
+
+
+def test_lookup_without_validation_finds_backfilled_stems(spark):
+    base = ledger(spark, [ledger_row("rec_001", "/m/rec_001.mp3", "completed", "x")])
+    reqs = table(spark, "doc_requests", [(1, "get", "rec_001", T0), (2, "get", None, T0)])
+    got = as_set(updates.lookup_documents(base, reqs, validate=False), "request_id", "status")
+    assert got == [(1, "found"), (2, "invalid_id")]
+    report, _, kept = updates.delete_documents(base, table(spark, "doc_requests", [(3, "delete", "rec_001", T0)]),
+                                               validate=False)
+    assert as_set(report, "status", "rows_removed") == [("deleted", 1)] and kept.count() == 0
