@@ -41,7 +41,7 @@ from scriptorium.schema import (
 )
 from scriptorium.sources.ledger import as_ledger, open_ledger as _open_ledger
 from scriptorium.sources.media import list_media
-from scriptorium.sources.store import StoreMount, remove_media
+from scriptorium.sources.store import StoreMount, files_to_remove
 from scriptorium.sources.tables import new_location, read_table, save, table_path, write_new
 
 # The clock every job uses for age rules and new rows.
@@ -309,14 +309,16 @@ def record_parse_job_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete requests carried out: files removed from the store, rows removed from a new ledger,
-    one report row per request."""
+    """Delete requests carried out: the ledger without the named documents
+    (written to a new location), the list of their store files to remove
+    written beside it, and one report row per request."""
     report, removed, kept = updates.delete_documents(
         read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests")
     )
     location = new_location(spark, "delete")
     mount = StoreMount(DEFAULT_STORE_ROOT, f"{location}/store")
-    write_new(remove_media(removed.select("document_id", "volume_path"), mount), f"{location}/removals")
+    doomed = removed.select("document_id", "volume_path").distinct()
+    write_new(files_to_remove(doomed, mount), f"{location}/files-to-remove")
     write_new(as_ledger(kept), f"{location}/ledger")
     return write_new(report, f"{location}/report")
 

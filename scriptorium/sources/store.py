@@ -1,6 +1,6 @@
 """The store: a folder of raw files addressed by volume path.
 
-Bytes are written, read and removed on the executors, one file at a time,
+Bytes are written and read on the executors, one file at a time,
 inside ``mapInArrow``; only paths and small status columns travel through
 Spark.  Any filesystem ``pyarrow.fs`` can open works (local, HDFS, S3, GCS).
 
@@ -66,16 +66,6 @@ def read_file(path: str) -> bytes:
         return src.read()
 
 
-def _remove_file(path: str) -> None:
-    from pyarrow import fs
-
-    filesystem, inner = filesystem_of(path)
-    info = filesystem.get_file_info(inner)
-    if info.type == fs.FileType.NotFound:
-        raise FileNotFoundError(f"no such file: {path}")
-    filesystem.delete_file(inner)
-
-
 def _error_text(exc: BaseException) -> str:
     return str(exc) or type(exc).__name__
 
@@ -155,30 +145,41 @@ def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path")
     return df.mapInArrow(read_batches, out_schema)
 
 
-def remove_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path") -> DataFrame:
-    """Remove each row's file from the store.  Adds ``removed`` and
-    ``error``; a missing or locked file is reported, never raised."""
+def files_to_remove(df: DataFrame, mount: StoreMount, path_col: str = "volume_path") -> DataFrame:
+    """The store files a delete leaves behind, for the store's own clean-up
+    (lifecycle rules or an operator): each row's physical path, whether the
+    file is there (``present``) and a per-row ``error`` when it is missing or
+    cannot be checked.  Only reads metadata; never deletes anything."""
     out_schema = StructType(
         list(df.schema.fields)
-        + [StructField("removed", BooleanType()), StructField("error", StringType())]
+        + [StructField("physical_path", StringType()), StructField("present", BooleanType()),
+           StructField("error", StringType())]
     )
     names = df.columns
 
-    def remove_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
         for batch in batches:
-            removed, errors = [], []
+            physical, present, errors = [], [], []
             for path in batch.column(path_col).to_pylist():
+                where = mount.physical(path) if path is not None else None
+                found, error = False, None
                 try:
-                    if path is None:
+                    if where is None:
                         raise ValueError("missing path")
-                    _remove_file(mount.physical(path))
-                    removed.append(True)
-                    errors.append(None)
+                    filesystem, inner = filesystem_of(where)
+                    if filesystem.get_file_info(inner).type == fs.FileType.NotFound:
+                        raise FileNotFoundError(f"no such file: {where}")
+                    found = True
                 except Exception as exc:
-                    removed.append(False)
-                    errors.append(_error_text(exc))
+                    error = _error_text(exc)
+                physical.append(where)
+                present.append(found)
+                errors.append(error)
             cols = [batch.column(n) for n in names]
-            cols += [pa.array(removed, pa.bool_()), pa.array(errors, pa.string())]
-            yield pa.RecordBatch.from_arrays(cols, names=names + ["removed", "error"])
+            cols += [pa.array(physical, pa.string()), pa.array(present, pa.bool_()),
+                     pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(cols, names=names + ["physical_path", "present", "error"])
 
-    return df.mapInArrow(remove_batches, out_schema)
+    return df.mapInArrow(check_batches, out_schema)

@@ -12,7 +12,7 @@ from helpers import NOW, T0, as_set, ledger, ledger_row, table
 from scriptorium.operators import merge, updates
 from scriptorium.schema import LEDGER_COLUMNS, LEDGER_SCHEMA
 from scriptorium.sources.ledger import open_ledger, write_ledger
-from scriptorium.sources.store import StoreMount, remove_media
+from scriptorium.sources.store import StoreMount, files_to_remove
 
 
 def results(spark, rows):
@@ -149,7 +149,7 @@ def test_record_parse_job_ids_only_touches_processing(spark):
     assert got == [("error", "boom"), ("processing", "s1")]
 
 
-def test_delete_removes_rows_and_files(spark, scratch):
+def test_delete_removes_rows_and_lists_files(spark, scratch):
     u1, u2 = "0f8fad5b-d9cb-469f-a165-70867728950e", "7c9e6679-7425-40de-944b-e07fc1f90ae7"
     store = os.path.join(scratch, "store")
     os.makedirs(store)
@@ -167,10 +167,10 @@ def test_delete_removes_rows_and_files(spark, scratch):
     assert as_set(report, "request_id", "status", "rows_removed") == [
         (1, "deleted", 2), (2, "deleted", 1), (3, "deleted", 0), (4, "invalid_id", 0), (5, "invalid_id", 0)]
     assert as_set(kept, "document_id") == [("stem",)]
-    files = remove_media(removed.select("volume_path").distinct(), StoreMount("/vol/raw_media", store))
-    outcome = {r["volume_path"].rsplit("/", 1)[-1]: (r["removed"], r["error"] is None) for r in files.collect()}
+    files = files_to_remove(removed.select("volume_path").distinct(), StoreMount("/vol/raw_media", store))
+    outcome = {r["volume_path"].rsplit("/", 1)[-1]: (r["present"], r["error"] is None) for r in files.collect()}
     assert outcome == {f"{u1}.pdf": (True, True), f"{u2}.pdf": (False, False)}
-    assert not os.path.exists(os.path.join(store, f"{u1}.pdf"))
+    assert os.path.exists(os.path.join(store, f"{u1}.pdf"))
 
 
 def test_lookup_tells_invalid_from_missing(spark):
