@@ -115,3 +115,10 @@ def test_scan_named_files_with_pattern(spark, scratch):
                  for r in scan_named_files(spark, folder, "*.[mM][pP]3").collect())
     assert got == [("B.MP3", 2, b"22"), ("a.mp3", 1, b"1"), ("sp ace.Mp3", 3, b"333")]
     assert len(scan_named_files(spark, folder).collect()) == 5
+
+
+def test_ffmpeg_adapter_fails_clearly_when_missing():
+    from scriptorium.backends.command import FfmpegAudioExtractor
+
+    with pytest.raises(RuntimeError, match="not found"):
+        FfmpegAudioExtractor(executable="no-such-audio-tool").open()
