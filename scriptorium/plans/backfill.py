@@ -5,7 +5,8 @@ Plan, in Spark terms:
 
 1. List store paths with the wanted suffixes (path column only).
 2. Anti-join with the finished paths of the ledger: shuffles path strings.
-3. Save the pending paths and count them; stop without writing when zero.
+3. Count the pending paths and stop without writing when there are none;
+   otherwise save them.
 4. Attach bytes to pending paths only (broadcast semi-join when the count
    is small enough, else a shuffle join).
 5. Extract in ``mapInArrow`` tasks, one backend call per pending file, and
@@ -99,14 +100,20 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
         todo = pending.join(done_results, "volume_path", "left_anti")
     else:
         todo = pending
-    todo = write_new(todo, f"{state}/pending-{uuid.uuid4().hex}")
-    pending_count = todo.count()
-    total_pending = pending_count + sum(
-        spark.read.parquet(p).count() for p in saved
-    )
-    log.info("backfill: %d files pending, %d already extracted", pending_count, total_pending - pending_count)
-    if total_pending == 0:
-        return BackfillRun(ledger, 0, 0, 0, 0, True, None)
+    # Count first and write nothing when nothing is pending; otherwise save
+    # the pending paths (from the cache) so every wave reads a fixed list.
+    cached = todo.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pending_count = cached.count()
+        total_pending = pending_count + sum(spark.read.parquet(p).count() for p in saved)
+        log.info("backfill: %d files pending, %d already extracted",
+                 pending_count, total_pending - pending_count)
+        if total_pending == 0:
+            return BackfillRun(ledger, 0, 0, 0, 0, True, None)
+        if pending_count:
+            todo = write_new(cached, f"{state}/pending-{uuid.uuid4().hex}")
+    finally:
+        cached.unpersist()
 
     waves = max(1, waves)
     done_waves = 0

@@ -62,8 +62,10 @@ def test_backfill_on_hand_built_store(spark, scratch):
 
 def test_nothing_pending_writes_nothing(spark, scratch):
     store = media(spark, [("file:/s/done.mp3", b"OK:x")])
-    run = backfill(store, base_ledger(spark), TaggedSpeechModel(), NOW)
+    state = os.path.join(scratch, "state")
+    run = backfill(store, base_ledger(spark), TaggedSpeechModel(), NOW, state=state)
     assert run.pending == 0 and run.ledger_location is None
+    assert not os.path.exists(state)
     assert as_set(run.ledger) == as_set(base_ledger(spark))
 
 
