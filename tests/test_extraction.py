@@ -6,7 +6,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import CountingBackend, SlowBackend, counts
 from scriptorium.backends.tagged import TaggedAudioExtractor, TaggedDocumentParser, TaggedSpeechModel
