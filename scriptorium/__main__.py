@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
-    spark-submit --py-files scriptorium.zip -m scriptorium JOB TABLES OUTPUT
+    python -m scriptorium JOB TABLES OUTPUT
+    spark-submit --py-files scriptorium.zip scriptorium/__main__.py JOB TABLES OUTPUT
     python -m scriptorium --list
 
 JOB is a function of ``scriptorium.jobs`` or ``scriptorium.streaming.jobs``,
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     registry = available_jobs()
     if args.list:
         for name, fn in sorted(registry.items()):
-            print(f"{name}: {(fn.__doc__ or '').strip().splitlines()[0] if fn.__doc__ else ''}")
+            print(f"{name}: {' '.join((fn.__doc__ or '').split())}")
         return 0
     if not (args.job and args.tables and args.output) or args.job not in registry:
         parser.print_usage(sys.stderr)
