@@ -30,7 +30,7 @@ from scriptorium.functions.routes import type_label
 from scriptorium.functions.text import flatten_tree
 from scriptorium.operators import admit, audit, backlog, extract, merge, reports, updates
 from scriptorium.plans.backfill import backfill, backfill_until_stable as _until_stable
-from scriptorium.plans.ingest import ingest, register_documents, store_admitted
+from scriptorium.plans.ingest import ingest, register_documents, store_uploads
 from scriptorium.schema import (
     ALLOWED_TYPES,
     AUDIO_TYPES,
@@ -81,12 +81,11 @@ def assign_document_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_upload_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each admitted upload's bytes into a fresh store folder and report per file whether the
-    write succeeded."""
+    """Write each admitted upload's bytes into a fresh store folder and
+    report per upload key whether the write succeeded."""
     mount = work_mount(spark, "store")
-    uploads = read_table(spark, folder, "uploads")
-    rows = admit.admitted_uploads(uploads, ["content"], root=mount.location)
-    report = store_admitted(rows, StoreMount(mount.location), new_location(spark, "store-report"))
+    report = store_uploads(read_table(spark, folder, "uploads"), StoreMount(mount.location),
+                           new_location(spark, "store-report"))
     return report.select("upload_key", "document_id", "volume_path", "written", "error")
 
 

@@ -11,6 +11,7 @@ files, so ledger paths stay stable when the store moves.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -49,17 +50,34 @@ def filesystem_of(path: str):
 
 
 def _write_file(path: str, data: bytes) -> None:
+    """Write the bytes to a private file next to ``path``, then move it into
+    place: two tasks writing the same upload (a retry, a speculative copy or
+    a repeated upload row) each replace the file whole, never interleave."""
     filesystem, inner = filesystem_of(path)
     parent = inner.rsplit("/", 1)[0]
     if parent:
         filesystem.create_dir(parent, recursive=True)
-    with filesystem.open_output_stream(inner) as out:
-        out.write(data)
+    staged = f"{inner}.part-{uuid.uuid4().hex}"
+    try:
+        with filesystem.open_output_stream(staged) as out:
+            out.write(data)
+        filesystem.move(staged, inner)
+    except Exception:
+        _discard_own(filesystem, staged)
+        raise
     info = filesystem.get_file_info(inner)
     if info.size != len(data):
         raise OSError(f"wrote {info.size} of {len(data)} bytes to {path}")
 
 
+def _discard_own(filesystem, staged: str) -> None:
+    """Remove a staged file this task created, after its write failed."""
+    try:
+        filesystem.delete_file(staged)
+    except Exception:
+        pass
+
+
 def read_file(path: str) -> bytes:
     filesystem, inner = filesystem_of(path)
     with filesystem.open_input_stream(inner) as src:
