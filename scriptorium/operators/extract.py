@@ -220,6 +220,13 @@ def parse_documents(df: DataFrame, parser: Backend, content_col: str = "content"
     return out.select(*keep, "result", "errorMessage")
 
 
+def flatten_elements(df: DataFrame, tree_col: str = "tree", out_col: str = "parsed_content") -> DataFrame:
+    """Replace a column of parse trees (JSON text) by their flattened text:
+    element contents in order, joined by a blank line (see
+    ``functions.text.flatten_tree``)."""
+    return df.withColumn(out_col, flatten_tree(tree_col)).drop(*([tree_col] if tree_col != out_col else []))
+
+
 def transcribe_audio(files: DataFrame, model: Backend, content_col: str = "content",
                      keep: list[str] | None = None) -> DataFrame:
     """Transcribe audio files and give each the online status triple

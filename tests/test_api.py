@@ -70,3 +70,22 @@ def test_register_documents_appends_processing_rows(spark):
     assert registered.columns == LEDGER_COLUMNS
     assert as_set(registered, "document_id", "parse_status", "parsed_content") == [
         ("doc-1", "processing", ""), ("old", "completed", "x")]
+
+
+def test_flatten_elements_column(spark):
+    df = spark.createDataFrame([("d", '{"document": {"elements": [{"content": "a"}, {"content": "b"}]}}')],
+                               "document_id string, tree string")
+    assert [tuple(r) for r in extract.flatten_elements(df).collect()] == [("d", "a\n\nb")]
+
+
+def test_apply_results_sets_values_and_rejects_repeats(spark):
+    base = ledger(spark, [ledger_row("a", "/m/a.pdf", "processing", ftype=".pdf"),
+                          ledger_row("a", "/m/a.pdf", "completed", "old", ftype=".pdf"),
+                          ledger_row("b", "/m/b.pdf", "processing", ftype=".pdf")])
+    # Made-up job ids for the test.
+    ids = spark.createDataFrame([("a", "job-1"), ("zz", "job-9")], "document_id string, parse_metadata string")
+    got = as_set(updates.apply_results(base, ids), "document_id", "parse_status", "parse_metadata")
+    assert got == [("a", "completed", "job-1"), ("a", "processing", "job-1"), ("b", "processing", "")]
+    repeated = spark.createDataFrame([("a", "x"), ("a", "y")], "document_id string, parse_metadata string")
+    with pytest.raises(Exception, match="repeat the document id"):
+        updates.apply_results(base, repeated).collect()
