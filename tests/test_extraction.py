@@ -121,3 +121,16 @@ def test_ffmpeg_adapter_fails_clearly_when_missing():
 
     with pytest.raises(RuntimeError, match="not found"):
         FfmpegAudioExtractor(executable="no-such-audio-tool").open()
+
+
+def test_a_vanished_file_fails_only_its_row(spark, scratch):
+    folder = os.path.join(scratch, "store")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "here.mp3"), "wb") as f:
+        f.write(b"OK:present")
+    rows = [(f"{folder}/here.mp3", "audio"), (f"{folder}/gone.mp3", "audio")]
+    df = spark.createDataFrame(rows, "volume_path string, route string")
+    out = {r["volume_path"].rsplit("/", 1)[-1]: (r["result"], r["errorMessage"])
+           for r in extract.extract_text(df, {"speech": TaggedSpeechModel()}, store=StoreMount("/")).collect()}
+    assert out["here.mp3"] == ("present", None)
+    assert out["gone.mp3"][0] is None and out["gone.mp3"][1]
