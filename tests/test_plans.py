@@ -163,3 +163,36 @@ def test_backfill_reads_only_pending_files_from_a_real_store(spark, scratch):
                    ("new", "new text", "completed"), ("stuck", "unstuck", "completed")]
     _, calls, per_file = counts(os.path.join(scratch, "calls"))
     assert calls == 5 and b"should not be read".hex()[:20] not in "".join(per_file)
+
+
+def test_store_upload_bytes_round_trips_every_upload(spark):
+    import hashlib
+
+    from conftest import table_folder
+    from scriptorium import jobs
+    from scriptorium.sources.tables import read_table
+
+    folder = table_folder("sf0.01")
+    report = jobs.store_upload_bytes(spark, folder).collect()
+    uploads = read_table(spark, folder, "uploads").collect()
+    first = {}
+    for r in sorted(uploads, key=lambda r: r["received_at"]):
+        first.setdefault(r["upload_key"], r)
+    admitted = {k for k, r in first.items()
+                if r["length"] <= 209_715_200 and _suffix(r["filename"]) in ALLOWED}
+    assert {r["upload_key"] for r in report} == admitted
+    for r in report:
+        h = hashlib.md5(r["upload_key"].encode("utf-8")).hexdigest()
+        assert r["document_id"] == f"{h[:8]}-{h[8:12]}-{h[12:16]}-{h[16:20]}-{h[20:]}"
+        assert r["written"] and r["error"] is None
+        with open(r["volume_path"], "rb") as f:
+            assert f.read() == bytes(first[r["upload_key"]]["content"])
+
+
+ALLOWED = {".pdf", ".png", ".jpg", ".jpeg", ".tiff", ".bmp", ".mp3", ".mp4", ".mov", ".avi", ".webm"}
+
+
+def _suffix(name):
+    name = name.lstrip(" ").rsplit("/", 1)[-1]
+    i = name.rfind(".")
+    return name[i:].lower() if 0 < i < len(name) - 1 else ""
