@@ -34,17 +34,22 @@ def duplicate_ledger_keys(ledger: DataFrame) -> DataFrame:
     """Document ids with two or more rows: row count, distinct paths,
     whether all copies are identical (nulls equal), and their statuses.
 
-    Identical means the smallest and largest whole row agree; both are
-    combined map-side, so a hot id costs one row per task."""
+    Ids are counted first (ids only cross the shuffle, combined map-side);
+    only the rows of repeated ids are then compared, so whole rows of the
+    healthy majority never move.  Identical means the smallest and largest
+    whole row agree."""
+    repeated = ledger.groupBy("document_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
+        .select("document_id")
+    copies = ledger.join(repeated, "document_id", "left_semi")
     row = F.struct(*LEDGER_COLUMNS)
-    grouped = ledger.groupBy("document_id").agg(
+    grouped = copies.groupBy("document_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("row_count"),
         F.count_distinct("volume_path").cast("bigint").alias("distinct_paths"),
         F.min(row).alias("_lo"),
         F.max(row).alias("_hi"),
         F.array_sort(F.collect_set("parse_status")).alias("statuses"),
     )
-    return grouped.where(F.col("row_count") > 1).select(
+    return grouped.select(
         "document_id", "row_count", "distinct_paths",
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
         "statuses",

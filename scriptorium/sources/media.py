@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.functions.paths import base_name, has_suffix, strip_file_scheme
+from scriptorium.schema import MEDIA_SCHEMA
 
 
 def scan_media(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -25,6 +26,19 @@ def scan_media(spark: SparkSession, path: str, glob: str | None = None) -> DataF
     return reader.load(path)
 
 
+def stream_media(spark: SparkSession, path: str, glob: str | None = None,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Files landing under ``path`` as a stream of rows with the binaryFile
+    schema.  Each file is delivered once; select ``path`` only and the
+    bytes are never read by the stream."""
+    reader = spark.readStream.format("binaryFile").schema(MEDIA_SCHEMA)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
+
+
 def scan_named_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """``scan_media`` as name (base name), length and content."""
     df = scan_media(spark, path, glob)

@@ -193,7 +193,7 @@ _RESULT_SCHEMA = StructType([
 
 def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend | Mapping[str, Backend],
                     state: str, suffixes=(".mp3",), done_type: str | None = ".mp3",
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True, store: StoreMount | None = None) -> StreamingQuery:
     """Extract text for store files as they land.
 
     Per micro-batch: keep files with the suffixes that no earlier
@@ -201,6 +201,11 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
     state store), drop those already finished in the ledger, call the model
     once per remaining file, and record the results.  A replayed
     micro-batch reuses its recorded results.
+
+    With ``store`` (for a ``binaryFile`` stream over the store itself), the
+    stream carries paths only: the deduplication shuffles path strings and
+    each extraction task reads its files' bytes by path.  Without it, the
+    bytes travel in the stream and cross the deduplication shuffle.
     """
     backends = dict(model) if isinstance(model, Mapping) else {"speech": model}
     table = EpochTable(f"{state}/results")
@@ -208,7 +213,8 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
     cond = has_suffix("path", tuple(suffixes))
     # The state store remembers every path already passed on, so a file seen
     # in an earlier micro-batch never reaches the model again.
-    files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), "content") \
+    carried = [] if store is not None else ["content"]
+    files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), *carried) \
         .dropDuplicates(["volume_path"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -219,7 +225,7 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
         def compute() -> DataFrame:
             todo = batch.join(done, "volume_path", "left_anti")
             todo = todo.withColumn("route", route_of(file_suffix("volume_path")))
-            out = extract_text(todo, backends, keep=["volume_path", "route"])
+            out = extract_text(todo, backends, keep=["volume_path", "route"], store=store)
             return out.select("volume_path", *batch_status())
 
         table.stage(epoch, compute)
