@@ -129,11 +129,12 @@ def store_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path",
 READ_BATCH_BYTES = 64 * 1024 * 1024
 
 
-def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path") -> DataFrame:
+def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path",
+               batch_bytes: int = READ_BATCH_BYTES) -> DataFrame:
     """Add ``content`` (the file's bytes, read on the executor) and
     ``read_error``; a file that cannot be read keeps a null content.
-    Output batches are cut at about ``READ_BATCH_BYTES`` of content, so
-    large files never pile up in one Arrow batch."""
+    Output batches are cut at about ``batch_bytes`` of content, so large
+    files never pile up in one Arrow batch."""
     out_schema = StructType(
         list(df.schema.fields)
         + [StructField("content", BinaryType()), StructField("read_error", StringType())]
@@ -153,7 +154,7 @@ def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path")
                 except Exception as exc:
                     contents.append(None)
                     errors.append(_error_text(exc))
-                if held >= READ_BATCH_BYTES or i == len(paths) - 1:
+                if held >= batch_bytes or i == len(paths) - 1:
                     part = batch.slice(start, i + 1 - start)
                     cols = [part.column(n) for n in names]
                     cols += [pa.array(contents, pa.binary()), pa.array(errors, pa.string())]

@@ -134,3 +134,36 @@ def test_a_vanished_file_fails_only_its_row(spark, scratch):
            for r in extract.extract_text(df, {"speech": TaggedSpeechModel()}, store=StoreMount("/")).collect()}
     assert out["here.mp3"] == ("present", None)
     assert out["gone.mp3"][0] is None and out["gone.mp3"][1]
+
+
+def test_read_media_cuts_batches_by_bytes(spark, scratch):
+    folder = os.path.join(scratch, "many")
+    os.makedirs(folder)
+    rows = []
+    for i in range(12):
+        path = os.path.join(folder, f"f{i}.bin")
+        with open(path, "wb") as f:
+            f.write(bytes([i]) * (100 + i))
+        rows.append((path,))
+    df = spark.createDataFrame(rows, "volume_path string").coalesce(1)
+    out = read_media(df, StoreMount("/"), batch_bytes=250).collect()
+    assert sorted((r["volume_path"], bytes(r["content"])) for r in out) == sorted(
+        (p, bytes([i]) * (100 + i)) for i, (p,) in enumerate(rows))
+    missing = read_media(spark.createDataFrame([("/no/such/file",)], "volume_path string"),
+                         StoreMount("/")).first()
+    assert missing["content"] is None and missing["read_error"]
+
+
+def test_callable_backend_builds_once_per_task(spark, scratch):
+    from scriptorium.backends import CallableBackend
+
+    backend = CountingBackend(CallableBackend(_upper_factory), os.path.join(scratch, "count"))
+    df = spark.createDataFrame([("a", b"x"), ("b", b"yy")], "path string, content binary").coalesce(1)
+    got = {r["path"]: r["result"] for r in extract.infer(df, backend).collect()}
+    assert got == {"a": "X", "b": "YY"}
+    opens, calls, _ = counts(os.path.join(scratch, "count"))
+    assert (opens, calls) == (1, 2)
+
+
+def _upper_factory():
+    return lambda data: data.decode("ascii").upper()
