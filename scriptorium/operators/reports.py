@@ -29,12 +29,32 @@ def _newest_first() -> list:
     return [F.col("upload_timestamp").desc(), F.col("document_id").asc()]
 
 
+def page_threshold(ledger: DataFrame, limit: int):
+    """The upload time of the ``limit``-th newest row, or None when the
+    ledger has fewer rows.  Reads only the two sort columns."""
+    keys = ledger.select("upload_timestamp", "document_id").orderBy(*_newest_first()).limit(limit)
+    row = keys.agg(F.count(F.lit(1)).alias("n"), F.min("upload_timestamp").alias("t")).first()
+    return row["t"] if row["n"] >= limit else None
+
+
 def list_recent_documents(ledger: DataFrame, limit: int | None = 50) -> DataFrame:
     """Newest rows first (ties by document_id), at most ``limit``, with their
-    1-based position and text length in code points.  ``orderBy`` then
-    ``limit`` is planned as a top-k (TakeOrderedAndProject): each task keeps
-    only its best ``limit`` rows, so no full sort happens."""
-    rows = ledger.select(
+    1-based position and text length in code points.
+
+    ``orderBy`` then ``limit`` is planned as a top-k (TakeOrderedAndProject):
+    each task keeps only its best ``limit`` rows, so no full sort happens.
+    The page is found in two steps: the ``limit``-th newest upload time is
+    taken from the narrow sort columns, then the top-k runs again with
+    ``upload_timestamp >= that time`` pushed down to the Parquet scan, so
+    row groups older than the page are skipped and the text column is read
+    only where the page can be.  Every row of the page passes the filter,
+    so the result is the same."""
+    source = ledger
+    if limit is not None:
+        threshold = page_threshold(ledger, limit)
+        if threshold is not None:
+            source = ledger.where(F.col("upload_timestamp") >= F.lit(threshold))
+    rows = source.select(
         "document_id", "filename", "file_type", "upload_timestamp", "parse_status",
         "parsed_content", char_count("parsed_content").alias("content_length"),
     ).orderBy(*_newest_first())
