@@ -125,9 +125,12 @@ def stuck_processing_documents(ledger: DataFrame, now,
                                timeout_s: int = PARSE_TIMEOUT_SECONDS) -> DataFrame:
     """'processing' rows at least ``timeout_s`` old at ``now``, every route,
     with their age in whole seconds."""
-    age_us = F.unix_micros(F.lit(now).cast("timestamp")) - F.unix_micros("upload_timestamp")
+    now_ts = F.lit(now).cast("timestamp")
+    age_us = F.unix_micros(now_ts) - F.unix_micros("upload_timestamp")
+    # The age test as a bound on the column itself, so Parquet can use it.
+    cutoff = now_ts - F.make_interval(secs=F.lit(int(timeout_s)))
     return ledger.where(
-        (F.col("parse_status") == PROCESSING) & (age_us >= int(timeout_s) * 1_000_000)
+        (F.col("parse_status") == PROCESSING) & (F.col("upload_timestamp") <= cutoff)
     ).select(
         "document_id", "volume_path", "file_type", route_of("file_type").alias("route"),
         F.floor(age_us / 1_000_000).cast("bigint").alias("age_seconds"),
