@@ -46,6 +46,9 @@ log = logging.getLogger(__name__)
 
 _RESULT_COLUMNS = ["volume_path", "parsed_content", "parse_status", "parse_metadata"]
 
+# Pending files per saved part of a backfill's results, unless set per run.
+WAVE_FILES = 1_000_000
+
 
 @dataclass
 class BackfillRun:
@@ -69,7 +72,8 @@ def _speech_backends(model: Backend | Mapping[str, Backend]) -> dict[str, Backen
 
 def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str, Backend], now, *,
              suffixes: Iterable[str] = AUDIO_TYPES, done_type: str | None = ".mp3",
-             insert_type: str | None = ".mp3", state: str | None = None, waves: int = 1,
+             insert_type: str | None = ".mp3", state: str | None = None, waves: int | None = None,
+             wave_files: int = WAVE_FILES,
              max_waves: int | None = None, change_log: bool = False, count_changes: bool = False,
              overwrite_empty: bool = False, store: StoreMount | None = None) -> BackfillRun:
     """Run one backfill.
@@ -81,6 +85,8 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     ``done_type`` limits which ledger rows count as finished (None: any
     type); ``insert_type`` is the type of inserted rows (None: the path's
     lower-case suffix).  ``state`` is a folder kept across restarts.
+    Results are saved in ``waves`` parts (by default one per ``wave_files``
+    pending files), so a restart redoes at most one part.
 
     ``media`` is a listing of the store (``sources.media.scan_media`` or a
     saved listing).  With ``store``, the bytes of pending files are read by
@@ -115,6 +121,8 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     finally:
         cached.unpersist()
 
+    if waves is None:
+        waves = -(-pending_count // max(1, wave_files))
     waves = max(1, waves)
     done_waves = 0
     for wave in range(waves if pending_count else 0):

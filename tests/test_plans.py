@@ -196,3 +196,14 @@ def _suffix(name):
     name = name.lstrip(" ").rsplit("/", 1)[-1]
     i = name.rfind(".")
     return name[i:].lower() if 0 < i < len(name) - 1 else ""
+
+
+def test_waves_follow_the_pending_count(spark, scratch):
+    model = CountingBackend(TaggedSpeechModel(), os.path.join(scratch, "calls"))
+    state = os.path.join(scratch, "state")
+    run = backfill(media(spark, STORE), base_ledger(spark), model, NOW, state=state, wave_files=2)
+    assert as_set(run.ledger) == expected_backfill()
+    saved = [n for n in os.listdir(state) if n.startswith("results-")]
+    assert len(saved) == 3
+    _, calls, _ = counts(os.path.join(scratch, "calls"))
+    assert calls == 5
