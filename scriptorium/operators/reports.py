@@ -204,24 +204,35 @@ def empty_transcript_audit(ledger: DataFrame, media: DataFrame) -> DataFrame:
 
 def publish_text_table(ledger: DataFrame) -> DataFrame:
     """One row per finished document: its newest completed row with text
-    (ties: smallest text in code-point order), with route and size.  The
-    pick is a ``min`` over a struct, combined map-side."""
+    (ties: smallest text in code-point order), with route and size.
+
+    Ids are counted first (only ids cross that shuffle).  A document with
+    one finished row is published as it is; only documents with several
+    candidates go through the pick, a ``min`` over a struct combined
+    map-side.  When the repeated ids are few, Spark broadcasts them and the
+    text of single-row documents never moves."""
     candidates = ledger.where((F.col("parse_status") == COMPLETED) & has_text("parsed_content"))
+    repeated = candidates.groupBy("document_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1") \
+        .select("document_id", F.lit(True).alias("_repeated"))
+    flagged = candidates.join(repeated, "document_id", "left")
+    single = flagged.where(F.col("_repeated").isNull())
     pick = F.min(F.struct(
         (-F.unix_micros("upload_timestamp")).alias("_newest"),
         F.col("parsed_content"), F.col("filename"), F.col("file_type"), F.col("volume_path"),
         F.col("upload_timestamp"),
     )).alias("_p")
-    best = candidates.groupBy("document_id").agg(pick)
+    several = flagged.where(F.col("_repeated")).groupBy("document_id").agg(pick) \
+        .select("document_id", "_p.parsed_content", "_p.filename", "_p.file_type", "_p.volume_path",
+                "_p.upload_timestamp")
+    best = single.select("document_id", "parsed_content", "filename", "file_type", "volume_path",
+                         "upload_timestamp").unionByName(several)
     return best.select(
-        "document_id",
-        F.col("_p.filename").alias("filename"),
-        F.col("_p.file_type").alias("file_type"),
-        strip_file_scheme("_p.volume_path").alias("volume_path"),
-        route_of("_p.file_type").alias("route"),
-        F.col("_p.parsed_content").alias("text"),
-        char_count("_p.parsed_content").alias("chars"),
-        F.col("_p.upload_timestamp").alias("uploaded_at"),
+        "document_id", "filename", "file_type",
+        strip_file_scheme("volume_path").alias("volume_path"),
+        route_of("file_type").alias("route"),
+        F.col("parsed_content").alias("text"),
+        char_count("parsed_content").alias("chars"),
+        F.col("upload_timestamp").alias("uploaded_at"),
     )
 
 
