@@ -196,26 +196,29 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
                     available_now: bool = True, store: StoreMount | None = None) -> StreamingQuery:
     """Extract text for store files as they land.
 
-    Per micro-batch: keep files with the suffixes that no earlier
-    micro-batch passed on (streaming deduplication on the path, kept in the
-    state store), drop those already finished in the ledger, call the model
-    once per remaining file, and record the results.  A replayed
-    micro-batch reuses its recorded results.
+    Per micro-batch: keep files with the suffixes, drop those already
+    finished in the ledger, call the model once per remaining file, and
+    record the results.  The file source delivers each source file once
+    (its checkpoint tracks them) and a listing holds each path once; a
+    replayed micro-batch reuses its recorded results, and the ledger view
+    keeps one result per path.
 
     With ``store`` (for a ``binaryFile`` stream over the store itself), the
-    stream carries paths only: the deduplication shuffles path strings and
-    each extraction task reads its files' bytes by path.  Without it, the
-    bytes travel in the stream and cross the deduplication shuffle.
+    stream carries paths only, also deduplicates them in the state store
+    (path strings are all that shuffle), and each extraction task reads its
+    files' bytes by path.  Without it, the bytes travel in the stream but
+    never cross a shuffle.
     """
     backends = dict(model) if isinstance(model, Mapping) else {"speech": model}
     table = EpochTable(f"{state}/results")
     done = completed_paths(ledger, done_type, distinct=False)
     cond = has_suffix("path", tuple(suffixes))
-    # The state store remembers every path already passed on, so a file seen
-    # in an earlier micro-batch never reaches the model again.
     carried = [] if store is not None else ["content"]
-    files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), *carried) \
-        .dropDuplicates(["volume_path"])
+    files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), *carried)
+    if store is not None:
+        # Paths only: the state store remembers every path already passed
+        # on, so a file listed again never reaches the model twice.
+        files = files.dropDuplicates(["volume_path"])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         if table.is_done(epoch):
