@@ -237,11 +237,11 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
 
 
 def backfilled_ledger_view(ledger: DataFrame, state: str, now, insert_type: str | None = ".mp3") -> DataFrame:
-    """The ledger with every recorded result merged in (guarded upsert)."""
+    """The ledger with every recorded result merged in (guarded upsert).
+    Each path has one recorded result (a path is handed to the model once);
+    the merge fails on a repeated path rather than pick one silently."""
     results = EpochTable(f"{state}/results").read(ledger.sparkSession, _RESULT_SCHEMA)
-    first = results.groupBy("volume_path").agg(F.first(F.struct(
-        "parsed_content", "parse_status", "parse_metadata")).alias("_r")).select("volume_path", "_r.*")
-    merged = merge_results(ledger, first, now, file_type=insert_type)
+    merged = merge_results(ledger, results, now, file_type=insert_type)
     return merged.select(*LEDGER_COLUMNS)
 
 
