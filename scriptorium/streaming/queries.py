@@ -20,7 +20,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from scriptorium.backends import Backend
 from scriptorium.functions.labels import utc_hour
@@ -250,35 +250,75 @@ def backfilled_ledger_view(ledger: DataFrame, state: str, now, insert_type: str
 _INGESTED_SCHEMA = StructType(list(LEDGER_SCHEMA.fields) + [StructField("upload_key", StringType())])
 
 
+_WRITTEN_SCHEMA = StructType([
+    StructField("upload_key", StringType()),
+    StructField("volume_path", StringType()),
+    StructField("written", BooleanType()),
+    StructField("error", StringType()),
+])
+
+# Largest number of new upload keys in one micro-batch that is broadcast to
+# the re-read of their source files; above it the join shuffles instead.
+BROADCAST_KEYS = 500_000
+
+
 def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], now, mount: StoreMount,
                   state: str, available_now: bool = True, after_batch: BatchHook | None = None
                   ) -> StreamingQuery:
     """Ingest uploads as they arrive.
 
-    Per micro-batch: one upload per key across the whole stream (streaming
-    deduplication, keys kept in the state store), admit, store bytes,
-    register, extract by route and record the final ledger rows.  Every
-    stage's output is recorded per epoch, so a replay after a stop reuses
-    what was already done: no upload is stored, registered or transcribed
-    twice.  ``after_batch(epoch)`` runs after a micro-batch's side effects,
-    before Spark commits it.
+    The stream itself carries upload metadata only (Parquet never reads the
+    bytes for it) and keeps one upload per key across the whole stream
+    (streaming deduplication; keys in the state store), so only metadata
+    crosses that shuffle.  Per micro-batch: admit the new keys, read their
+    bytes from the source files the micro-batch came from, write them to the
+    store where they are read, register, extract by route (reading the store
+    by path) and record the final ledger rows.  Every stage's output is
+    recorded per epoch, so a replay after a stop reuses what was already
+    done: no upload is stored, registered or transcribed twice.
+    ``after_batch(epoch)`` runs after a micro-batch's side effects, before
+    Spark commits it.  Source files must stay readable until their
+    micro-batch is committed.
     """
+    keys_t = EpochTable(f"{state}/keys")
+    written_t = EpochTable(f"{state}/written")
     stored_t = EpochTable(f"{state}/stored")
     registered_t = EpochTable(f"{state}/registered")
     results_t = EpochTable(f"{state}/results")
     rows_t = EpochTable(f"{state}/rows")
+    schema = uploads_stream.schema
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        if stored_t.is_done(epoch):
+        spark = batch.sparkSession
+        if keys_t.is_done(epoch):
             drain(batch)
-
-        def admitted() -> DataFrame:
-            fresh = admit_files(batch).where("admitted")
-            ids = assign_identity(fresh, mount.root)
-            return store_media(ids.select("upload_key", "document_id", "volume_path", "filename",
-                                          "file_type", "content"), mount)
-
-        stored = stored_t.stage(epoch, admitted).where("written")
+        keys = keys_t.stage(epoch, lambda: batch)
+        fresh = assign_identity(admit_files(keys).where("admitted"), mount.root)
+
+        def written() -> DataFrame:
+            sources = [r["_source"] for r in fresh.select("_source").distinct().collect()]
+            if not sources:
+                return spark.createDataFrame([], _WRITTEN_SCHEMA)
+            side = fresh.select("upload_key", "volume_path")
+            if fresh.count() <= BROADCAST_KEYS:
+                side = F.broadcast(side)
+            rows = spark.read.schema(schema).parquet(*sources).select("upload_key", "content")
+            return store_media(rows.join(side, "upload_key").select("upload_key", "volume_path", "content"),
+                               mount)
+
+        per_row = written_t.stage(epoch, written, schema=_WRITTEN_SCHEMA, spark=spark)
+
+        def stored_keys() -> DataFrame:
+            status = per_row.groupBy("upload_key").agg(
+                F.bool_or("written").alias("written"),
+                F.min(F.when(~F.col("written"), F.col("error"))).alias("_error"),
+            )
+            return fresh.join(status, "upload_key").select(
+                "upload_key", "document_id", "volume_path", "filename", "file_type", "written",
+                F.when(~F.col("written"), F.col("_error")).alias("error"),
+            )
+
+        stored = stored_t.stage(epoch, stored_keys).where("written")
         registered_t.stage(epoch, lambda: new_ledger_rows(stored, now))
         results = results_t.stage(epoch, lambda: extract_stored(stored, mount, backends))
         rows_t.stage(epoch, lambda: new_ledger_rows(stored, now)
@@ -289,12 +329,12 @@ def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], no
         if after_batch is not None:
             after_batch(epoch)
 
-    # One upload per key for the whole stream: the state store remembers
-    # every key already passed on, so replays and late retries of a handled
-    # upload never reach the batch function.  Rows sharing a key carry the
-    # same file, so which copy passes does not matter.
-    uploads = uploads_stream.dropDuplicates(["upload_key"])
-    return _run(uploads, handle, state, "append", available_now)
+    # One upload per key for the whole stream, decided on metadata only:
+    # replays and late retries of a handled upload never reach the batch
+    # function.  Rows sharing a key carry the same file.
+    meta = uploads_stream.select("upload_key", "filename", "length", "received_at",
+                                 F.input_file_name().alias("_source"))
+    return _run(meta.dropDuplicates(["upload_key"]), handle, state, "append", available_now)
 
 
 def ingested_ledger_view(ledger: DataFrame, state: str) -> DataFrame:
