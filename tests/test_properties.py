@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,3 +74,17 @@ def _plan_text(df) -> str:
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
     return out.getvalue()
+
+
+def test_page_and_stuck_bounds_reach_the_scan(spark, scratch):
+    from scriptorium.operators import reports
+
+    path = f"{scratch}/ledger"
+    rows = [ledger_row(f"d{i}", f"/m/{i}.pdf", "processing", ftype=".pdf",
+                       ts=T0 + datetime.timedelta(minutes=i)) for i in range(60)]
+    ledger(spark, rows).write.parquet(path)
+    stored = spark.read.schema(ledger(spark, []).schema).parquet(path)
+    page = _plan_text(reports.list_recent_documents(stored, 50))
+    assert "GreaterThanOrEqual(upload_timestamp" in page
+    stuck = _plan_text(reports.stuck_processing_documents(stored, NOW))
+    assert "LessThanOrEqual(upload_timestamp" in stuck
