@@ -20,7 +20,7 @@ from scriptorium.llm.secret_scan import add_secrets
 from scriptorium.llm.sharding import even_topology, place_documents
 from scriptorium.llm.simhash import add_fingerprint, near_duplicates
 from scriptorium.llm.toxicity import add_toxicity, learn_toxicity
-from scriptorium.llm.url_filter import Rule, judge_urls, matching_rule, split_url
+from scriptorium.llm.url_filter import Rule, judge_urls, starter_labels
 from scriptorium.sources.tables import save, table_path
 
 # A text is rejected from this toxicity score on.
@@ -36,8 +36,6 @@ URL_RULES = [
     Rule("block", "net", "/es/"),
     Rule("block", "net", "/fr/"),
 ]
-# Listed addresses that the model for the others learns from, at most.
-LABELLED_URLS = 5_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,11 +130,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked: by the longest rule
-    that fits, else by what a model learnt from addresses that rules decide."""
+    that fits, else by what a model learnt from a small labelled table."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    listed = split_url(pages).select("url", matching_rule(URL_RULES)["verdict"].alias("verdict"))
-    labelled = listed.where("verdict IS NOT NULL").orderBy(F.xxhash64("url"), "url").limit(LABELLED_URLS)
-    return judge_urls(pages, URL_RULES, labelled).select("page_id", "host", "path", "rule", "verdict", "block_score")
+    judged = judge_urls(pages, URL_RULES, starter_labels(spark))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

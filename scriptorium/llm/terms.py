@@ -2,7 +2,7 @@
 
 A term is a run of letters and digits, or a run of other visible characters, in
 lower case.  Long terms also give their beginnings, which stand for a word's
-stem.  Terms are never collected into a vocabulary: their hashes number the
+stem, and a text that repeats itself gives a feature for how much it does.  Terms are never collected into a vocabulary: their hashes number the
 features of a model.
 """
 
@@ -52,21 +52,37 @@ def term_features(texts: list[bytes], wanted: np.ndarray) -> tuple[np.ndarray, n
     sums = np.zeros(len(joined) + 1, dtype=np.uint64)
     np.cumsum(joined * powers, out=sums[1:])
     doc = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
-    shift, docs, numbers = np.uint64(64 - (len(wanted) - 1).bit_length()), [], []
+    shift = np.uint64(64 - (len(wanted) - 1).bit_length())
+    docs, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for n in (0, *STEMS):
         part = np.flatnonzero(ends - starts > n)
         first = starts[part]
         mixed = (sums[first + n if n else ends[part]] - sums[first]) * inverses[first] + np.uint64(n)
         mixed ^= mixed >> np.uint64(29)
         mixed *= np.uint64(0xBF58476D1CE4E5B9)
+        if n == 0:
+            rate = repetition(doc, mixed, len(texts))
+            docs.append(np.flatnonzero(rate))
+            numbers.append(wanted[rate[rate > 0]])
         number = wanted[mixed >> shift]
         known = np.flatnonzero(number >= 0)
         docs.append(doc[part[known]])
         numbers.append(number[known])
-    keys = np.unique(np.concatenate(docs) * len(wanted) + np.concatenate(numbers))
+    doc, number = np.concatenate(docs), np.concatenate(numbers)
+    keys = np.unique(doc[number >= 0] * len(wanted) + number[number >= 0])
     return keys // len(wanted), keys % len(wanted)
 
 
+def repetition(doc: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """How much of each text only says again what stands one or two terms
+    before, in eighths, rounded up once it is over a thirtieth."""
+    again = np.zeros(len(doc), dtype=bool)
+    for back in (1, 2):
+        again[back:] |= (hashes[back:] == hashes[:-back]) & (doc[back:] == doc[:-back])
+    share = np.bincount(doc[again], minlength=texts) / np.maximum(1, np.bincount(doc, minlength=texts))
+    return np.where(share > 1 / 30, np.ceil(share * 8), 0).astype(np.int64)
+
+
 def informative(docs: np.ndarray, features: np.ndarray, target: np.ndarray, size: int,
                 least_docs: int = 5, least_deviation: float = 3.0) -> np.ndarray:
     """Numbers from 0 for the features whose documents' mean ``target`` is over

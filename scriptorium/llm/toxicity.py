@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scriptorium.llm.terms import BITS, Adam, batches, informative, labelled_features, term_features
 
 FACTORS = 6
-STEPS = 250
+STEPS = 400
 
 
 @dataclass
@@ -73,7 +73,7 @@ def fit(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, seed: int = 0
         pull = each[:, None] * (of_doc[docs] - model.factors[features])
         adam.update({
             "bias": np.array([error.sum()]),
-            "weights": np.bincount(features, each, minlength=size) + 1e-4 * model.weights,
+            "weights": np.bincount(features, each, minlength=size) + 1e-5 * model.weights,
             "factors": np.stack([np.bincount(features, p, minlength=size) for p in pull.T], axis=1) + 1e-3 * model.factors,
         })
     return model
