@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,9 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-# Words whose encodings a task remembers, and characters of text that it takes at once.
-MOST_WORDS = 600_000
-BATCH_CHARS = 1 << 22
+# Words and token pairs that a task remembers, and characters of text that it takes at once.
+MOST_KNOWN = 250_000
+BATCH_CHARS = 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -39,8 +39,32 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(free)) for b in range(256)]
 
 
-class Vocabulary:
-    """The tokens and merges of a tokenizer file's ``content``."""
+class Tokens:
+    """The tokens of a tokenizer file's ``content``, by their ids."""
+
+    def __init__(self, content: str):
+        parts = json.loads(content)
+        self.end = parts["model"]["end_of_word_suffix"]
+        self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.by_id = {i: t for t, i in [*parts["model"]["vocab"].items(), *self.special.items()]}
+
+    def text(self, ids: Iterable[int]) -> str:
+        """Tokens as the vocabulary spells them, joined by spaces."""
+        return " ".join(filter(None, map(self.by_id.get, ids)))
+
+    def readable(self, ids: Iterable[int]) -> str:
+        """The words that the tokens make up, and special tokens, joined by spaces."""
+        bytes_of = {ord(letter): b for b, letter in enumerate(byte_letters())}
+        spelled = "".join(t + self.end * (t in self.special) for t in map(self.by_id.get, ids) if t)
+        words = [
+            w if w in self.special else w.translate(bytes_of).encode("latin-1").decode(errors="replace")
+            for w in spelled.split(self.end)
+        ]
+        return " ".join(words).strip()
+
+
+class Encoder:
+    """Encodes texts with the merges of a tokenizer file's ``content``."""
 
     def __init__(self, content: str):
         parts = json.loads(content)
@@ -48,7 +72,6 @@ class Vocabulary:
         self.end = model["end_of_word_suffix"]
         self.ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
         self.words = regex.compile(next(
             p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"
         ))
@@ -65,8 +88,7 @@ class Vocabulary:
             bare = token.removesuffix(self.end)
             tail = bare[-3:] + token[len(bare):]
             self.reach[tail] = max(len(bare), self.reach.get(tail, 0))
-        self.letters = byte_letters()
-        self.table = {b: letter for b, letter in enumerate(self.letters)}
+        self.table = dict(enumerate(byte_letters()))
         self.fits: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
@@ -145,8 +167,9 @@ class Vocabulary:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each whole text; none for null."""
         split = [list(self.pieces(t or "")) for t in texts]
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
+        for memory in (self.known, self.fits):
+            if len(memory) > MOST_KNOWN:
+                memory.clear()
         new = {w for parts in split for _, words in parts for w in words}
         self.learn(new.difference(self.known))
         known = self.known
@@ -184,9 +207,9 @@ def add_token_ids(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_c
 
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(content.value)
+        encoder = Encoder(content.value)
         for texts in parts:
-            ids = [x for some in slices(texts) for x in vocabulary.encode(some)]
+            ids = [x for some in slices(texts) for x in encoder.encode(some)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -207,20 +230,9 @@ def add_decoded(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", tex
 
     @F.arrow_udf("string")
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = Vocabulary(content.value)
-        token = vocabulary.tokens.get
-        bytes_of = {ord(letter): b for b, letter in enumerate(vocabulary.letters)}
+        tokens = Tokens(content.value)
+        text = tokens.readable if readable else tokens.text
         for lists in parts:
-            texts = []
-            for ids in lists:
-                found = filter(None, map(token, ids.values.to_numpy() if ids.is_valid else ()))
-                if readable:
-                    words = "".join(t + vocabulary.end if t in vocabulary.special else t for t in found)
-                    words = [w if w in vocabulary.special else w.translate(bytes_of).encode("latin-1").decode(errors="replace")
-                             for w in words.split(vocabulary.end)]
-                    texts.append(" ".join(words).strip())
-                else:
-                    texts.append(" ".join(found))
-            yield pa.array(texts, pa.string())
+            yield pa.array((text(ids.values.to_numpy() if ids.is_valid else ()) for ids in lists), pa.string())
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
