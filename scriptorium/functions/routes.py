@@ -3,11 +3,12 @@ and counters the document page uses for each class."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from scriptorium.schema import (
-    ALLOWED_TYPES,
     AUDIO_TYPES,
     DOCUMENT_TYPES,
     IMAGE_TYPES,
@@ -35,8 +36,15 @@ def route_of(file_type: Column | str) -> Column:
     )
 
 
-def is_allowed(file_type: Column | str) -> Column:
-    return _col(file_type).isin(*ALLOWED_TYPES)
+def route_of_suffix(path: Column | str, suffixes: Iterable[str], other: str = AUDIO) -> Column:
+    """The route of a path that was selected for ending in one of ``suffixes``
+    (any case), by the longest that fits; a suffix that is no known type takes
+    ``other``.  Unlike ``route_of``, a file named just '.mp3' has a route."""
+    known = {t: r for r, types in ((AUDIO, AUDIO_TYPES), (VIDEO, VIDEO_TYPES), (DOCUMENT, DOCUMENT_TYPES)) for t in types}
+    low, route = F.lower(_col(path)), F.lit(None).cast("string")
+    for s in sorted(map(str.lower, suffixes), key=len):
+        route = F.when(low.endswith(s), F.lit(known.get(s, other))).otherwise(route)
+    return route
 
 
 def is_pdf(file_type: Column | str) -> Column:

@@ -16,14 +16,19 @@ def flatten_tree(tree_json: Column | str, separator: str = "\n\n") -> Column:
     order, with a blank line.
 
     Strings are kept as they are; numbers, booleans and objects become their
-    JSON text.  Null or missing contents are skipped and '' is kept.  A tree
-    that is not JSON, or whose elements are missing or not an array, gives ''.
-    Runs in the JVM through the variant type; no Python per row.
+    JSON text, spelled as in the tree.  Null or missing contents are skipped
+    and '' is kept.  A tree that is not JSON, or whose elements are missing or
+    not an array, gives ''.  Trees of any size are read, in the JVM.
     """
-    v = F.try_parse_json(_col(tree_json))
-    elements = F.try_variant_get(v, "$.document.elements", "array<variant>")
-    contents = F.transform(elements, lambda e: F.try_variant_get(e, "$.content", "string"))
-    return F.coalesce(F.concat_ws(separator, contents), F.lit(""))
+    tree = _col(tree_json)
+    parsed = F.from_json(tree, "document struct<elements: array<struct<content: string>>>")
+    contents = F.transform(parsed["document"]["elements"], lambda e: e["content"])
+    return F.when(is_json(tree), F.concat_ws(separator, contents)).otherwise(F.lit(""))
+
+
+def is_json(text: Column | str) -> Column:
+    """Whether the whole text is one readable JSON value; false for null."""
+    return F.get_json_object(_col(text), "$").isNotNull()
 
 
 def count_occurrences(text: Column | str, term: str) -> Column:

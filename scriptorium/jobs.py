@@ -25,7 +25,7 @@ from scriptorium.backends.tagged import (
 )
 from scriptorium.functions.ids import canonical_id, is_valid_id
 from scriptorium.functions.labels import content_label, date_label, error_detail
-from scriptorium.functions.paths import has_suffix
+from scriptorium.functions.paths import file_suffix, has_suffix, strip_file_scheme
 from scriptorium.functions.routes import type_label
 from scriptorium.functions.text import flatten_tree
 from scriptorium.operators import admit, audit, backlog, extract, merge, reports, updates
@@ -41,7 +41,7 @@ from scriptorium.schema import (
 )
 from scriptorium.sources.ledger import as_ledger, open_ledger as _open_ledger
 from scriptorium.sources.media import list_media
-from scriptorium.sources.store import StoreMount, files_to_remove
+from scriptorium.sources.store import StoreMount
 from scriptorium.sources.tables import new_location, read_table, save, table_path, write_new
 
 # The clock every job uses for age rules and new rows.
@@ -203,8 +203,9 @@ def first_prediction_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _transcribe_uploads(spark: SparkSession, folder: str, types, name: str) -> DataFrame:
-    rows = admit.admitted_uploads(read_table(spark, folder, "uploads"), ["content"])
-    rows = admit.route_media(rows.where(F.col("file_type").isin(*types)))
+    # Other types' bytes are dropped before one upload per key is chosen.
+    uploads = read_table(spark, folder, "uploads").where(file_suffix("filename").isin(*types))
+    rows = admit.route_media(admit.admitted_uploads(uploads, ["content"]))
     out = extract.extract_text(rows, ALL_BACKENDS, keep=["upload_key", "document_id", "route"])
     return save(out.select("upload_key", "document_id", *extract.online_status()), name)
 
@@ -309,15 +310,19 @@ def record_parse_job_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def delete_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Delete requests carried out: the ledger without the named documents
-    (written to a new location), the list of their store files to remove
-    written beside it, and one report row per request."""
+    (written to a new location), the list of their store files to remove, with
+    whether the store still lists them, written beside it, and one report row
+    per request."""
     report, removed, kept = updates.delete_documents(
         read_table(spark, folder, "ledger"), read_table(spark, folder, "doc_requests")
     )
     location = new_location(spark, "delete")
-    mount = StoreMount(DEFAULT_STORE_ROOT, f"{location}/store")
-    doomed = removed.select("document_id", "volume_path").distinct()
-    write_new(files_to_remove(doomed, mount), f"{location}/files-to-remove")
+    doomed = removed.select("document_id", strip_file_scheme("volume_path").alias("volume_path")).distinct()
+    listed = list_media(read_table(spark, folder, "media"), [""]).withColumn("listed", F.lit(True))
+    files = doomed.join(listed, "volume_path", "left").select(
+        "document_id", "volume_path", F.coalesce("listed", F.lit(False)).alias("present")
+    )
+    write_new(files, f"{location}/files-to-remove")
     write_new(as_ledger(kept), f"{location}/ledger")
     return write_new(report, f"{location}/report")
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from scriptorium.backends import Backend
 from scriptorium.functions.routes import AUDIO, DOCUMENT, VIDEO
-from scriptorium.functions.text import flatten_tree
+from scriptorium.functions.text import flatten_tree, is_json
 from scriptorium.operators.admit import ADMITTED_UPLOADS_SQL
 from scriptorium.sources.store import StoreMount, read_file
 from scriptorium.schema import BATCH_METADATA, COMPLETED, ERROR, FAILED
@@ -138,6 +138,22 @@ def extract_audio(df: DataFrame, extractor: Backend, content_col: str = "content
     return source.mapInArrow(run, out_schema)
 
 
+# Files that one extraction task handles, at most about.
+FILES_PER_TASK = 64
+
+
+def spread_files(files: DataFrame, count: int, key: str = "volume_path",
+                 files_per_task: int = FILES_PER_TASK) -> DataFrame:
+    """Deal a table of ``count`` file paths over the cluster before extraction.
+
+    Such rows are tiny, so Spark would pack very many into one task, though
+    each stands for a model call.  Uses every core when there are files enough,
+    and more, shorter tasks as the count grows.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(count, max(2 * cores, -(-count // files_per_task)))), key)
+
+
 def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str = "route",
                  content_col: str = "content", keep: list[str] | None = None,
                  timeout_s: float | None = None, store: StoreMount | None = None,
@@ -203,10 +219,13 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
             yield pa.RecordBatch.from_arrays(cols, names=keep + ["_text", "_tree", "errorMessage"])
 
     out = source.mapInArrow(run, out_schema)
+    # A parser's reply that can't be read is an error, not a document without text.
+    unreadable = F.col("_tree").isNotNull() & ~is_json("_tree")
+    error = F.when(unreadable, F.lit("the parser's reply is not JSON")).otherwise(F.col("errorMessage"))
     result = F.when(
-        F.col("errorMessage").isNull() & (F.col(route_col) == DOCUMENT), flatten_tree("_tree")
+        F.col("errorMessage").isNull() & (F.col(route_col) == DOCUMENT) & ~unreadable, flatten_tree("_tree")
     ).otherwise(F.col("_text"))
-    return out.select(*keep, result.alias("result"), "errorMessage")
+    return out.select(*keep, result.alias("result"), error.alias("errorMessage"))
 
 
 def parse_documents(df: DataFrame, parser: Backend, content_col: str = "content",

@@ -31,9 +31,10 @@ def _newest_first() -> list:
 
 def page_threshold(ledger: DataFrame, limit: int):
     """The upload time of the ``limit``-th newest row, or None when the
-    ledger has fewer rows.  Reads only the two sort columns."""
+    ledger has fewer rows or rows without a time, which sort last, reach into
+    the page.  Reads only the two sort columns."""
     keys = ledger.select("upload_timestamp", "document_id").orderBy(*_newest_first()).limit(limit)
-    row = keys.agg(F.count(F.lit(1)).alias("n"), F.min("upload_timestamp").alias("t")).first()
+    row = keys.agg(F.count("upload_timestamp").alias("n"), F.min("upload_timestamp").alias("t")).first()
     return row["t"] if row["n"] >= limit else None
 
 
@@ -279,12 +280,13 @@ def distinct_filename_estimate(ledger: DataFrame) -> DataFrame:
 def sample_transcripts_for_review(ledger: DataFrame, fraction: float = 0.01,
                                   seed: int = 17) -> DataFrame:
     """A Bernoulli sample of finished transcripts: each row is kept
-    independently with probability ``fraction``; the same seed and input
-    layout give the same sample."""
-    population = ledger.where(
-        (F.col("parse_status") == COMPLETED) & has_text("parsed_content")
+    with probability ``fraction``, by a hash of the seed and the row.  The same
+    seed and rows give the same sample, however the rows are stored or dealt to
+    tasks; rows that are equal in every column are kept or left together."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ledger.columns), 11) / F.lit(float(2**53))
+    return ledger.where(
+        (F.col("parse_status") == COMPLETED) & has_text("parsed_content") & (draw < fraction)
     ).select("document_id", "volume_path", "file_type", "parsed_content")
-    return population.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 # DuckDB statements of the same results over the input tables, used to check

@@ -25,16 +25,16 @@ import logging
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.backends import Backend
-from scriptorium.functions.paths import file_suffix
-from scriptorium.functions.routes import route_of
+from scriptorium.functions.routes import route_of_suffix
 from scriptorium.operators.backlog import attach_content, find_unprocessed
-from scriptorium.operators.extract import batch_status, extract_text
+from scriptorium.operators.extract import batch_status, extract_text, spread_files
 from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, changed_rows, merge_results
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
@@ -125,16 +125,17 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
         waves = -(-pending_count // max(1, wave_files))
     waves = max(1, waves)
     done_waves = 0
+    route = route_of_suffix("volume_path", suffixes)
     for wave in range(waves if pending_count else 0):
         if max_waves is not None and done_waves >= max_waves:
             return BackfillRun(ledger, total_pending, 0, 0, 0, False, None)
         part = todo.where(F.pmod(F.xxhash64("volume_path"), F.lit(waves)) == wave) if waves > 1 else todo
         if store is not None:
-            files = part.withColumn("route", route_of(file_suffix("volume_path")))
+            files = spread_files(part, -(-pending_count // waves)).withColumn("route", route)
             extracted = extract_text(files, backends, keep=["volume_path", "route"], store=store)
         else:
-            files = attach_content(part, media, pending_count)
-            files = files.withColumn("route", route_of(file_suffix("volume_path")))
+            files = attach_content(part, media, -(-pending_count // waves))
+            files = files.withColumn("route", route)
             extracted = extract_text(files, backends, keep=["volume_path", "route"])
         results = extracted.select("volume_path", *batch_status())
         write_new(results, f"{state}/results-{wave:05d}-{uuid.uuid4().hex}")
@@ -171,13 +172,13 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
 
 
 def backfill_until_stable(media: DataFrame, ledger: DataFrame, model, now, *,
-                          max_rounds: int = 20, **options) -> tuple[DataFrame, int]:
+                          max_rounds: int | None = None, **options) -> tuple[DataFrame, int]:
     """Repeat the backfill on its own output until a round changes nothing
     (its output equals its input as a multiset of rows).  Returns the final
     ledger and the number of rounds run, the unchanged one included.
-    Raises when ``max_rounds`` rounds all changed something."""
+    With ``max_rounds``, raises when that many rounds all changed something."""
     current = ledger
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1) if max_rounds is None else range(1, max_rounds + 1):
         run = backfill(media, current, model, now, count_changes=True, **options)
         if run.ledger_location is None or run.changed == 0:
             return current if run.ledger_location is None else run.ledger, rounds

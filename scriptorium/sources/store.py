@@ -11,6 +11,7 @@ files, so ledger paths stay stable when the store moves.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,6 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
 
+# What pyarrow opens besides local files.
+REMOTE_SCHEMES = ("s3", "gs", "hdfs", "viewfs", "abfs", "abfss")
+
+
 @dataclass(frozen=True)
 class StoreMount:
     """Volume paths under ``root`` live under ``location``.  With no
@@ -39,14 +44,23 @@ class StoreMount:
 
 
 def filesystem_of(path: str):
-    """A pyarrow filesystem and the path inside it."""
+    """A pyarrow filesystem and the path inside it.  Paths without a scheme are
+    local; a scheme that pyarrow has no file system for, or one that needs a
+    host and has none, raises instead of reaching some other place."""
     from pyarrow import fs
 
-    if "://" in path:
-        return fs.FileSystem.from_uri(path)
-    if path.startswith("file:"):
-        path = path[5:]
-    return fs.LocalFileSystem(), path
+    scheme = re.match(r"([A-Za-z][A-Za-z0-9+.-]*):", path)
+    if scheme is None:
+        return fs.LocalFileSystem(), path
+    kind, rest = scheme[1].lower(), path[scheme.end() :]
+    if kind == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    kind = {"s3a": "s3", "s3n": "s3", "gs": "gs"}.get(kind, kind)
+    if kind not in REMOTE_SCHEMES:
+        raise ValueError(f"no file system for {path!r}")
+    if not re.match(r"//[^/]", rest):
+        raise ValueError(f"{path!r} names no host or bucket")
+    return fs.FileSystem.from_uri(f"{kind}:{rest}")
 
 
 def _write_file(path: str, data: bytes) -> None:

@@ -3,8 +3,11 @@ to fresh locations in the shared work folder."""
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from scriptorium.schema import TABLE_SCHEMAS
@@ -31,7 +34,7 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
         )
-    return root.rstrip("/")
+    return qualified(root.rstrip("/"))
 
 
 def new_location(spark: SparkSession, name: str) -> str:
@@ -56,19 +59,40 @@ def save(df: DataFrame, name: str) -> DataFrame:
 
 
 def committed_folders(base: str, prefix: str) -> list[str]:
-    """Sub-folders of ``base`` named ``prefix*`` whose Spark write committed
-    (they hold a ``_SUCCESS`` marker), in name order.  A write that stopped
-    part way leaves no marker and is ignored."""
-    from pyarrow import fs
-
-    from scriptorium.sources.store import filesystem_of
-
-    filesystem, inner = filesystem_of(base)
-    entries = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
-    found = []
-    for entry in entries:
-        if entry.type == fs.FileType.Directory and entry.base_name.startswith(prefix):
-            marker = filesystem.get_file_info(f"{entry.path}/_SUCCESS")
-            if marker.type == fs.FileType.File:
-                found.append(base.rstrip("/") + "/" + entry.base_name)
-    return sorted(found)
+    """Folders below ``base`` named ``prefix*`` (which may begin with ``*/`` for
+    one level more) whose Spark write committed: they hold a ``_SUCCESS``
+    marker.  In name order.  A write that stopped part way leaves no marker and
+    is ignored.  Spark's own file systems are asked, so every path that Spark
+    can write to works, and means the same."""
+    pattern = f"{escaped_glob(base.rstrip('/'))}/{prefix}*/_SUCCESS"
+    filesystem, path = _hadoop(pattern)
+    depth = 3 if prefix.startswith("*/") else 2
+    found = filesystem.globStatus(path) or []
+    return sorted(base.rstrip("/") + "/" + "/".join(str(f.getPath()).split("/")[-depth:-1]) for f in found)
+
+
+def escaped_glob(path: str) -> str:
+    """A path that file listings take literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def file_of_uri(uri: str) -> str:
+    """A source file as ``input_file_name`` gives it (percent-encoded), as a
+    path that readers take literally."""
+    return escaped_glob(unquote(uri))
+
+
+def qualified(path: str) -> str:
+    """``path`` with the file system that Spark finds it in, so that executors
+    opening it without Spark look in the same place; local paths stay as they
+    are."""
+    filesystem, inner = _hadoop(path)
+    full = filesystem.makeQualified(inner).toString()
+    return path if full.startswith("file:") else full
+
+
+def _hadoop(path: str):
+    """Hadoop's file system for ``path``, and the path for its calls."""
+    context = SparkContext.getOrCreate()
+    inner = context._jvm.org.apache.hadoop.fs.Path(path)
+    return inner.getFileSystem(context._jsc.hadoopConfiguration()), inner

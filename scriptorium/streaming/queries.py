@@ -24,18 +24,19 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from scriptorium.backends import Backend
 from scriptorium.functions.labels import utc_hour
-from scriptorium.functions.paths import file_suffix, has_suffix, strip_file_scheme
-from scriptorium.functions.routes import route_of
+from scriptorium.functions.paths import has_suffix, strip_file_scheme
+from scriptorium.functions.routes import route_of_suffix
 from scriptorium.operators import updates
 from scriptorium.operators.admit import admit_files, assign_identity, upload_route
 from scriptorium.operators.backlog import completed_paths
-from scriptorium.operators.extract import batch_status, extract_text
+from scriptorium.operators.extract import batch_status, extract_text, spread_files
 from scriptorium.operators.merge import merge_results
 from scriptorium.operators.reports import stats_columns
 from scriptorium.plans.ingest import extract_stored, new_ledger_rows
 from scriptorium.schema import FINAL_STATES, LEDGER_COLUMNS, LEDGER_SCHEMA
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.store import StoreMount, store_media
+from scriptorium.sources.tables import file_of_uri
 from scriptorium.streaming.epochs import EpochTable, drain
 
 BatchHook = Callable[[int], None]
@@ -211,7 +212,7 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
     """
     backends = dict(model) if isinstance(model, Mapping) else {"speech": model}
     table = EpochTable(f"{state}/results")
-    done = completed_paths(ledger, done_type, distinct=False)
+    done = completed_paths(ledger, done_type)
     cond = has_suffix("path", tuple(suffixes))
     carried = [] if store is not None else ["content"]
     files = media_stream.where(cond).select(strip_file_scheme("path").alias("volume_path"), *carried)
@@ -227,7 +228,10 @@ def backfill_stream(media_stream: DataFrame, ledger: DataFrame, model: Backend |
 
         def compute() -> DataFrame:
             todo = batch.join(done, "volume_path", "left_anti")
-            todo = todo.withColumn("route", route_of(file_suffix("volume_path")))
+            todo = todo.withColumn("route", route_of_suffix("volume_path", suffixes))
+            if store is not None:
+                todo = table.save_input(todo, epoch)
+                todo = spread_files(todo, todo.count())
             out = extract_text(todo, backends, keep=["volume_path", "route"], store=store)
             return out.select("volume_path", *batch_status())
 
@@ -296,7 +300,7 @@ def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], no
         fresh = assign_identity(admit_files(keys).where("admitted"), mount.root)
 
         def written() -> DataFrame:
-            sources = [r["_source"] for r in fresh.select("_source").distinct().collect()]
+            sources = [file_of_uri(r["_source"]) for r in fresh.select("_source").distinct().collect()]
             if not sources:
                 return spark.createDataFrame([], _WRITTEN_SCHEMA)
             side = fresh.select("upload_key", "volume_path")
