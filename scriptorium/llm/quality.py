@@ -86,7 +86,7 @@ def fit(docs: np.ndarray, features: np.ndarray, grades: np.ndarray, levels: int)
 
 
 def learn_grades(docs: DataFrame, ratings: DataFrame, levels: int, id_col: str = "doc_id",
-                 text_col: str = "text", grade_col: str = "grade", most_rows: int = 12_000) -> GradeModel:
+                 text_col: str = "text", grade_col: str = "grade", most_rows: int = 8_000) -> GradeModel:
     """A model fitted on at most ``most_rows`` of the documents that ``ratings``
     gives a grade from 0 to ``levels`` - 1; null grades are left out."""
     return fit(*labelled_features(docs, ratings, id_col, text_col, grade_col, most_rows), levels)

@@ -133,14 +133,14 @@ def labelled_features(docs: DataFrame, labels: DataFrame, id_col: str, text_col:
                 doc, feature = term_features(texts, np.arange(1 << BITS))
                 cuts = np.searchsorted(doc, np.arange(1, len(texts)))
                 rows = frame.iloc[start : start + len(texts)][["_id", "_label"]]
-                yield rows.assign(features=np.split(feature.astype(np.int32), cuts))
+                # As bytes, which the driver holds in a fraction of a list's memory.
+                yield rows.assign(features=[part.tobytes() for part in np.split(feature.astype(np.int32), cuts)])
                 start += len(texts)
 
-    rows = texts.mapInPandas(features, "_id long, _label double, features array<int>").toPandas()
+    rows = texts.mapInPandas(features, "_id long, _label double, features binary").toPandas()
     rows = rows.sort_values(["_id", "_label"], kind="stable")
-    position = np.repeat(np.arange(len(rows)), [len(f) for f in rows["features"]])
-    feature = np.concatenate([np.empty(0, np.int32), *rows["features"]]).astype(np.int64)
-    return position, feature, rows["_label"].to_numpy(float)
+    position = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) // 4 for f in rows["features"]])
+    return position, np.frombuffer(b"".join(rows["features"]), dtype=np.int32), rows["_label"].to_numpy(float)
 
 
 def batches(texts: list[str | None], most: int = BATCH_BYTES) -> Iterator[list[bytes]]:

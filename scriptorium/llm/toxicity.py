@@ -80,7 +80,7 @@ def fit(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, seed: int = 0
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   label_col: str = "toxic", most_rows: int = 12_000) -> FactorizationMachine:
+                   label_col: str = "toxic", most_rows: int = 8_000) -> FactorizationMachine:
     """A machine fitted on at most ``most_rows`` of the documents that
     ``labels`` marks with 0 or 1; null labels are left out."""
     return fit(*labelled_features(docs, labels, id_col, text_col, label_col, most_rows))
