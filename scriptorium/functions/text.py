@@ -16,7 +16,8 @@ def flatten_tree(tree_json: Column | str, separator: str = "\n\n") -> Column:
     order, with a blank line.
 
     Strings are kept as they are; numbers, booleans and objects become their
-    JSON text, spelled as in the tree.  Null or missing contents are skipped
+    JSON text, without spaces, keys in their order and fractions in their
+    shortest form.  Null or missing contents are skipped
     and '' is kept.  A tree that is not JSON, or whose elements are missing or
     not an array, gives ''.  Trees of any size are read, in the JVM.
     """

@@ -28,7 +28,7 @@ from scriptorium.functions.labels import content_label, date_label, error_detail
 from scriptorium.functions.paths import file_suffix, has_suffix, strip_file_scheme
 from scriptorium.functions.routes import type_label
 from scriptorium.functions.text import flatten_tree
-from scriptorium.operators import admit, audit, backlog, extract, merge, reports, updates
+from scriptorium.operators import admit, audit, backlog, extract, history, merge, reports, updates
 from scriptorium.plans.backfill import backfill, backfill_until_stable as _until_stable
 from scriptorium.plans.ingest import ingest, register_documents, store_uploads
 from scriptorium.schema import (
@@ -463,3 +463,43 @@ def pending_work_by_route(spark: SparkSession, folder: str) -> DataFrame:
     bytes."""
     first, second = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
     return audit.pending_work_by_route(first, second)
+
+
+def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document, its best copy with the number of rows it stands for; the copies left
+    out are written to quarantine."""
+    kept, dropped = history.repair_ledger(read_table(spark, folder, "ledger"))
+    location = new_location(spark, "repaired")
+    write_new(dropped, f"{location}/quarantine")
+    return write_new(kept, f"{location}/ledger")
+
+
+# -- waits, load and retries -------------------------------------------------
+
+def time_to_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How long documents wait from upload to text, per upload day and route."""
+    tables = (read_table(spark, folder, name) for name in ("ledger", "status_updates", "outcomes"))
+    return history.time_to_text(*tables)
+
+
+def parse_job_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's number of remote parse jobs and the most that ran at once."""
+    return history.parse_job_load(read_table(spark, folder, "outcomes"))
+
+
+def build_word_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The word index of the published text table, for ranked searches, written to a new location."""
+    texts = reports.publish_text_table(read_table(spark, folder, "ledger"))
+    return save(history.word_index(texts), "word-index")
+
+
+def flaky_model_replies(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending audio tried up to five times against an unreliable model's recorded replies; the
+    ledger with each file's last reply, written to a new location."""
+    ledger = read_table(spark, folder, "ledger")
+    replies = history.counting_replies(read_table(spark, folder, "model_replies"))
+    replies = save(replies.join(find_unprocessed_audio(spark, folder), "volume_path", "left_semi"), "replies")
+    merged = merge.merge_results(ledger, replies.select("volume_path", *extract.batch_status()), NOW)
+    attempts = replies.select(F.col("volume_path").alias("_path"), F.col("attempt").alias("attempts"))
+    rows = merged.join(attempts, strip_file_scheme(merged.volume_path) == F.col("_path"), "left")
+    return save(rows.select(*LEDGER_COLUMNS, "attempts"), "retried-ledger")

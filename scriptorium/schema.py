@@ -73,6 +73,14 @@ MODEL_RESULTS_SCHEMA = StructType(
     ]
 )
 
+MODEL_REPLIES_SCHEMA = StructType(
+    [
+        StructField("volume_path", StringType()),
+        StructField("attempt", LongType()),
+        *TRANSCRIPTION_TYPE.fields,
+    ]
+)
+
 OUTCOMES_SCHEMA = StructType(
     [
         StructField("statement_id", StringType()),
@@ -110,6 +118,7 @@ TABLE_SCHEMAS = {
     "parse_trees": PARSE_TREES_SCHEMA,
     "predictions": PREDICTIONS_SCHEMA,
     "model_results": MODEL_RESULTS_SCHEMA,
+    "model_replies": MODEL_REPLIES_SCHEMA,
     "outcomes": OUTCOMES_SCHEMA,
     "status_updates": STATUS_UPDATES_SCHEMA,
     "doc_requests": DOC_REQUESTS_SCHEMA,

@@ -47,7 +47,7 @@ def write_new(df: DataFrame, location: str) -> DataFrame:
     written rows read back with the same schema.  Never overwrites, so a
     table is never rewritten while it is being read."""
     df.write.mode("errorifexists").parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(escaped_glob(location))
 
 
 def save(df: DataFrame, name: str) -> DataFrame:
