@@ -474,6 +474,13 @@ def repair_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return write_new(kept, f"{location}/ledger")
 
 
+def rebuild_lost_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """A lost ledger rebuilt from the store's files and the saved model and parser replies, written
+    to a new location."""
+    tables = (read_table(spark, folder, n) for n in ("media", "predictions", "model_results", "parse_trees"))
+    return save(history.rebuild_ledger(*tables), "rebuilt-ledger")
+
+
 # -- waits, load and retries -------------------------------------------------
 
 def time_to_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,24 @@
 """What ledgers and job reports tell over time: waits for text, the load of
-remote parse jobs, the word index, and the repair of repeated ledger rows."""
+remote parse jobs, the word index, and the repair or rebuilding of ledgers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.labels import utc_date
-from scriptorium.functions.paths import strip_file_scheme
-from scriptorium.functions.routes import route_of
-from scriptorium.functions.text import has_text
-from scriptorium.schema import COMPLETED, FINAL_STATES, LEDGER_COLUMNS, PARSE_TIMEOUT_SECONDS
+from scriptorium.functions.paths import base_name, strip_file_scheme
+from scriptorium.functions.routes import DOCUMENT, route_of
+from scriptorium.functions.text import flatten_tree, has_text
+from scriptorium.operators.extract import batch_status, first_prediction
+from scriptorium.schema import (
+    ALLOWED_TYPES,
+    COMPLETED,
+    FINAL_STATES,
+    LEDGER_COLUMNS,
+    PARSE_TIMEOUT_SECONDS,
+    PROCESSING,
+)
 
 # Ranks are exact: the smallest wait that at least this share of waits reach.
 MEDIAN, MOST = 0.5, 0.95
@@ -117,3 +125,41 @@ def counting_replies(replies: DataFrame, most_attempts: int = 5) -> DataFrame:
     return replies.where(F.col("attempt").between(1, most_attempts)).groupBy(
         strip_file_scheme("volume_path").alias("volume_path")
     ).agg(pick.alias("_r")).select("volume_path", "_r.attempt", "_r.result", "_r.errorMessage")
+
+
+def rebuild_ledger(media: DataFrame, predictions: DataFrame, model_results: DataFrame,
+                   parse_trees: DataFrame) -> DataFrame:
+    """A ledger from the store's listing and saved replies, without any model.
+
+    Audio and video take their speech reply, audio without one its batch result,
+    and documents their parse tree's text; files without a reply are in
+    processing, as after an upload.  Of different texts for one document, the
+    longest counts, then the smallest.
+    """
+    path = strip_file_scheme("path")
+    name = base_name(path)
+    file_type = F.coalesce(*(F.when(F.lower(name).endswith(t), F.lit(t)) for t in ALLOWED_TYPES))
+    files = media.select(
+        F.substring(name, F.lit(1), F.length(name) - F.length(file_type)).alias("document_id"),
+        name.alias("filename"), file_type.alias("file_type"), F.col("modificationTime").alias("upload_timestamp"),
+        path.alias("volume_path"), (route_of(file_type) == DOCUMENT).alias("parsed"),
+    ).where("file_type IS NOT NULL")
+    texts = predictions.select("document_id", first_prediction().alias("text"), F.lit(False).alias("parsed")).union(
+        parse_trees.select("document_id", flatten_tree("tree"), F.lit(True))
+    )
+    best = F.min(F.struct((-F.char_length("text")).alias("n"), "text"))["text"]
+    replies = texts.groupBy("document_id", "parsed").agg(best.alias("_text"))
+    batch = model_results.select(
+        strip_file_scheme("volume_path").alias("volume_path"), F.lit(True).alias("_batch"),
+        *batch_status("transcription.result", "transcription.errorMessage"),
+    )
+    replied = F.col("_text").isNotNull()
+    from_batch = (F.col("file_type") == ".mp3") & F.col("_batch")
+
+    def either(column: str, online: Column, none: str) -> Column:
+        return F.when(replied, online).when(from_batch, F.col(column)).otherwise(F.lit(none)).alias(column)
+
+    return files.join(replies, ["document_id", "parsed"], "left").join(batch, "volume_path", "left").select(
+        *LEDGER_COLUMNS[:5], either("parsed_content", F.col("_text"), ""),
+        either("parse_status", F.lit(COMPLETED), PROCESSING), either("parse_metadata", F.lit(""), ""),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime
 
-from helpers import UTC, as_set, ledger, ledger_row, table
+from helpers import UTC, as_set, ledger, ledger_row, media, table
 
 from scriptorium.operators import history
 
@@ -76,3 +76,21 @@ def test_the_first_success_counts_else_the_last_failure(spark):
     ])
     assert as_set(history.counting_replies(replies)) == [
         ("/a", 2, "two", None), ("/b", 4, "part", "cut"), ("/d", 5, None, None)]
+
+
+def test_a_lost_ledger_comes_back_from_saved_replies(spark):
+    names = ["a.MP3", "b.mp3", "c.mov", "d.pdf", "e.pdf", "f.mp3", "g.txt", ".mp3"]
+    files = media(spark, [(f"file:/s/{n}", b"x") for n in names], mtime=at(1))
+    predictions = table(spark, "predictions", [("a", ["hi"]), ("a", ["hello"]), ("c", None), ("d", ["not for documents"])])
+    results = table(spark, "model_results", [("file:/s/a.MP3", ("no", None)), ("file:/s/b.mp3", (None, "bad")), ("file:/s/c.mov", ("no", None))])
+    trees = table(spark, "parse_trees", [("d", '{"document": {"elements": [{"content": "page"}]}}')])
+    rebuilt = history.rebuild_ledger(files, predictions, results, trees)
+    assert as_set(rebuilt, "document_id", "file_type", "volume_path", "parsed_content", "parse_status", "parse_metadata") == [
+        ("", ".mp3", "/s/.mp3", "", "processing", ""),
+        ("a", ".mp3", "/s/a.MP3", "hello", "completed", ""),
+        ("b", ".mp3", "/s/b.mp3", None, "failed", "bad"),
+        ("c", ".mov", "/s/c.mov", "", "completed", ""),
+        ("d", ".pdf", "/s/d.pdf", "page", "completed", ""),
+        ("e", ".pdf", "/s/e.pdf", "", "processing", ""),
+        ("f", ".mp3", "/s/f.mp3", "", "processing", ""),
+    ]
