@@ -25,7 +25,7 @@ from scriptorium.sources.tables import save, table_path
 
 # A text is rejected from this toxicity score on.
 TOXIC_FROM = 0.3
-# Documents are worth keeping if a grade of 1 or more is likelier than not.
+# Quality grades: 0 poor text, 1 good but toxic, 2 good.
 GRADES = 3
 SHARDS = 8
 SOURCE_WEIGHTS = [5, 2, 1]
