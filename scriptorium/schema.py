@@ -148,7 +148,6 @@ BATCH_METADATA = "batch_transcribe"
 # Remote parse jobs: terminal states, the message for a failure without one,
 # and the message and age (seconds) after which an unfinished job times out.
 SUCCEEDED_STATE = "SUCCEEDED"
-FAILED_STATES = ("FAILED", "CANCELED", "CLOSED")
 FINAL_STATES = ("SUCCEEDED", "FAILED", "CANCELED", "CLOSED")
 DEFAULT_JOB_ERROR = "Query failed"
 TIMEOUT_MESSAGE = "Parsing timed out after 5 minutes"
