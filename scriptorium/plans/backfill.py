@@ -7,8 +7,8 @@ Plan, in Spark terms:
 2. Anti-join with the finished paths of the ledger: shuffles path strings.
 3. Count the pending paths and stop without writing when there are none;
    otherwise save them.
-4. Attach bytes to pending paths only (broadcast semi-join when the count
-   is small enough, else a shuffle join).
+4. Read the bytes of pending files only: from the store by path, or from a
+   listing that holds them, a group of its files at a time.
 5. Extract in ``mapInArrow`` tasks, one backend call per pending file, and
    save the per-file results before anything reads them twice.
 6. Merge into the ledger (left join + anti-join, see ``operators.merge``)
@@ -28,10 +28,12 @@ from dataclasses import dataclass
 from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scriptorium.backends import Backend
+from scriptorium.functions.paths import strip_file_scheme
 from scriptorium.functions.routes import route_of_suffix
 from scriptorium.operators.backlog import attach_content, find_unprocessed
 from scriptorium.operators.extract import batch_status, extract_text, spread_files
@@ -39,7 +41,7 @@ from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, cha
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.media import list_media
-from scriptorium.sources.store import StoreMount
+from scriptorium.sources.store import FILE_GONE, StoreMount
 from scriptorium.sources.tables import committed_folders, new_location, write_new
 
 log = logging.getLogger(__name__)
@@ -47,7 +49,7 @@ log = logging.getLogger(__name__)
 _RESULT_COLUMNS = ["volume_path", "parsed_content", "parse_status", "parse_metadata"]
 
 # Pending files per saved part of a backfill's results, unless set per run.
-WAVE_FILES = 1_000_000
+WAVE_FILES = 250_000
 
 
 @dataclass
@@ -66,6 +68,17 @@ class BackfillRun:
     change_log_location: str | None = None
 
 
+def _listing_part(media: DataFrame) -> Column:
+    """A number for each row of a listing, the same for all rows of one listing
+    file, so that Spark opens only the files that hold a wanted number.  A
+    listing that isn't read from files has a number per path."""
+    try:
+        media.select("_metadata.file_path")
+    except AnalysisException:
+        return F.xxhash64(strip_file_scheme("path"))
+    return F.xxhash64("_metadata.file_path")
+
+
 def _speech_backends(model: Backend | Mapping[str, Backend]) -> dict[str, Backend]:
     return dict(model) if isinstance(model, Mapping) else {"speech": model}
 
@@ -92,14 +105,20 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     saved listing).  With ``store``, the bytes of pending files are read by
     path inside the extraction tasks, so only pending files are ever read
     and the listing's ``content`` column is never scanned; without it, the
-    bytes come from the listing's ``content`` column.
+    bytes come from the listing's ``content`` column, and each wave takes whole
+    files of the listing, so that no byte is scanned twice.  A file that has gone
+    from the store by then changes nothing.
     """
     spark = media.sparkSession
     suffixes = tuple(suffixes)
     backends = _speech_backends(model)
     state = state or new_location(spark, "backfill")
 
-    pending = find_unprocessed(list_media(media, suffixes), ledger, done_type)
+    if store is None:
+        media = media.withColumn("part", _listing_part(media))
+    else:
+        media = media.withColumn("part", F.xxhash64(strip_file_scheme("path")))
+    pending = find_unprocessed(list_media(media, suffixes, keep=["part"]), ledger, done_type)
     saved = committed_folders(state, "results-")
     if saved:
         done_results = spark.read.parquet(*saved).select("volume_path")
@@ -129,13 +148,14 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     for wave in range(waves if pending_count else 0):
         if max_waves is not None and done_waves >= max_waves:
             return BackfillRun(ledger, total_pending, 0, 0, 0, False, None)
-        part = todo.where(F.pmod(F.xxhash64("volume_path"), F.lit(waves)) == wave) if waves > 1 else todo
+        in_wave = F.pmod("part", F.lit(waves)) == wave
+        paths = todo.where(in_wave).select("volume_path")
         if store is not None:
-            files = spread_files(part, -(-pending_count // waves)).withColumn("route", route)
+            files = spread_files(paths, -(-pending_count // waves)).withColumn("route", route)
             extracted = extract_text(files, backends, keep=["volume_path", "route"], store=store)
+            extracted = extracted.where(~F.col("errorMessage").eqNullSafe(FILE_GONE))
         else:
-            files = attach_content(part, media, -(-pending_count // waves))
-            files = files.withColumn("route", route)
+            files = attach_content(paths, media.where(in_wave), paths.count()).withColumn("route", route)
             extracted = extract_text(files, backends, keep=["volume_path", "route"])
         results = extracted.select("volume_path", *batch_status())
         write_new(results, f"{state}/results-{wave:05d}-{uuid.uuid4().hex}")

@@ -45,10 +45,10 @@ def scan_named_files(spark: SparkSession, path: str, glob: str | None = None) ->
     return df.select(base_name("path").alias("name"), F.col("length"), F.col("content"))
 
 
-def list_media(media: DataFrame, suffixes: Iterable[str] = (".mp3",)) -> DataFrame:
+def list_media(media: DataFrame, suffixes: Iterable[str] = (".mp3",), keep: Iterable[str] = ()) -> DataFrame:
     """Store paths ending in one of ``suffixes`` in any letter case, as
-    ``volume_path`` without a leading 'file:'.  Reads only the path column,
-    so a whole-file listing never touches the bytes."""
+    ``volume_path`` without a leading 'file:', with the ``keep`` columns.
+    Reads no others, so a whole-file listing never touches the bytes."""
     return media.where(has_suffix("path", tuple(suffixes))).select(
-        strip_file_scheme("path").alias("volume_path")
+        strip_file_scheme("path").alias("volume_path"), *keep
     )

@@ -11,15 +11,17 @@ files, so ledger paths stay stable when the store moves.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, BooleanType, StringType, StructField, StructType
 
+from scriptorium.sources.tables import save
 
 # What pyarrow opens besides local files.
 REMOTE_SCHEMES = ("s3", "gs", "hdfs", "viewfs", "abfs", "abfss")
@@ -73,7 +75,7 @@ def _write_file(path: str, data: bytes) -> None:
         filesystem.create_dir(parent, recursive=True)
     staged = f"{inner}.part-{uuid.uuid4().hex}"
     try:
-        with filesystem.open_output_stream(staged) as out:
+        with filesystem.open_output_stream(staged, compression=None) as out:
             out.write(data)
         filesystem.move(staged, inner)
     except Exception:
@@ -92,10 +94,17 @@ def _discard_own(filesystem, staged: str) -> None:
         pass
 
 
+# The error of a file that isn't there when its bytes are due.
+FILE_GONE = "the file has gone"
+
+
 def read_file(path: str) -> bytes:
     filesystem, inner = filesystem_of(path)
-    with filesystem.open_input_stream(inner) as src:
-        return src.read()
+    try:
+        with filesystem.open_input_stream(inner, compression=None) as src:
+            return src.read()
+    except FileNotFoundError:
+        raise FileNotFoundError(FILE_GONE) from None
 
 
 def _error_text(exc: BaseException) -> str:
@@ -178,6 +187,95 @@ def read_media(df: DataFrame, mount: StoreMount, path_col: str = "volume_path",
     return df.mapInArrow(read_batches, out_schema)
 
 
+def list_store(spark: SparkSession, mount: StoreMount) -> DataFrame:
+    """Every file of the store as ``path`` (its volume path) and ``length``.
+
+    No file is opened, and unlike with Spark's file sources none is left out for
+    its name or for being empty.  Folders are listed level by level, those of one
+    level in parallel.
+    """
+    root = mount.root.rstrip("/")
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs
+
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                filesystem, inner = filesystem_of(mount.physical(folder))
+                found = filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=folder != root))
+                folders = [f.type == fs.FileType.Directory for f in found]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([f"{folder}/{f.base_name}" for f in found], pa.string()),
+                     pa.array([f.size for f in found], pa.int64()), pa.array(folders, pa.bool_())],
+                    names=["path", "length", "is_folder"],
+                )
+
+    tasks = spark.sparkContext.defaultParallelism
+    folders, levels = spark.createDataFrame([(root,)], "path string"), []
+    while not levels or not folders.isEmpty():
+        level = folders.repartition(tasks, "path").mapInArrow(list_folders, "path string, length long, is_folder boolean")
+        level = save(level, "store-listing")
+        levels.append(level.where("NOT is_folder").select("path", "length"))
+        folders = level.where("is_folder").select("path")
+    files = levels[0]
+    for level in levels[1:]:
+        files = files.union(level)
+    return files
+
+
+COPY_CHUNK_BYTES = 8 * 1024 * 1024
+
+
+def _chunks(filesystem, path: str) -> Iterator[bytes]:
+    with filesystem.open_input_stream(path, compression=None) as src:
+        while chunk := src.read(COPY_CHUNK_BYTES):
+            yield chunk
+
+
+def _copy_file(source: str, target: str) -> None:
+    """Copy a file a chunk at a time, and move the copy into place once it reads
+    back as the original."""
+    (old, old_path), (new, new_path) = filesystem_of(source), filesystem_of(target)
+    new.create_dir(new_path.rsplit("/", 1)[0], recursive=True)
+    staged = f"{new_path}.part-{uuid.uuid4().hex}"
+    original, copy = hashlib.sha256(), hashlib.sha256()
+    try:
+        with new.open_output_stream(staged, compression=None) as out:
+            for chunk in _chunks(old, old_path):
+                original.update(chunk)
+                out.write(chunk)
+        for chunk in _chunks(new, staged):
+            copy.update(chunk)
+        if copy.digest() != original.digest():
+            raise OSError(f"the copy of {source} differs from it")
+        new.move(staged, new_path)
+    except Exception:
+        _discard_own(new, staged)
+        raise
+
+
+def copy_files(files: DataFrame, old: StoreMount, new: StoreMount, path_col: str = "path") -> DataFrame:
+    """Copy each file, named by its path in the ``old`` store, to the same place
+    in the ``new`` one, overwriting.  Adds ``copied`` and ``error`` (null when
+    copied); a file that can't be copied never stops the others."""
+    start = len(old.root.rstrip("/"))
+
+    def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            errors = []
+            for path in batch.column(path_col).to_pylist():
+                try:
+                    _copy_file(old.physical(path), new.physical(new.root.rstrip("/") + path[start:]))
+                    errors.append(None)
+                except Exception as exc:
+                    errors.append(_error_text(exc))
+            report = [pa.array([e is None for e in errors], pa.bool_()), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *report], names=[*batch.schema.names, "copied", "error"])
+
+    fields = [StructField("copied", BooleanType()), StructField("error", StringType())]
+    return files.mapInArrow(copy_batches, StructType([*files.schema.fields, *fields]))
+
+
 def files_to_remove(df: DataFrame, mount: StoreMount, path_col: str = "volume_path") -> DataFrame:
     """The store files a delete leaves behind, for the store's own clean-up
     (lifecycle rules or an operator): each row's physical path, whether the
