@@ -81,9 +81,13 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[dict]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(found)
+    # Known spans by start, of which ``reach`` is how far those met so far go.
+    known, met, reach = sorted((a, b) for _, a, b in found), 0, 0
     for m in CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or any(a < m.end() and m.start() < b for _, a, b in known):
+        while met < len(known) and known[met][0] < m.end():
+            reach = max(reach, known[met][1])
+            met += 1
+        if reach > m.start() or allowed.fullmatch(m[0]):
             continue
         limit = next(bits for letters, bits in CLASSES if letters.fullmatch(m[0]) or not letters.pattern)
         found += [("entropy", m.start() + a, m.start() + b) for a, b in entropy_windows(m[0], limit)]

@@ -72,6 +72,18 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert spans(spark, texts[:1], allow=(re.escape(key),)) == [[]]
 
 
+def test_a_text_full_of_secrets_is_scanned_in_linear_time(spark):
+    rng = random.Random(4)
+    parts, at, expected = [], 0, []
+    for i in range(30_000):
+        known = f"password={i:08} "
+        loose = "".join(rng.sample("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", 20)) + " "
+        expected += [("assign", at, at + len(known) - 1), ("entropy", at + len(known), at + len(known) + 20)]
+        parts += [known, loose]
+        at += len(known) + len(loose)
+    assert spans(spark, ["".join(parts)]) == [expected]
+
+
 def test_windows_match_entropy_computed_anew():
     rng = random.Random(3)
     for _ in range(60):
