@@ -5,6 +5,10 @@ all that the one before it kept, and returns documents; the last returns their
 tokens.  ``run`` applies them to the documents of a folder of tables and writes
 what each stage returns to the shared work folder before the next one starts, so
 a lost executor never sets a run back by more than a stage.
+
+Null and empty texts are documents like any other, with equal texts.  Ids should
+be unique: rows repeated with one id and text stay or go together, and so do rows
+without an id that share a text.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -21,19 +25,24 @@ from scriptorium.sources.tables import save, table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score is below the limit."""
     labels = spark.read.parquet(table_path(folder, "labels"))
-    scored = jobs.score_toxicity(docs, labels)
-    return scored.where(F.col("score") < jobs.TOXIC_FROM).select(*docs.columns)
+    scored = jobs.score_toxicity(docs, labels, score_col="_toxicity")
+    return scored.where(F.col("_toxicity") < jobs.TOXIC_FROM).drop("_toxicity")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, that with the largest id."""
-    copies = exact_duplicates(docs, keep="largest").where("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = exact_duplicates(docs, keep="largest").where("NOT kept")
+    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == F.col("_sha256")
+    return docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & same_text, "left_anti")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    copies = jobs.near_copies(docs.select("doc_id", "text")).where("doc_id <> component_id").select("doc_id")
+    """One document of each group of near copies, that with the smallest id.  An
+    id on several texts goes only if all of them are copies of others; rows
+    without an id stay."""
+    groups = jobs.near_copies(docs.select("doc_id", "text")).groupBy("doc_id")
+    copies = groups.agg(F.min(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

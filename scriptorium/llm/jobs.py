@@ -123,9 +123,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with ``score``, by a model learnt from them and ``labels``."""
-    return add_toxicity(docs, learn_toxicity(docs, labels.where(~held_out())))
+def score_toxicity(docs: DataFrame, labels: DataFrame, score_col: str = "score") -> DataFrame:
+    """``docs`` with ``score_col``, by a model learnt from them and ``labels``."""
+    return add_toxicity(docs, learn_toxicity(docs, labels.where(~held_out())), score_col=score_col)
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
