@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -74,23 +74,48 @@ def entropy_windows(text: str, limit: float, size: int = WINDOW) -> Iterator[tup
         yield begin, end
 
 
+def joined(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones made one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def outside(spans: list[tuple[int, int]], start: int, end: int) -> Iterator[tuple[int, int]]:
+    """What the spans, in order and apart, leave of ``start`` to ``end``."""
+    for a, b in spans:
+        if start < min(a, end):
+            yield start, min(a, end)
+        start = max(start, b)
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[dict]:
     """The spans of one whole text, in code points, by start and then kind.
-    Random strings inside a known form are not given again."""
+    Known forms are cut out of the unbroken strings that hold them, and what is
+    left on either side is searched for random strings."""
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    # Known spans by start, of which ``reach`` is how far those met so far go.
-    known, met, reach = sorted((a, b) for _, a, b in found), 0, 0
+    known, met = joined((a, b) for _, a, b in found), 0
     for m in CANDIDATE.finditer(text):
-        while met < len(known) and known[met][0] < m.end():
-            reach = max(reach, known[met][1])
+        while met < len(known) and known[met][1] <= m.start():
+            met += 1
+        first = met
+        while met < len(known) and known[met][1] <= m.end():
             met += 1
-        if reach > m.start() or allowed.fullmatch(m[0]):
-            continue
-        limit = next(bits for letters, bits in CLASSES if letters.fullmatch(m[0]) or not letters.pattern)
-        found += [("entropy", m.start() + a, m.start() + b) for a, b in entropy_windows(m[0], limit)]
+        for start, end in outside(known[first : met + 1], *m.span()):
+            part = text[start:end]
+            if len(part) < WINDOW or allowed.fullmatch(part):
+                continue
+            limit = next(bits for letters, bits in CLASSES if letters.fullmatch(part) or not letters.pattern)
+            found += [("entropy", start + a, start + b) for a, b in entropy_windows(part, limit)]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [dict(zip(("kind", "start", "end"), s)) for s in found]
 

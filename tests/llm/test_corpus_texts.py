@@ -72,6 +72,17 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert spans(spark, texts[:1], allow=(re.escape(key),)) == [[]]
 
 
+def test_random_strings_beside_known_forms_are_found(spark):
+    rng = random.Random(5)
+    letters = "ghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+    key, commit = "".join(rng.sample(letters, 40)), "0a1b2c3d4e" * 4
+    texts = [f"/builds/{commit}/{key}", f"{key}_token=abcdef", f"{key}/{commit}/{key}"]
+    for text, found in zip(texts, spans(spark, texts)):
+        random_parts = [text[a:b] for kind, a, b in found if kind == "entropy"]
+        assert len(random_parts) == text.count(key) and all(key in part for part in random_parts)
+        assert len(found) == len(random_parts) + 1
+
+
 def test_a_text_full_of_secrets_is_scanned_in_linear_time(spark):
     rng = random.Random(4)
     parts, at, expected = [], 0, []
