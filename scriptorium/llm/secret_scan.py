@@ -5,7 +5,7 @@ hexadecimal strings.  Beyond these, a window slides over every long unbroken
 string; where the Shannon entropy of its characters is higher than texts reach
 with the characters that the string is made of, it is likely a key.  Character
 counts change by one in and one out per step, so the scan takes linear time.
-Strings on an allow-list are let through.
+What is on an allow-list is let through.
 """
 
 from __future__ import annotations
@@ -37,13 +37,15 @@ CLASSES = [
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r""), 3.8),
 ]
-# Candidates that look random and are no secrets: UUIDs, runs of the alphabet or
-# of digits, and paths made of words.
+# What looks random and is no secret: UUIDs, runs of the alphabet or of digits,
+# the word that marks samples, and the secret key that cloud manuals print.
 ALLOWED = (
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r".*(abcdefghij|0123456789|1234567890|example).*",
-    r"/?([A-Za-z]+[/_=-])+[A-Za-z]*",
+    r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
+    r"abcdefghij(klmnopqrstuvwxyz)?|(0123456789|1234567890)+",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"example",
 )
+PATH = re.compile(r"[/_=-]?([A-Za-z]+[/_=-])+[A-Za-z]*")
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -97,8 +99,8 @@ def outside(spans: list[tuple[int, int]], start: int, end: int) -> Iterator[tupl
 
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[dict]:
     """The spans of one whole text, in code points, by start and then kind.
-    Known forms are cut out of the unbroken strings that hold them, and what is
-    left on either side is searched for random strings."""
+    Known forms and what is ``allowed`` are cut out of the unbroken strings that
+    hold them, and what is left on either side is searched for random strings."""
     text = text or ""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
@@ -110,9 +112,10 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[dict]:
         first = met
         while met < len(known) and known[met][1] <= m.end():
             met += 1
-        for start, end in outside(known[first : met + 1], *m.span()):
+        harmless = [a.span() for a in allowed.finditer(text, *m.span()) if a[0]]
+        for start, end in outside(joined(known[first : met + 1] + harmless), *m.span()):
             part = text[start:end]
-            if len(part) < WINDOW or allowed.fullmatch(part):
+            if len(part) < WINDOW or PATH.fullmatch(part):
                 continue
             limit = next(bits for letters, bits in CLASSES if letters.fullmatch(part) or not letters.pattern)
             found += [("entropy", start + a, start + b) for a, b in entropy_windows(part, limit)]
@@ -123,8 +126,9 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[dict]:
 def add_secrets(docs: DataFrame, text_col: str = "text", allow: tuple[str, ...] = ALLOWED) -> DataFrame:
     """``docs`` with ``secrets``: each span's kind (assign, access, hex or
     entropy), start and end (exclusive) in the whole text.  Null and empty texts
-    have none.  ``allow`` lists patterns, in either case, of strings never reported for
-    their entropy; known forms are always reported."""
+    have none.  ``allow`` lists patterns, in either case, of what is never
+    reported for its entropy, while the rest of the same string still is; known
+    forms are always reported."""
 
     @F.arrow_udf("array<struct<kind:string,start:int,end:int>>")
     def scan(texts: pa.Array) -> pa.Array:

@@ -83,6 +83,18 @@ def test_random_strings_beside_known_forms_are_found(spark):
         assert len(found) == len(random_parts) + 1
 
 
+def test_an_allowed_part_does_not_hide_the_key_beside_it(spark):
+    rng = random.Random(6)
+    key = "".join(rng.sample("ghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", 40))
+    uuid = "123e4567-e89b-12d3-a456-426614174000"
+    texts = [f"EXAMPLE_APP_KEY={key}", f"/example-app/{key}", f"{key}/0123456789", f"{uuid}/{key}"]
+    for text, found in zip(texts, spans(spark, texts)):
+        assert [kind for kind, _, _ in found] == ["entropy"] and key in text[found[0][1] : found[0][2]]
+    harmless = ["ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", f"/{uuid}/{uuid}",
+                "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", "0123456789/1234567890/0123456789"]
+    assert spans(spark, harmless) == [[]] * 4
+
+
 def test_a_text_full_of_secrets_is_scanned_in_linear_time(spark):
     rng = random.Random(4)
     parts, at, expected = [], 0, []
