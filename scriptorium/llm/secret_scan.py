@@ -3,8 +3,9 @@
 Known forms are values assigned to telling names, cloud access keys and long
 hexadecimal strings.  Beyond these, a window slides over every long unbroken
 string; where the Shannon entropy of its characters is higher than texts reach
-with the characters that the string is made of, it is likely a key.  Character
-counts change by one in and one out per step, so the scan takes linear time.
+with the characters that the string is made of, it is likely a key.  Less
+entropy will do where pairs of letters are rare in words.  Character counts
+change by one in and one out per step, so the scan takes linear time.
 What is on an allow-list is let through.
 """
 
@@ -13,6 +14,8 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import repeat
+from string import ascii_lowercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,15 +31,36 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 # Bits per character that a window must reach, by the first class that holds all
-# of a candidate.  Letters alone are words until they hardly repeat.
+# of the string.  Letters alone are words until they hardly repeat.
 CLASSES = [
     (re.compile(r"[0-9]+"), 3.2),
     (re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.2),
-    (re.compile(r"[a-z_-]+|[A-Z_-]+"), 4.3),
-    (re.compile(r"[A-Za-z_-]+"), 4.15),
+    (re.compile(r"[a-z/_=-]+|[A-Z/_=-]+"), 4.3),
+    (re.compile(r"[A-Za-z/_=-]+"), 4.15),
     (re.compile(r"[A-Za-z0-9]+"), 3.7),
     (re.compile(r""), 3.8),
 ]
+# Random letters seldom reach that.  Where so many bits of evidence from pairs of
+# neighbouring letters speak against words, fewer bits per character will do.
+LEAST_EVIDENCE = 10
+UNLIKE_WORDS = 3.0
+# For each first letter from a to z, and each second one, how many bits a pair speaks
+# for random letters, plus 4.  Counted over the distinct words of program messages in
+# English, German, French, Spanish, Italian, Dutch, Portuguese and Polish.
+_PAIRS = """
+    32224434343120436121344644 27783887378477379457397969 27563772364567269453488975 25652666266555259445466866
+    33223435353221436112444455 47764578397577479566599989 25652755386554359445376978 27763876397666369565487978
+    23232436544231346322545564 48975899597887689868599998 26673875396666359555476979 25542656276355259644467857
+    13662777386646339656477978 25322415254544258522456845 44334445464321437123343766 27663765497467348354487879
+    79999999899999999999499999 14431546274434257433355855 25352553273445336532356755 15551664275456259234366846
+    34454547464332648233766766 38783889499788489778789999 29774987498786579669699959 67676888698879769875899889
+    36565768576655559655686987 37774987498876589878697957
+"""
+EVIDENCE = {
+    first + second: int(bits) - 4
+    for first, row in zip(ascii_lowercase, _PAIRS.split())
+    for second, bits in zip(ascii_lowercase, row)
+}
 # What looks random and is no secret: UUIDs, runs of the alphabet or of digits,
 # the word that marks samples, and the secret key that cloud manuals print.
 ALLOWED = (
@@ -45,17 +69,28 @@ ALLOWED = (
     r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
     r"example",
 )
-PATH = re.compile(r"[/_=-]?([A-Za-z]+[/_=-])+[A-Za-z]*")
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 KINDS = ("assign", "access", "hex", "entropy")
 
 
-def entropy_windows(text: str, limit: float, size: int = WINDOW) -> Iterator[tuple[int, int]]:
+def window_limits(text: str, limit: float, size: int = WINDOW) -> Iterator[float]:
+    """The entropy that each window of ``text`` needs: ``limit`` bits, or fewer
+    where its letters are unlike words."""
+    lower, evidence = text.lower(), 0
+    for end in range(2, len(text) + 1):
+        evidence += EVIDENCE.get(lower[end - 2 : end], 0)
+        if end >= size:
+            yield min(limit, UNLIKE_WORDS) if evidence >= LEAST_EVIDENCE else limit
+            evidence -= EVIDENCE.get(lower[end - size : end - size + 2], 0)
+
+
+def entropy_windows(text: str, limit: float | Iterator[float], size: int = WINDOW) -> Iterator[tuple[int, int]]:
     """The parts of ``text`` covered by windows of ``size`` characters whose
-    entropy is at least ``limit`` bits, overlapping windows joined."""
+    entropy is at least ``limit`` bits, overlapping windows joined.  ``limit``
+    may give a number for each window."""
+    limits = limit if isinstance(limit, Iterator) else repeat(limit)
     # With counts c that sum up to size, the entropy is log(size) - sum(c log c) / size.
     cost = [0.0] + [c * math.log2(c) for c in range(1, size + 1)]
-    most = (math.log2(size) - limit) * size + 1e-9
     counts: dict[str, int] = {}
     total, begin, end = 0.0, None, 0
     for i, c in enumerate(text):
@@ -66,7 +101,7 @@ def entropy_windows(text: str, limit: float, size: int = WINDOW) -> Iterator[tup
         n = counts.get(c, 0)
         counts[c] = n + 1
         total += cost[n + 1] - cost[n]
-        if i >= size - 1 and total <= most:
+        if i >= size - 1 and total <= (math.log2(size) - next(limits)) * size + 1e-9:
             start = i - size + 1
             if begin is not None and start > end:
                 yield begin, end
@@ -115,10 +150,10 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[dict]:
         harmless = [a.span() for a in allowed.finditer(text, *m.span()) if a[0]]
         for start, end in outside(joined(known[first : met + 1] + harmless), *m.span()):
             part = text[start:end]
-            if len(part) < WINDOW or PATH.fullmatch(part):
+            if len(part) < WINDOW:
                 continue
             limit = next(bits for letters, bits in CLASSES if letters.fullmatch(part) or not letters.pattern)
-            found += [("entropy", start + a, start + b) for a, b in entropy_windows(part, limit)]
+            found += [("entropy", start + a, start + b) for a, b in entropy_windows(part, window_limits(part, limit))]
     found.sort(key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [dict(zip(("kind", "start", "end"), s)) for s in found]
 

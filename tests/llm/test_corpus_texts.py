@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import pytest
 from tokenizers import Tokenizer
@@ -95,6 +96,18 @@ def test_an_allowed_part_does_not_hide_the_key_beside_it(spark):
     assert spans(spark, harmless) == [[]] * 4
 
 
+def test_keys_of_letters_alone_are_told_from_words(spark):
+    rng = random.Random(7)
+    for letters in (ascii_lowercase, ascii_uppercase, ascii_letters):
+        keys = ["".join(rng.choices(letters, k=32)) for _ in range(200)]
+        assert sum(map(bool, spans(spark, keys))) >= 190
+        assert sum(map(bool, spans(spark, [f"/app/config/MY_KEY={key}" for key in keys]))) >= 190
+    words = ["internationalization", "getElementsByTagNameFromDocument", "Rechtsschutzversicherungsgesellschaften",
+             "MAXIMUM_NUMBER_OF_CONNECTIONS", "/usr/share/applications/settings", "anticonstitutionnellement",
+             "how-to-make-your-own-sourdough-bread-at-home"]
+    assert spans(spark, words) == [[]] * len(words)
+
+
 def test_a_text_full_of_secrets_is_scanned_in_linear_time(spark):
     rng = random.Random(4)
     parts, at, expected = [], 0, []
