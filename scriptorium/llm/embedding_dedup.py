@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.llm.graph import connected_components, in_blocks, local_roots
+from scriptorium.llm.graph import connected_components, in_blocks, local_roots, name_components
 from scriptorium.sources.tables import save
 
 # Vectors that a cap should hold, and the chance to miss a pair at the least similarity.
@@ -98,13 +98,15 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
 
     Vectors with a null label, and null, zero or non-finite vectors, link with
     nothing, nor do vectors of different lengths.  Repeats of one vector are
-    compared once and counted as often as they occur.
+    compared once and counted as often as they occur.  Vectors with a null id
+    link others and take their group's component, but never name it.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector"))
     usable = F.coalesce(F.col("label").isNotNull() & _usable(F.col("vector")), F.lit(False))
     points = save(
-        rows.where(usable & F.col("id").isNotNull()).groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("copies")),
+        rows.where(usable).groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
     largest = points.groupBy("label").count().agg(F.max("count")).first()[0] or 0
@@ -140,14 +142,14 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     fields = "label int, vector array<float>, node long, copies long, length int, caps array<int>, cap long"
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = ["label", "length", "cap"]
-    members = in_blocks(save(points.mapInPandas(cover, fields), "caps"), key, "node", 4 * cap_rows)
+    members = in_blocks(save(points.drop("id").mapInPandas(cover, fields), "caps"), key, "node", 4 * cap_rows)
     members = members.repartition(tasks, *key, "low", "high")
     found = save(members.groupBy(*key, "low", "high").applyInPandas(compare, "node long, links long, root long"), "found")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    classes = points.join(links, "node", "left").join(roots, "node", "left").select(
-        "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"),
+    linked = points.join(links, "node", "left").join(roots, "node", "left")
+    classes = name_components(linked.withColumn("component", F.coalesce("component", "node"))).select(
+        "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
     )
     return rows.join(classes, ["label", "vector"], "left").select(
         F.col("id").alias(id_col),

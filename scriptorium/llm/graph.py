@@ -44,6 +44,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
+def name_components(points: DataFrame) -> DataFrame:
+    """``points`` with ``component_id``: the smallest ``id`` of all points with
+    the same ``component``, null only if all are."""
+    names = points.groupBy("component").agg(F.min("id").alias("component_id"))
+    return points.join(names, "component")
+
+
 def _state(edges: DataFrame) -> tuple:
     """Two runs over the same set of links give the same values."""
     mixed = F.xxhash64("a", "b")

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scriptorium.llm.graph import connected_components, in_blocks, local_roots
+from scriptorium.llm.graph import connected_components, in_blocks, local_roots, name_components
 from scriptorium.sources.tables import save
 
 SEED = 42
@@ -132,14 +132,13 @@ def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2
     that differ in at most ``max_bits`` bits.
 
     Equal fingerprints are one tree entry, however many rows share them.  Rows
-    with a null id take their group's component and never name it.  An empty
+    with a null id link others and take their group's component, but never name it.  An empty
     table gives an empty result.
     """
     spark = prints.sparkSession
-    points = save(prints.groupBy("fingerprint").agg(F.min(id_col).alias("node")), "fingerprints")
-    points_with_id = points.where("node IS NOT NULL")
-    total = points_with_id.count()
-    sample = points_with_id.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_rows)
+    points = save(prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")), "fingerprints")
+    total = points.count()
+    sample = points.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_rows)
     sample = sample.select("fingerprint").toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
     share = min(1.0, sample_rows / max(1, total))
     tree = build_tree(sample, max_bits, max(16, int(leaf_rows * share)))
@@ -151,9 +150,8 @@ def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2
                 yield batch.iloc[at].assign(leaf=leaf)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("node")
-        held = group["fingerprint"].to_numpy(np.int64).view(np.uint64)
-        nodes, block = group["node"].to_numpy(), group["block"].to_numpy()
+        nodes, block = group["fingerprint"].to_numpy(np.int64), group["block"].to_numpy()
+        held = nodes.view(np.uint64)
         low, high = (np.flatnonzero(block == group[end].iloc[0]) for end in ("low", "high"))
         i, j = close_pairs(held[low], held[high], max_bits)
         root = local_roots(len(nodes), low[i], high[j])
@@ -161,12 +159,11 @@ def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = points_with_id.mapInPandas(deal, "fingerprint long, node long, leaf long")
-    shards = in_blocks(save(members, "leaves"), ["leaf"], "node", 4 * leaf_rows)
+    members = points.select("fingerprint").mapInPandas(deal, "fingerprint long, leaf long")
+    shards = in_blocks(save(members, "leaves"), ["leaf"], "fingerprint", 4 * leaf_rows)
     shards = shards.repartition(tasks, "leaf", "low", "high")
     links = shards.groupBy("leaf", "low", "high").applyInPandas(compare, "a long, b long")
-    classes = (
-        points.join(connected_components(links).withColumnRenamed("component", "root"), "node", "left")
-        .select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    )
+    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    linked = points.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    classes = name_components(linked).select("fingerprint", "component_id")
     return prints.select(id_col, "fingerprint").join(classes, "fingerprint")
