@@ -7,8 +7,8 @@ what each stage returns to the shared work folder before the next one starts, so
 a lost executor never sets a run back by more than a stage.
 
 Null and empty texts are documents like any other, with equal texts.  Ids should
-be unique: rows repeated with one id and text stay or go together, and so do rows
-without an id that share a text.  An empty table gives an empty result.
+be unique; rows repeated with one id and text, or without an id and with one text,
+count as copies, of which one stays.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -30,11 +30,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text, that with the largest id."""
-    copies = exact_duplicates(docs, keep="largest").where("NOT kept")
-    copies = copies.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
-    same_text = F.sha2(F.coalesce(docs["text"], F.lit("")), 256) == F.col("_sha256")
-    return docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & same_text, "left_anti")
+    """One document of each text, that with the largest id.  Of rows repeated with
+    that id and text, one stays; only these are brought together."""
+    rows = exact_duplicates(docs, keep="largest").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
+    marked = save(rows.agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies")
+    sha256 = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (sha256 == F.col("_sha256"))
+    repeated = docs.join(marked.where("_kept"), same).dropDuplicates(["_id", "_sha256"])
+    return docs.join(marked, same, "left_anti").unionByName(repeated.select(*docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -21,9 +21,10 @@ def left(stage, spark, rows):
 
 def test_exact_copies_go_by_id_and_text(spark):
     rows = [(1, "a b", "s"), (5, "a b", None), (5, "own", "s"), (9, "own", "s"), (2, None, "s"), (3, "", "s"),
-            (None, "a b", "s"), (None, "alone", "s"), (7, "twice", "s"), (7, "twice", "s")]
+            (None, "a b", "s"), (None, "alone", "s"), (7, "twice", "s"), (7, "twice", "s"),
+            (None, "no id", "s"), (None, "no id", "s")]
     assert left(corpus_pipeline.drop_exact_copies, spark, rows) == sorted(
-        [(5, "a b"), (9, "own"), (3, ""), (None, "alone"), (7, "twice"), (7, "twice")], key=str)
+        [(5, "a b"), (9, "own"), (3, ""), (None, "alone"), (7, "twice"), (None, "no id")], key=str)
 
 
 def test_near_copies_never_take_another_text_along(spark):
