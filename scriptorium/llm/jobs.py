@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scriptorium.llm.bpe import add_decoded, add_token_ids
 from scriptorium.llm.embedding_dedup import near_vectors
 from scriptorium.llm.exact_dedup import exact_duplicates
+from scriptorium.llm.fill_middle import fill_in_middle, restored
 from scriptorium.llm.mixing import mix_sources
 from scriptorium.llm.quality import add_grades, learn_grades
 from scriptorium.llm.secret_scan import add_secrets
@@ -178,3 +179,14 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's number of near copies with its label, and the smallest id
     among those linked."""
     return near_vectors(_table(spark, folder, "embeddings"), min_cosine=0.93)
+
+
+def middle_filled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as fill-in-the-middle training sees it, and whether the
+    text comes back from that."""
+    docs = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select(
+        "doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars",
+        F.sha2("fim.output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("fim.output"), F.col("fim.form")), 256).alias("restored_sha256"),
+    )
