@@ -3,6 +3,9 @@ reason line out of an error trace."""
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,25 +14,63 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+class _Number(str):
+    """A number as the JSON text writes it."""
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is no JSON value")
+
+
+_reader = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
+
+
+def read_json(text: str | None) -> tuple[bool, object]:
+    """Whether the whole text is one JSON value, and that value, its numbers
+    as they are written.  Of repeated keys the last one counts."""
+    try:
+        return text is not None, text and _reader.decode(text)
+    except (ValueError, RecursionError):
+        return False, None
+
+
+def json_text(value: object) -> str:
+    """A value from ``read_json`` as JSON text without spaces."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(json_text, value)) + "]"
+    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+
+
+def tree_text(tree: str | None, separator: str = "\n\n") -> str:
+    """One parse tree's text, see ``flatten_tree``."""
+    value = read_json(tree)[1]
+    for key in ("document", "elements"):
+        value = value.get(key) if isinstance(value, dict) else None
+    contents = [e.get("content") for e in value if isinstance(e, dict)] if isinstance(value, list) else []
+    text = separator.join(c if isinstance(c, str) else json_text(c) for c in contents if c is not None)
+    # Half of a surrogate pair is no character.
+    return text if text.isascii() else text.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
+
+
 def flatten_tree(tree_json: Column | str, separator: str = "\n\n") -> Column:
     """Join the ``content`` of each element of ``document.elements``, in
     order, with a blank line.
 
-    Strings are kept as they are; numbers, booleans and objects become their
-    JSON text, without spaces, keys in their order and fractions in their
-    shortest form.  Null or missing contents are skipped
-    and '' is kept.  A tree that is not JSON, or whose elements are missing or
-    not an array, gives ''.  Trees of any size are read, in the JVM.
+    Strings are kept as they are; numbers, booleans, arrays and objects become
+    their JSON text, without spaces, keys in their order and numbers as written.
+    Null or missing contents and elements that are no objects are skipped, and
+    '' is kept.  A null tree, one that is not JSON as a whole, or whose elements
+    are missing or not an array, gives ''.  Spark's own JSON functions accept
+    text behind a value and rewrite numbers, so trees are read in Arrow batches.
     """
-    tree = _col(tree_json)
-    parsed = F.from_json(tree, "document struct<elements: array<struct<content: string>>>")
-    contents = F.transform(parsed["document"]["elements"], lambda e: e["content"])
-    return F.when(is_json(tree), F.concat_ws(separator, contents)).otherwise(F.lit(""))
 
+    @F.arrow_udf("string")
+    def flatten(trees: pa.Array) -> pa.Array:
+        return pa.array((tree_text(t.as_py(), separator) for t in trees), pa.string())
 
-def is_json(text: Column | str) -> Column:
-    """Whether the whole text is one readable JSON value; false for null."""
-    return F.get_json_object(_col(text), "$").isNotNull()
+    return flatten(_col(tree_json))
 
 
 def count_occurrences(text: Column | str, term: str) -> Column:

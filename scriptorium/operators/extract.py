@@ -4,7 +4,7 @@ All backend calls happen in ``mapInArrow`` tasks.  Each task opens every
 backend it needs once, then hands each row's bytes to it exactly once; a
 failure is captured on that row (``errorMessage``) and never stops the
 batch unless ``fail_on_error`` is set.  Parse trees are turned into text in
-the JVM afterwards (``flatten_tree``), not in Python.
+the same task.
 
 Spark may run a task more than once (retries, speculative copies, a second
 action over the same plan), so callers save the output of these operators
@@ -25,7 +25,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from scriptorium.backends import Backend
 from scriptorium.functions.routes import AUDIO, DOCUMENT, VIDEO
-from scriptorium.functions.text import flatten_tree, is_json
+from scriptorium.functions.text import flatten_tree, read_json, tree_text
 from scriptorium.operators.admit import ADMITTED_UPLOADS_SQL
 from scriptorium.sources.store import StoreMount, read_file
 from scriptorium.schema import BATCH_METADATA, COMPLETED, ERROR, FAILED
@@ -57,6 +57,13 @@ def _as_tree_json(value: Any) -> str | None:
     return json.dumps(value, ensure_ascii=False)
 
 
+def _parsed_text(tree: str | None) -> str:
+    """A parser's reply as text; a null one gives ''."""
+    if tree is not None and not read_json(tree)[0]:
+        raise ValueError("the parser's reply is not JSON")
+    return tree_text(tree)
+
+
 def _with_timeout(call: Callable[[bytes], Any], timeout_s: float | None) -> Callable[[bytes], Any]:
     """Bound one call's wall time; a call over the limit fails that row."""
     if timeout_s is None:
@@ -164,7 +171,7 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
     and 'parser' (document to parse tree); a route whose backend is missing
     fails its rows.  audio: speech(bytes); video: speech(extractor(bytes)),
     so the audio never leaves the task; document: parser(bytes), flattened
-    to text in the JVM.  Output: ``keep`` columns, ``result`` and
+    to text; a reply that is not JSON is an error.  Output: ``keep`` columns, ``result`` and
     ``errorMessage`` (the first error met).
 
     With ``store``, each file's bytes are read from the store by its path
@@ -176,8 +183,7 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
     if route_col not in keep:
         keep = keep + [route_col]
     fields = [df.schema[c] for c in keep]
-    out_schema = StructType(fields + [StructField("_text", StringType()),
-                                      StructField("_tree", StringType()),
+    out_schema = StructType(fields + [StructField("result", StringType()),
                                       StructField("errorMessage", StringType())])
     source_col = path_col if store is not None else content_col
     source = df.select(*keep, *([source_col] if source_col not in keep else []))
@@ -194,10 +200,10 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
             return opened[name]
 
         for batch in batches:
-            texts, trees, errors = [], [], []
+            texts, errors = [], []
             routes = batch.column(route_col).to_pylist()
             for route, item in zip(routes, batch.column(source_col).to_pylist()):
-                text = tree = error = None
+                text = error = None
                 try:
                     data = read_file(store.physical(item)) if store is not None else item
                     if route == AUDIO:
@@ -205,27 +211,18 @@ def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str
                     elif route == VIDEO:
                         text = _as_text(use("speech")(use("extractor")(data)))
                     elif route == DOCUMENT:
-                        tree = _as_tree_json(use("parser")(data))
+                        text = _parsed_text(_as_tree_json(use("parser")(data)))
                     else:
                         raise LookupError(f"no extraction route for {route!r}")
                 except Exception as exc:
                     error = _error_text(exc)
                 texts.append(text)
-                trees.append(tree)
                 errors.append(error)
             cols = [batch.column(c) for c in keep]
-            cols += [pa.array(texts, pa.string()), pa.array(trees, pa.string()),
-                     pa.array(errors, pa.string())]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["_text", "_tree", "errorMessage"])
-
-    out = source.mapInArrow(run, out_schema)
-    # A parser's reply that can't be read is an error, not a document without text.
-    unreadable = F.col("_tree").isNotNull() & ~is_json("_tree")
-    error = F.when(unreadable, F.lit("the parser's reply is not JSON")).otherwise(F.col("errorMessage"))
-    result = F.when(
-        F.col("errorMessage").isNull() & (F.col(route_col) == DOCUMENT) & ~unreadable, flatten_tree("_tree")
-    ).otherwise(F.col("_text"))
-    return out.select(*keep, result.alias("result"), error.alias("errorMessage"))
+            cols += [pa.array(texts, pa.string()), pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(cols, names=keep + ["result", "errorMessage"])
+
+    return source.mapInArrow(run, out_schema)
 
 
 def parse_documents(df: DataFrame, parser: Backend, content_col: str = "content",

@@ -9,7 +9,7 @@ rows, one document on a third) never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scriptorium.functions.labels import (
@@ -24,6 +24,11 @@ from scriptorium.functions.paths import strip_file_scheme
 from scriptorium.functions.routes import is_audio, is_image, is_pdf, route_of, type_label
 from scriptorium.functions.text import count_occurrences, has_text, is_blank, last_reason_line
 from scriptorium.schema import COMPLETED, PARSE_TIMEOUT_SECONDS, PROCESSING
+from scriptorium.sources.tables import save
+
+# Copies of one row that a sample draws in one go.
+DRAWN_AT_ONCE = 10_000
+
 
 def _newest_first() -> list:
     return [F.col("upload_timestamp").desc(), F.col("document_id").asc()]
@@ -280,13 +285,27 @@ def distinct_filename_estimate(ledger: DataFrame) -> DataFrame:
 def sample_transcripts_for_review(ledger: DataFrame, fraction: float = 0.01,
                                   seed: int = 17) -> DataFrame:
     """A Bernoulli sample of finished transcripts: each row is kept
-    with probability ``fraction``, by a hash of the seed and the row.  The same
-    seed and rows give the same sample, however the rows are stored or dealt to
-    tasks; rows that are equal in every column are kept or left together."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ledger.columns), 11) / F.lit(float(2**53))
-    return ledger.where(
-        (F.col("parse_status") == COMPLETED) & has_text("parsed_content") & (draw < fraction)
-    ).select("document_id", "volume_path", "file_type", "parsed_content")
+    with probability ``fraction``, by a hash of the seed, the row and, among
+    equal rows, its number.  The same seed and rows give the same sample, however
+    the rows are stored or dealt to tasks.
+
+    Only hashes are counted; texts move for the rows drawn.  Equal rows are drawn
+    in blocks, so millions of them are no single task's work.
+    """
+    rows = ledger.where((F.col("parse_status") == COMPLETED) & has_text("parsed_content")).select(
+        "document_id", "volume_path", "file_type", "parsed_content", F.xxhash64(*ledger.columns).alias("_row")
+    )
+    block = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(DRAWN_AT_ONCE))).alias("_first")
+    last = F.least(F.col("_first") + DRAWN_AT_ONCE, F.col("count")) - 1
+
+    def is_drawn(number: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row", number), 11) / F.lit(float(2**53)) < fraction
+
+    drawn = rows.groupBy("_row").count().select("_row", "count", block).select(
+        "_row", F.size(F.filter(F.sequence("_first", last), is_drawn)).alias("_times")
+    ).where("_times > 0").groupBy("_row").agg(F.sum("_times").cast("int").alias("_times"))
+    found = rows.join(save(drawn, "drawn"), "_row").dropDuplicates(["_row"])
+    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).drop("_row", "_times", "_copy")
 
 
 # DuckDB statements of the same results over the input tables, used to check

@@ -69,9 +69,37 @@ def test_samples_do_not_depend_on_how_rows_are_dealt(spark):
     assert first == as_set(sample_transcripts_for_review(rows.coalesce(1), 0.1)) and 200 < len(first) < 400
 
 
+def test_every_copy_of_a_row_is_drawn_by_itself(spark):
+    row = ledger_row("d", "/s/d.mp3", "completed", "text")
+    rows = ledger(spark, [row]).crossJoin(spark.range(20_000)).drop("id")
+    for seed in range(3):
+        found = sample_transcripts_for_review(rows, 0.01, seed).count()
+        assert 200 - 56 <= found <= 200 + 56
+        assert found == sample_transcripts_for_review(rows.repartition(5), 0.01, seed).count()
+    assert sample_transcripts_for_review(rows.limit(0)).count() == 0
+
+
+def test_one_odd_element_does_not_cost_a_tree_its_text(spark):
+    trees = {
+        '{"document": {"elements": [1, "x", ["y"], null, {"content": "a"}, {"content": "b"}]}}': "a\n\nb",
+        '{"document": {"elements": ["{\\"content\\": \\"no\\"}", {"content": "yes"}]}}': "yes",
+        '{"document": {"elements": [{"content": "a"}]}} x': "",
+        '{"document": {"elements": [{"content": "a"}]}}{}': "",
+        "{'document': {'elements': [{'content': 'a'}]}}": "",
+        '{"document": {"elements": [{"content": NaN}]}}': "",
+        ' {"document": {"elements": [{"content": 0.12345678901234567890123}, {"content": [1, 2.0, "é"]}]}}\n':
+            '0.12345678901234567890123\n\n[1,2.0,"é"]',
+        '{"document": {"elements": [{"content": "half \\ud83d and whole \\ud83d\\ude00"}]}}': "half \ufffd and whole \U0001f600",
+        '{"document": ' + "[" * 100_000: "", "[]": "", "3": "",
+    }
+    rows = spark.createDataFrame(list(enumerate(trees)), "i int, tree string")
+    found = {r.tree: r.text for r in rows.select("tree", flatten_tree("tree").alias("text")).collect()}
+    assert found == trees
+
+
 def test_trees_with_repeated_keys_and_odd_numbers_keep_their_text(spark):
     trees = {
-        '{"x": 1, "x": 2, "document": {"elements": [{"content": "a"}, {"content": 1.50}, {"content": 1e3}]}}': "a\n\n1.5\n\n1000.0",
+        '{"x": 1, "x": 2, "document": {"elements": [{"content": "a"}, {"content": 1.50}, {"content": 1e3}]}}': "a\n\n1.50\n\n1e3",
         '{"document": {"elements": [{"content": {"b": 1, "a": [true]}}, {"content": null}, {}, {"content": ""}]}}': '{"b":1,"a":[true]}\n\n',
         '{"document": {"elements": {"content": "a"}}}': "",
         '{"document": {"elements": [{"content": "a"}': "",
