@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-# Words and token pairs that a task remembers, and characters of text that it takes at once.
+# Words and token pairs that a task remembers, the longest such word, and characters of text that it takes at once.
 MOST_KNOWN = 250_000
+LONGEST_KNOWN = 100
 BATCH_CHARS = 1 << 20
 
 
@@ -122,24 +123,24 @@ class Encoder:
         self.fits[pair] = good
         return good
 
-    def last_token(self, path: list[tuple[int, ...]], word: str, end: int, suffix: str) -> tuple[int, ...]:
-        """The encoding of ``word[:end]`` from those of its beginnings."""
+    def last_token(self, path: list[tuple[int, int]], word: str, end: int, suffix: str) -> tuple[int, int]:
+        """The last token of ``word[:end]`` and where it starts, from those of
+        the word's shorter beginnings."""
         ids, fits = self.ids, self.fits
         longest = self.reach.get(word[max(0, end - 3) : end] + suffix, 2)
         for start in range(max(0, end - longest), end):
             token = ids.get(word[start:end] + suffix)
             if token is not None:
-                if start == 0:
-                    return (token,)
-                pair = path[start][-1], token
-                if fits[pair] if pair in fits else self.neighbours(*pair):
-                    return (*path[start], token)
+                pair = path[start][0], token
+                if start == 0 or (fits[pair] if pair in fits else self.neighbours(*pair)):
+                    return token, start
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def learn(self, words: set[str]) -> None:
         """Encode new words: in sorted order they are the trie's nodes, depth
-        first, and ``path`` holds those from the root to the present one."""
-        path, previous = [()], ""
+        first, and ``path`` holds the last tokens of those from the root to the
+        present one.  Each leads back to the token before it."""
+        path, previous = [(-1, 0)], ""
         for word, letters in sorted((self.spelled(w), w) for w in words):
             shared = 0
             for a, b in zip(previous, word):
@@ -149,7 +150,12 @@ class Encoder:
             del path[min(shared, len(path) - 1) + 1 :]
             for end in range(len(path), len(word)):
                 path.append(self.last_token(path, word, end, ""))
-            self.known[letters] = self.last_token(path, word, len(word), self.end)
+            token, start = self.last_token(path, word, len(word), self.end)
+            found = [token]
+            while start:
+                token, start = path[start]
+                found.append(token)
+            self.known[letters] = tuple(reversed(found))
             previous = word
 
     def spelled(self, word: str) -> str:
@@ -173,13 +179,17 @@ class Encoder:
         new = {w for parts in split for _, words in parts for w in words}
         self.learn(new.difference(self.known))
         known = self.known
-        return [
+        found = [
             np.fromiter(chain.from_iterable(
                 [special] if special is not None else chain.from_iterable(map(known.__getitem__, words))
                 for special, words in parts
             ), np.int32)
             for parts in split
         ]
+        for word in new:
+            if len(word) > LONGEST_KNOWN:
+                del known[word]
+        return found
 
 
 def slices(texts: pa.Array) -> Iterator[list[str | None]]:

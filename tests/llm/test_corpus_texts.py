@@ -6,12 +6,13 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import pytest
 from tokenizers import Tokenizer
 
-from scriptorium.llm.bpe import add_decoded, add_token_ids
+from scriptorium.llm.bpe import Encoder, add_decoded, add_token_ids
 from scriptorium.llm.secret_scan import add_secrets, entropy_windows
 
 
@@ -34,6 +35,23 @@ def test_token_ids_match_the_library(spark, tokenizer):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_unbroken_words_take_memory_in_proportion(tokenizer):
+    rng = random.Random(8)
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    word = "".join(rng.choices(ascii_lowercase, k=5_000))
+    assert encoder.encode([word])[0].tolist() == Tokenizer.from_file(tokenizer).encode(word, add_special_tokens=False).ids
+    tracemalloc.start()
+    sizes = []
+    for letters in (20_000, 200_000):
+        tracemalloc.reset_peak()
+        before = tracemalloc.get_traced_memory()[0]
+        assert len(encoder.encode(["".join(rng.choices("acgt", k=letters))])[0]) > letters / 8
+        sizes.append(tracemalloc.get_traced_memory()[1] - before)
+    tracemalloc.stop()
+    assert sizes[1] < 15 * sizes[0] and sizes[1] < 200_000_000
+
+
 def test_readable_text_comes_back(spark, tokenizer):
     text = "café au lait , 3 日本 <|endoftext|> it 's"
     rows = add_decoded(add_token_ids(spark.createDataFrame([(text,), (None,)], "text string"), tokenizer), tokenizer, readable=True)
