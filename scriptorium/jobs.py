@@ -28,7 +28,7 @@ from scriptorium.functions.labels import content_label, date_label, error_detail
 from scriptorium.functions.paths import file_suffix, has_suffix, strip_file_scheme
 from scriptorium.functions.routes import type_label
 from scriptorium.functions.text import flatten_tree
-from scriptorium.operators import admit, audit, backlog, extract, history, merge, reports, updates
+from scriptorium.operators import admit, audit, backlog, batches, extract, history, merge, reports, reuse, timeline, updates
 from scriptorium.plans.backfill import backfill, backfill_until_stable as _until_stable
 from scriptorium.plans.ingest import ingest, register_documents, store_uploads
 from scriptorium.schema import (
@@ -510,3 +510,44 @@ def flaky_model_replies(spark: SparkSession, folder: str) -> DataFrame:
     attempts = replies.select(F.col("volume_path").alias("_path"), F.col("attempt").alias("attempts"))
     rows = merged.join(attempts, strip_file_scheme(merged.volume_path) == F.col("_path"), "left")
     return save(rows.select(*LEDGER_COLUMNS, "attempts"), "retried-ledger")
+
+
+# -- planning and looking back -------------------------------------------------
+
+def plan_backfill_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """All files that await text, split into 64 batches of nearly equal bytes, so that separate
+    runs share the backlog evenly."""
+    media, ledger = read_table(spark, folder, "media"), read_table(spark, folder, "ledger")
+    return batches.plan_batches(audit.pending_files(media, ledger), 64)
+
+
+def document_list_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole document list, newest first, in pages of 50; written in order, so that reading
+    one page opens only the part that holds it."""
+    pages = batches.document_pages(read_table(spark, folder, "ledger"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return save(pages.repartitionByRange(tasks, "page").sortWithinPartitions("position"), "pages")
+
+
+def reuse_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that await text take the finished text of documents whose files hold the same
+    bytes; the new ledger, written to a new location."""
+    return save(reuse.reuse_transcripts(read_table(spark, folder, "media"), read_table(spark, folder, "ledger")), "reused-ledger")
+
+
+def status_at_request(spark: SparkSession, folder: str) -> DataFrame:
+    """What each get request's sender could see: the latest status sent by that moment."""
+    return timeline.status_at_request(read_table(spark, folder, "doc_requests"), read_table(spark, folder, "status_updates"))
+
+
+def document_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's periods of one status, to look up any past moment; written to a new
+    location."""
+    tables = (read_table(spark, folder, name) for name in ("ledger", "outcomes", "status_updates"))
+    return save(timeline.status_history(*tables), "status-history")
+
+
+def failure_templates(spark: SparkSession, folder: str) -> DataFrame:
+    """Failure messages of documents and services by cause, whatever numbers, ids and paths they
+    name."""
+    return reports.failure_templates(read_table(spark, folder, "ledger"), read_table(spark, folder, "recorded_replies"))

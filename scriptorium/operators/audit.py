@@ -98,13 +98,11 @@ def validate_ledger_rows(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, good
 
 
-def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Stored files of an allowed type still awaiting extraction, counted per
-    (route, state).  state is 'new' when no ledger row has the path, else the
-    first of processing, error, failed, completed (with empty text) or null
-    among its rows."""
+def pending_files(media: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Stored files of an allowed type without finished text (``path`` and
+    ``length`` as listed, ``_type``), and what the ledger's rows for them say."""
     files = media.select(
-        strip_file_scheme("path").alias("_path"), F.col("length"),
+        "path", strip_file_scheme("path").alias("_path"), F.col("length"),
         file_suffix(F.regexp_extract(F.col("path"), r"([^/]*)$", 1)).alias("_type"),
     ).where(F.col("_type").isin(*ALLOWED_TYPES))
     status = F.col("parse_status")
@@ -116,7 +114,14 @@ def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
         F.bool_or(status == FAILED).alias("_failed"),
         F.bool_or(status == COMPLETED).alias("_completed"),
     )
-    joined = files.join(rows, "_path", "left").where(~F.coalesce(F.col("_done"), F.lit(False)))
+    return files.join(rows, "_path", "left").where(~F.coalesce(F.col("_done"), F.lit(False)))
+
+
+def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Stored files of an allowed type still awaiting extraction, counted per
+    (route, state).  state is 'new' when no ledger row has the path, else the
+    first of processing, error, failed, completed (with empty text) or null
+    among its rows."""
     state = (
         F.when(F.col("_known").isNull(), F.lit("new"))
         .when(F.col("_processing"), F.lit(PROCESSING))
@@ -124,7 +129,7 @@ def pending_work_by_route(media: DataFrame, ledger: DataFrame) -> DataFrame:
         .when(F.col("_failed"), F.lit(FAILED))
         .when(F.col("_completed"), F.lit(COMPLETED))
     )
-    return joined.groupBy(route_of("_type").alias("route"), state.alias("state")).agg(
+    return pending_files(media, ledger).groupBy(route_of("_type").alias("route"), state.alias("state")).agg(
         F.count(F.lit(1)).cast("bigint").alias("files"),
         F.sum("length").cast("bigint").alias("bytes"),
     )

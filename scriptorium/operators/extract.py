@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
@@ -149,6 +149,12 @@ def extract_audio(df: DataFrame, extractor: Backend, content_col: str = "content
 FILES_PER_TASK = 64
 
 
+def task_count(spark: SparkSession, files: int, files_per_task: int = FILES_PER_TASK) -> int:
+    """How many tasks should share so many files: every core has work when there
+    are files enough, and tasks stay short as the count grows."""
+    return max(1, min(files, max(2 * spark.sparkContext.defaultParallelism, -(-files // files_per_task))))
+
+
 def spread_files(files: DataFrame, count: int, key: str = "volume_path",
                  files_per_task: int = FILES_PER_TASK) -> DataFrame:
     """Deal a table of ``count`` file paths over the cluster before extraction.
@@ -157,8 +163,7 @@ def spread_files(files: DataFrame, count: int, key: str = "volume_path",
     each stands for a model call.  Uses every core when there are files enough,
     and more, shorter tasks as the count grows.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(1, min(count, max(2 * cores, -(-count // files_per_task)))), key)
+    return files.repartition(task_count(files.sparkSession, count, files_per_task), key)
 
 
 def extract_text(df: DataFrame, backends: Mapping[str, Backend], route_col: str = "route",

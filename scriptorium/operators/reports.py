@@ -155,6 +155,35 @@ def error_message_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
+def message_template(reason: Column | str) -> Column:
+    """A message with every word that holds a digit or a '/' replaced by '*',
+    neighbouring ones by a single '*'.  Spaces and tabs part words."""
+    reason = F.col(reason) if isinstance(reason, str) else reason
+    words = F.filter(F.split(reason, "[ \t]+"), lambda word: word != "")
+    general = F.array_join(F.transform(words, lambda word: F.when(word.rlike("[0-9/]"), "*").otherwise(word)), " ")
+    return F.regexp_replace(general, r"(?<![^ ])\*(?: \*)+(?![^ ])", "*")
+
+
+def failure_templates(ledger: DataFrame, replies: DataFrame) -> DataFrame:
+    """Failures of documents and of service replies by cause: messages that
+    differ only in numbers, ids or paths have one template.
+
+    Counts ledger rows, replies (copies once) and distinct reasons, and gives the
+    smallest reason as an example.  Messages are counted by reason first, so a very
+    frequent one is a single row for each task by the time they meet.
+    """
+    failed = ledger.where(F.col("parse_status").isin("error", "failed")).select(
+        last_reason_line("parse_metadata").alias("reason"), F.lit(1).alias("documents"), F.lit(0).alias("replies")
+    )
+    once = replies.where("errorMessage IS NOT NULL").select("volume_path", "service", "model_version", "errorMessage").distinct()
+    answered = once.select(last_reason_line("errorMessage").alias("reason"), F.lit(0).alias("documents"), F.lit(1).alias("replies"))
+    reasons = failed.unionByName(answered).groupBy("reason").agg(F.sum("documents").alias("documents"), F.sum("replies").alias("replies"))
+    return reasons.groupBy(message_template("reason").alias("template")).agg(
+        F.sum("documents").alias("documents"), F.sum("replies").alias("replies"),
+        F.count("*").alias("reasons"), F.min("reason").alias("example"),
+    )
+
+
 def daily_ingest_counts(ledger: DataFrame) -> DataFrame:
     """Rows, outcomes and extracted characters per UTC day and route."""
     status = F.col("parse_status")
@@ -378,6 +407,23 @@ WHERE parse_status = 'processing'
   AND epoch_us(TIMESTAMPTZ '2024-07-01 00:00:00+00') - epoch_us(upload_timestamp) >= 300000000
 """
 
+FAILURE_TEMPLATES_SQL = r"""
+WITH m AS (
+  SELECT parse_metadata AS m, 1 AS d, 0 AS r FROM ledger WHERE parse_status IN ('error', 'failed')
+  UNION ALL
+  SELECT errorMessage, 0, 1 FROM (SELECT DISTINCT volume_path, service, model_version, errorMessage
+    FROM recorded_replies WHERE errorMessage IS NOT NULL)
+), w AS (
+  SELECT coalesce(trim(list_filter(string_split(m, chr(10)), lambda x: trim(x) <> '')[-1]), '') AS reason, d, r FROM m
+), t AS (
+  SELECT *, list_transform(list_filter(regexp_split_to_array(reason, '[ \t]+'), lambda x: x <> ''),
+    lambda x: CASE WHEN regexp_matches(x, '[0-9/]') THEN '*' ELSE x END) AS words FROM w
+)
+SELECT array_to_string(list_filter(words, lambda x, i: x <> '*' OR i = 1 OR words[i - 1] <> '*'), ' ') AS template,
+  sum(d)::BIGINT AS documents, sum(r)::BIGINT AS replies, count(DISTINCT reason)::BIGINT AS reasons, min(reason) AS example
+FROM t GROUP BY 1
+"""
+
 ERROR_SUMMARY_SQL = r"""
 WITH f AS (
   SELECT parse_status, file_type,

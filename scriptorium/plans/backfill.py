@@ -27,7 +27,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +35,10 @@ from scriptorium.backends import Backend
 from scriptorium.functions.paths import strip_file_scheme
 from scriptorium.functions.routes import route_of_suffix
 from scriptorium.operators.backlog import attach_content, find_unprocessed
-from scriptorium.operators.extract import batch_status, extract_text, spread_files
+from scriptorium.operators.batches import deal_by_bytes
+from scriptorium.operators.extract import batch_status, extract_text, spread_files, task_count
 from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, changed_rows, merge_results
+from scriptorium.operators.reuse import add_digests, extract_once
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.media import list_media
@@ -88,7 +89,8 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
              insert_type: str | None = ".mp3", state: str | None = None, waves: int | None = None,
              wave_files: int = WAVE_FILES,
              max_waves: int | None = None, change_log: bool = False, count_changes: bool = False,
-             overwrite_empty: bool = False, store: StoreMount | None = None) -> BackfillRun:
+             overwrite_empty: bool = False, store: StoreMount | None = None,
+             once_per_content: bool = False) -> BackfillRun:
     """Run one backfill.
 
     ``model`` is the speech backend, or a mapping of 'speech', 'extractor'
@@ -107,8 +109,15 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     and the listing's ``content`` column is never scanned; without it, the
     bytes come from the listing's ``content`` column, and each wave takes whole
     files of the listing, so that no byte is scanned twice.  A file that has gone
-    from the store by then changes nothing.
+    from the store by then changes nothing.  With ``store`` and
+    ``once_per_content``, files with equal bytes share one model call; every
+    pending file is read once more for that.
+
+    The new ledger is written with a column ``action``, which tells what happened
+    to each row; ``open_ledger`` and ``BackfillRun.ledger`` leave it out.
     """
+    if once_per_content and store is None:
+        raise ValueError("once_per_content needs a store to read files from")
     spark = media.sparkSession
     suffixes = tuple(suffixes)
     backends = _speech_backends(model)
@@ -118,27 +127,26 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
         media = media.withColumn("part", _listing_part(media))
     else:
         media = media.withColumn("part", F.xxhash64(strip_file_scheme("path")))
-    pending = find_unprocessed(list_media(media, suffixes, keep=["part"]), ledger, done_type)
+    keep = ["part"] if store is None else ["part", "length"]
+    pending = find_unprocessed(list_media(media, suffixes, keep=keep), ledger, done_type)
     saved = committed_folders(state, "results-")
     if saved:
         done_results = spark.read.parquet(*saved).select("volume_path")
         todo = pending.join(done_results, "volume_path", "left_anti")
     else:
         todo = pending
-    # Count first and write nothing when nothing is pending; otherwise save
-    # the pending paths (from the cache) so every wave reads a fixed list.
-    cached = todo.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pending_count = cached.count()
-        total_pending = pending_count + sum(spark.read.parquet(p).count() for p in saved)
-        log.info("backfill: %d files pending, %d already extracted",
-                 pending_count, total_pending - pending_count)
-        if total_pending == 0:
-            return BackfillRun(ledger, 0, 0, 0, 0, True, None)
-        if pending_count:
-            todo = write_new(cached, f"{state}/pending-{uuid.uuid4().hex}")
-    finally:
-        cached.unpersist()
+    # Write nothing when nothing is pending; otherwise every wave reads a fixed list.
+    pending_count = 0
+    if not todo.isEmpty():
+        if once_per_content:
+            todo = add_digests(spread_files(todo, todo.count()), store)
+            todo = todo.withColumn("part", F.xxhash64(F.coalesce("digest", "volume_path")))
+        todo = write_new(todo, f"{state}/pending-{uuid.uuid4().hex}")
+        pending_count = todo.count()
+    total_pending = pending_count + sum(spark.read.parquet(p).count() for p in saved)
+    log.info("backfill: %d files pending, %d already extracted", pending_count, total_pending - pending_count)
+    if total_pending == 0:
+        return BackfillRun(ledger, 0, 0, 0, 0, True, None)
 
     if waves is None:
         waves = -(-pending_count // max(1, wave_files))
@@ -151,8 +159,12 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
         in_wave = F.pmod("part", F.lit(waves)) == wave
         paths = todo.where(in_wave).select("volume_path")
         if store is not None:
-            files = spread_files(paths, -(-pending_count // waves)).withColumn("route", route)
-            extracted = extract_text(files, backends, keep=["volume_path", "route"], store=store)
+            files = todo.where(in_wave).drop("part").withColumn("route", route)
+            if once_per_content:
+                extracted = extract_once(files, backends, store)
+            else:
+                files = deal_by_bytes(files, task_count(spark, -(-pending_count // waves)))
+                extracted = extract_text(files, backends, keep=["volume_path", "route"], store=store)
             extracted = extracted.where(~F.col("errorMessage").eqNullSafe(FILE_GONE))
         else:
             files = attach_content(paths, media.where(in_wave), paths.count()).withColumn("route", route)
@@ -164,28 +176,22 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     saved = committed_folders(state, "results-")
     results = spark.read.parquet(*saved).select(*_RESULT_COLUMNS)
     merged = merge_results(ledger, results, now, file_type=insert_type,
-                           overwrite_empty=overwrite_empty, keep_before=True)
-    # The merge is read three times (ledger, counts, change log); keep it
-    # cached instead of recomputing the joins.  Lost blocks are recomputed
-    # from the saved results, never by calling the model again.
-    merged = merged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        location = f"{state}/ledger-{uuid.uuid4().hex}"
-        new_ledger = write_new(as_ledger(merged.select(*LEDGER_COLUMNS)), location)
-        counts = merged.agg(
-            F.count_if(F.col("action") == INSERT).alias("ins"),
-            F.count_if(F.col("action") == UPDATE).alias("upd"),
-        ).first()
-        log_location = None
-        changed = 0
-        if change_log:
-            log_location = f"{location}-changes"
-            changes = write_new(change_log_of_merge(merged), log_location)
-            changed = changes.count()
-        elif count_changes:
-            changed = changed_rows(merged).count()
-    finally:
-        merged.unpersist()
+                           overwrite_empty=overwrite_empty, keep_before=change_log or count_changes)
+    # Written once, with what happened to each row: the counts read that column alone.
+    location = f"{state}/ledger-{uuid.uuid4().hex}"
+    merged = write_new(as_ledger(merged, [c for c in merged.columns if c not in LEDGER_COLUMNS]), location)
+    new_ledger = merged.select(*LEDGER_COLUMNS)
+    counts = merged.agg(
+        F.count_if(F.col("action") == INSERT).alias("ins"),
+        F.count_if(F.col("action") == UPDATE).alias("upd"),
+    ).first()
+    log_location = None
+    changed = 0
+    if change_log:
+        log_location = f"{location}-changes"
+        changed = write_new(change_log_of_merge(merged), log_location).count()
+    elif count_changes:
+        changed = changed_rows(merged).count()
     log.info("backfill: inserted %d rows, updated %d rows", counts["ins"], counts["upd"])
     return BackfillRun(new_ledger, total_pending, int(counts["ins"]), int(counts["upd"]), changed,
                        True, location, log_location)

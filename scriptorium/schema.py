@@ -81,6 +81,16 @@ MODEL_REPLIES_SCHEMA = StructType(
     ]
 )
 
+RECORDED_REPLIES_SCHEMA = StructType(
+    [
+        StructField("volume_path", StringType()),
+        StructField("service", StringType()),
+        StructField("model_version", LongType()),
+        StructField("reply", StringType()),
+        StructField("errorMessage", StringType()),
+    ]
+)
+
 OUTCOMES_SCHEMA = StructType(
     [
         StructField("statement_id", StringType()),
@@ -119,6 +129,7 @@ TABLE_SCHEMAS = {
     "predictions": PREDICTIONS_SCHEMA,
     "model_results": MODEL_RESULTS_SCHEMA,
     "model_replies": MODEL_REPLIES_SCHEMA,
+    "recorded_replies": RECORDED_REPLIES_SCHEMA,
     "outcomes": OUTCOMES_SCHEMA,
     "status_updates": STATUS_UPDATES_SCHEMA,
     "doc_requests": DOC_REQUESTS_SCHEMA,

@@ -33,13 +33,15 @@ from scriptorium.operators.extract import batch_status, extract_text, spread_fil
 from scriptorium.operators.merge import merge_results
 from scriptorium.operators.reports import stats_columns
 from scriptorium.plans.ingest import extract_stored, new_ledger_rows
-from scriptorium.schema import FINAL_STATES, LEDGER_COLUMNS, LEDGER_SCHEMA
+from scriptorium.schema import FINAL_STATES, LEDGER_COLUMNS, LEDGER_SCHEMA, PARSE_TIMEOUT_SECONDS
 from scriptorium.sources.ledger import as_ledger
 from scriptorium.sources.store import StoreMount, store_media
 from scriptorium.sources.tables import file_of_uri
 from scriptorium.streaming.epochs import EpochTable, drain
+from scriptorium.streaming.timeouts import TIMED_OUT, TIMER_STORE, timed_out_jobs
 
 BatchHook = Callable[[int], None]
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
 
 def _run(stream: DataFrame, sink, state: str, output_mode: str = "append",
@@ -106,25 +108,46 @@ _REPORT_SCHEMA = StructType([
 ])
 
 
-def settle_jobs_stream(outcomes_stream: DataFrame, state: str, available_now: bool = True) -> StreamingQuery:
-    """Hold, per document, its earliest final report seen so far (by
-    polled_at, then statement_id); non-final reports never enter state."""
-    finals = outcomes_stream.where(F.col("state").isin(*FINAL_STATES))
-    first = finals.groupBy("document_id").agg(
-        F.min(F.struct("polled_at", "statement_id", "state", "result", "error")).alias("_r")
-    ).select("document_id", "_r.*")
-    table = EpochTable(f"{state}/finals")
-    return _run(first, lambda df, epoch: table.write(df, epoch), state, "update", available_now)
+def settle_jobs_stream(outcomes_stream: DataFrame, state: str, available_now: bool = True,
+                       timeout_s: int = PARSE_TIMEOUT_SECONDS) -> StreamingQuery:
+    """Record final reports as they come, and jobs that time out as time passes.
+
+    Only documents with an open job are held in the state store (see
+    ``timeouts``).  Final reports need no state: each is recorded, and the
+    earliest one counts when the ledger is read, however late it came.
+    """
+    finals = outcomes_stream.where(F.col("state").isin(*FINAL_STATES)).select(*_REPORT_SCHEMA.names)
+    timeouts = timed_out_jobs(outcomes_stream, timeout_s).select(
+        "document_id", F.col("deadline").alias("polled_at"), F.lit(None).cast("string").alias("statement_id"),
+        F.lit(TIMED_OUT).alias("state"), *(F.lit(None).cast("string").alias(c) for c in ("result", "error")),
+    )
+    table = EpochTable(f"{state}/reports")
+    spark = outcomes_stream.sparkSession
+    before = spark.conf.get(_STORE_SETTING)
+    spark.conf.set(_STORE_SETTING, TIMER_STORE)  # a query keeps the settings it started with
+    try:
+        return _run(finals.unionByName(timeouts), lambda df, epoch: table.write(df, epoch), state, "append", available_now)
+    finally:
+        spark.conf.set(_STORE_SETTING, before)
+
+
+def _reports(spark: SparkSession, state: str) -> DataFrame:
+    return EpochTable(f"{state}/reports").read(spark, _REPORT_SCHEMA)
+
+
+def timeouts_so_far(spark: SparkSession, state: str) -> DataFrame:
+    """Documents whose job has timed out, with the ``deadline`` it missed, and
+    for which no final report has come since."""
+    reports = _reports(spark, state)
+    late = reports.where(F.col("state") == TIMED_OUT).groupBy("document_id").agg(F.min("polled_at").alias("deadline"))
+    return late.join(reports.where(F.col("state") != TIMED_OUT), "document_id", "left_anti")
 
 
 def settled_ledger_view(ledger: DataFrame, state: str, now) -> DataFrame:
     """The ledger settled by the recorded final reports, with a timeout pass
     at ``now`` for jobs that never finished."""
-    recorded = EpochTable(f"{state}/finals").read(ledger.sparkSession, _REPORT_SCHEMA)
-    finals = recorded.groupBy("document_id").agg(
-        F.min(F.struct("polled_at", "statement_id", "state", "result", "error")).alias("_r")
-    ).select("document_id", "_r.state", "_r.result", "_r.error")
-    return updates.settle_with_reports(ledger, finals, now)
+    finals = updates.first_reports(_reports(ledger.sparkSession, state), FINAL_STATES)
+    return updates.settle_with_reports(ledger, finals.select("document_id", "state", "result", "error"), now)
 
 
 # -- page counters -----------------------------------------------------------

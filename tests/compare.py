@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["ledger", "media", "uploads", "parse_trees", "predictions", "model_results", "outcomes",
-          "status_updates", "doc_requests"]
+          "status_updates", "doc_requests", "recorded_replies"]
 
 
 def _norm(v):
