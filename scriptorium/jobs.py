@@ -146,8 +146,7 @@ def find_unprocessed_audio(spark: SparkSession, folder: str) -> DataFrame:
 def attach_media_content(spark: SparkSession, folder: str) -> DataFrame:
     """The bytes of each pending MP3 path; paths whose file has gone drop out."""
     media = read_table(spark, folder, "media")
-    pending = save(find_unprocessed_audio(spark, folder), "pending")
-    return backlog.attach_content(pending, media, pending.count())
+    return backlog.attach_content(find_unprocessed_audio(spark, folder), media)
 
 
 # -- extraction --------------------------------------------------------------
@@ -203,11 +202,14 @@ def first_prediction_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _transcribe_uploads(spark: SparkSession, folder: str, types, name: str) -> DataFrame:
-    # Other types' bytes are dropped before one upload per key is chosen.
+    # Bytes are written to a store where they are read, and one upload per key is
+    # chosen by its metadata, so no byte is shuffled and no key is sent twice.
     uploads = read_table(spark, folder, "uploads").where(file_suffix("filename").isin(*types))
-    rows = admit.route_media(admit.admitted_uploads(uploads, ["content"]))
-    out = extract.extract_text(rows, ALL_BACKENDS, keep=["upload_key", "document_id", "route"])
-    return save(out.select("upload_key", "document_id", *extract.online_status()), name)
+    mount = work_mount(spark, name)
+    stored = admit.route_media(store_uploads(uploads, mount, new_location(spark, f"{name}-report")))
+    files = extract.spread_files(stored.select("upload_key", "document_id", "volume_path", "route"), stored.count())
+    out = extract.extract_text(files, ALL_BACKENDS, keep=["upload_key", "document_id", "route"], store=mount)
+    return save(out.select("upload_key", "document_id", *extract.online_status()), f"{name}-texts")
 
 
 def transcribe_audio_uploads(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +40,7 @@ from scriptorium.operators.merge import INSERT, UPDATE, change_log_of_merge, cha
 from scriptorium.operators.reuse import add_digests, extract_once
 from scriptorium.schema import AUDIO_TYPES, LEDGER_COLUMNS
 from scriptorium.sources.ledger import as_ledger
-from scriptorium.sources.media import list_media
+from scriptorium.sources.media import list_media, listing_part
 from scriptorium.sources.store import FILE_GONE, StoreMount
 from scriptorium.sources.tables import committed_folders, new_location, write_new
 
@@ -69,17 +68,6 @@ class BackfillRun:
     change_log_location: str | None = None
 
 
-def _listing_part(media: DataFrame) -> Column:
-    """A number for each row of a listing, the same for all rows of one listing
-    file, so that Spark opens only the files that hold a wanted number.  A
-    listing that isn't read from files has a number per path."""
-    try:
-        media.select("_metadata.file_path")
-    except AnalysisException:
-        return F.xxhash64(strip_file_scheme("path"))
-    return F.xxhash64("_metadata.file_path")
-
-
 def _speech_backends(model: Backend | Mapping[str, Backend]) -> dict[str, Backend]:
     return dict(model) if isinstance(model, Mapping) else {"speech": model}
 
@@ -124,7 +112,7 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
     state = state or new_location(spark, "backfill")
 
     if store is None:
-        media = media.withColumn("part", _listing_part(media))
+        media = media.withColumn("part", listing_part(media))
     else:
         media = media.withColumn("part", F.xxhash64(strip_file_scheme("path")))
     keep = ["part"] if store is None else ["part", "length"]
@@ -167,7 +155,7 @@ def backfill(media: DataFrame, ledger: DataFrame, model: Backend | Mapping[str,
                 extracted = extract_text(files, backends, keep=["volume_path", "route"], store=store)
             extracted = extracted.where(~F.col("errorMessage").eqNullSafe(FILE_GONE))
         else:
-            files = attach_content(paths, media.where(in_wave), paths.count()).withColumn("route", route)
+            files = attach_content(paths, media.where(in_wave)).withColumn("route", route)
             extracted = extract_text(files, backends, keep=["volume_path", "route"])
         results = extracted.select("volume_path", *batch_status())
         write_new(results, f"{state}/results-{wave:05d}-{uuid.uuid4().hex}")

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.functions.paths import base_name, has_suffix, strip_file_scheme
 from scriptorium.schema import MEDIA_SCHEMA
+from scriptorium.sources.tables import save
+
+# Keys that are broadcast at once to a scan of file contents.
+BROADCAST_KEYS = 500_000
 
 
 def scan_media(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -52,3 +58,35 @@ def list_media(media: DataFrame, suffixes: Iterable[str] = (".mp3",), keep: Iter
     return media.where(has_suffix("path", tuple(suffixes))).select(
         strip_file_scheme("path").alias("volume_path"), *keep
     )
+
+
+def listing_part(files: DataFrame) -> Column:
+    """A number for each row of a listing, the same for all rows of one listing
+    file, so that Spark opens only the files that hold a wanted number.  A
+    listing that isn't read from files has a number per row."""
+    try:
+        files.select("_metadata.file_path")
+    except AnalysisException:
+        return F.xxhash64(*(c for c in files.columns if c != "content"))
+    return F.xxhash64("_metadata.file_path")
+
+
+def join_in_place(files: DataFrame, keys: DataFrame, on: str, at_once: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of ``files`` that match the rows of ``keys`` on one column, with
+    the columns of both.  ``files`` holds file contents, which are never shuffled.
+
+    Up to ``at_once`` keys are broadcast.  More are broadcast in groups: first
+    keys alone are matched to find out which listing files hold them, then every
+    group of listing files is scanned against its own keys.
+    """
+    keys = save(keys, "keys")
+    groups = -(-keys.count() // at_once)
+    if groups <= 1:
+        return files.join(F.broadcast(keys), on)
+    files = files.withColumn("_group", F.pmod(listing_part(files), F.lit(groups)))
+    placed = save(keys.join(files.select(on, "_group").distinct(), on), "placed-keys")
+    found = [
+        files.where(F.col("_group") == g).drop("_group").join(F.broadcast(placed.where(F.col("_group") == g).drop("_group")), on)
+        for g in range(groups)
+    ]
+    return reduce(DataFrame.unionByName, found)

@@ -35,6 +35,7 @@ from scriptorium.operators.reports import stats_columns
 from scriptorium.plans.ingest import extract_stored, new_ledger_rows
 from scriptorium.schema import FINAL_STATES, LEDGER_COLUMNS, LEDGER_SCHEMA, PARSE_TIMEOUT_SECONDS
 from scriptorium.sources.ledger import as_ledger
+from scriptorium.sources.media import join_in_place
 from scriptorium.sources.store import StoreMount, store_media
 from scriptorium.sources.tables import file_of_uri
 from scriptorium.streaming.epochs import EpochTable, drain
@@ -284,10 +285,6 @@ _WRITTEN_SCHEMA = StructType([
     StructField("error", StringType()),
 ])
 
-# Largest number of new upload keys in one micro-batch that is broadcast to
-# the re-read of their source files; above it the join shuffles instead.
-BROADCAST_KEYS = 500_000
-
 
 def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], now, mount: StoreMount,
                   state: str, available_now: bool = True, after_batch: BatchHook | None = None
@@ -326,12 +323,9 @@ def ingest_stream(uploads_stream: DataFrame, backends: Mapping[str, Backend], no
             sources = [file_of_uri(r["_source"]) for r in fresh.select("_source").distinct().collect()]
             if not sources:
                 return spark.createDataFrame([], _WRITTEN_SCHEMA)
-            side = fresh.select("upload_key", "volume_path")
-            if fresh.count() <= BROADCAST_KEYS:
-                side = F.broadcast(side)
             rows = spark.read.schema(schema).parquet(*sources).select("upload_key", "content")
-            return store_media(rows.join(side, "upload_key").select("upload_key", "volume_path", "content"),
-                               mount)
+            rows = join_in_place(rows, fresh.select("upload_key", "volume_path"), "upload_key")
+            return store_media(rows.select("upload_key", "volume_path", "content"), mount)
 
         per_row = written_t.stage(epoch, written, schema=_WRITTEN_SCHEMA, spark=spark)
 
