@@ -9,8 +9,9 @@ node holds, without replacement, so each source's part of a half follows the
 multivariate hypergeometric distribution and block counts stay exact.  Inside a
 shard, documents get a shuffled order.
 
-Texts are never moved or sorted: a document finds its block's fate in a small
-table.
+A source has blocks by its number of documents, so that even among very many
+sources a large one reaches every shard in proportion.  Texts are never sorted: a
+document finds its fate in a table with one row for each source.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from scriptorium.sources.tables import save
 
 # Most times that a mix may repeat a source.
 MOST_PASSES = 3
-# Blocks over all sources; their table has at most this many rows, or one per source.
+# Blocks that all sources share by their numbers of documents, and the least for
+# each shard that a source gets beyond its part, if it has as many documents.
 BLOCKS = 8_192
+BLOCKS_PER_SHARD = 4
 WORDS = r"[^\x20\x09-\x0D]+"
 
 
@@ -98,13 +101,14 @@ def mix_sources(docs: DataFrame, weights: list[float], shards: int = 8, seed: in
         docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")),
         "sizes",
     ).withColumn("order", F.xxhash64("id", F.lit(seed)))
-    targets = save(
-        source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most_passes),
-        "targets",
-    )
+    counted = save(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("docs")), "sources")
+    part = F.ceil(BLOCKS * F.col("docs") / F.sum("docs").over(Window.partitionBy()))
+    number = F.least("docs", F.greatest(part, F.lit(BLOCKS_PER_SHARD * shards))).cast("int")
+    targets = save(_same_source(
+        source_targets(counted, weights, most_passes), counted.select("source", number.alias("blocks"))
+    ), "targets")
     # Each pass takes blocks in the order of their numbers, which are hashes.
-    per_source = max(1, BLOCKS // max(1, targets.count()))
-    sizes = sizes.withColumn("block", F.pmod("order", F.lit(per_source)))
+    sizes = _same_source(sizes, targets.select("source", "blocks")).withColumn("block", F.pmod("order", "blocks"))
     before = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         sizes.groupBy("source", "block").agg(F.sum("size").alias("words"))
@@ -142,18 +146,22 @@ def mix_sources(docs: DataFrame, weights: list[float], shards: int = 8, seed: in
     dealt = deal_to_shards(slots, shards, seed).groupBy("source", "block").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pass", "shard"))), lambda x: x["shard"]).alias("shards")
     )
-    fate = _same_source(_same_source(plan.select("source", "block", "source_size", "target", "passes"), dealt, "block"), cuts, how="left")
+    every = targets.select("source", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    by_block = _same_source(every, dealt, "block", how="left").groupBy("source").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("block", "shards"))), lambda x: x["shards"]).alias("shards")
+    )
+    fate = _same_source(_same_source(targets.withColumn("passes", passes.cast("int")), by_block), cuts, how="left")
     fate = save(fate.select(F.struct(*fate.columns).alias("fate")), "fates")
-    if fate.count() <= 2 * BLOCKS:
+    if (targets.agg(F.sum("blocks")).first()[0] or 0) <= 4 * BLOCKS:
         fate = F.broadcast(fate)
 
-    block = F.pmod(order, F.lit(per_source))
-    mine = F.col("fate.source").eqNullSafe(F.col(source_col)) & (F.col("fate.block") == block)
+    block = F.pmod(order, F.col("fate.blocks"))
+    mine = F.col("fate.source").eqNullSafe(F.col(source_col))
     last = _drawn(block, order, "fate.")
     swapped = F.coalesce(F.col("fate.swap") == F.col(id_col), F.lit(False))
     times = F.col("fate.passes") + F.when(last != swapped, 1).otherwise(0)
     copies = F.transform(
-        F.slice("fate.shards", 1, times),
+        F.slice(F.get("fate.shards", block), 1, times),
         lambda shard, i: F.struct(shard.alias("shard"), F.xxhash64(F.col(id_col), shard, i).alias("position")),
     )
     mix = F.struct(word_count(F.col(text_col)).alias("size"), F.col("fate.source_size").alias("source_size"),

@@ -97,6 +97,15 @@ def test_taken_words_meet_targets(spark, hot):
     assert in_mix_order(mixed(docs)).count() == sum(len(r.mix.copies) for r in found)
 
 
+def test_a_large_source_reaches_all_shards_among_very_many_small_ones(spark):
+    small = spark.range(5_000).selectExpr("id AS doc_id", "concat('site', id) AS source", "'one two' AS text")
+    large = spark.range(10_000, 30_000).selectExpr("id AS doc_id", "'large' AS source", "'one two' AS text")
+    taken = mixed(small.union(large)).select("source", F.explode("mix.copies").alias("copy"))
+    found = {r.shard: r.n for r in taken.where("source = 'large'").groupBy("copy.shard").agg(F.count("*").alias("n")).collect()}
+    assert len(found) == 8 and min(found.values()) > 0.8 * sum(found.values()) / 8
+    assert taken.where("source <> 'large'").select("copy.shard").distinct().count() == 8
+
+
 def test_mixes_of_odd_tables(spark):
     schema = "doc_id long, source string, text string"
     assert mixed(spark.createDataFrame([], schema)).count() == 0
