@@ -19,6 +19,10 @@ from scriptorium.llm.terms import BITS, Adam, batches, informative, labelled_fea
 
 FACTORS = 6
 STEPS = 400
+# Pairs are sought among so many of the most frequent terms, and count from so
+# many standard errors on: of half a million pairs, chance brings hardly one that far.
+PAIR_TERMS = 1_000
+PAIR_DEVIATION = 6.0
 
 
 @dataclass
@@ -54,12 +58,37 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def interacting(docs: np.ndarray, features: np.ndarray, target: np.ndarray, size: int) -> np.ndarray:
+    """Features that tell something together with another one: where both or
+    neither stand in a text, the mean ``target`` is not what either alone would
+    make it.  Terms that tell nothing by themselves are found as well."""
+    seen = np.bincount(features, minlength=size)
+    rare = np.minimum(seen, len(target) - seen)  # a term of nearly all texts tells as little as one of hardly any
+    frequent = np.argsort(-rare, kind="stable")[:PAIR_TERMS]
+    frequent = frequent[rare[frequent] >= 5]
+    column = np.full(size, -1)
+    column[frequent] = np.arange(len(frequent))
+    held = column[features] >= 0
+    there = np.zeros((len(target), len(frequent)), dtype=np.float32)
+    there[docs[held], column[features[held]]] = 1
+    share = there.mean(axis=0)
+    there -= share
+    joint = there.T @ (there * (target - target.mean()).astype(np.float32)[:, None])
+    spread = np.sqrt(share * (1 - share))
+    error = np.outer(spread, spread) * np.sqrt(len(target)) * max(target.std(), 1e-9)
+    np.fill_diagonal(joint, 0)
+    return frequent[(np.abs(joint) > PAIR_DEVIATION * error).any(axis=1)]
+
+
 def fit(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, seed: int = 0) -> FactorizationMachine:
     """A machine for documents given by their features.  With no documents it
     gives everything 0.5, with labels of one kind nearly that label."""
     n = len(toxic)
     rate = (toxic.sum() + 0.5) / (n + 1)
     numbers = informative(docs, features, toxic, 1 << BITS) if n else np.full(1 << BITS, -1)
+    if n:
+        kept = np.union1d(np.flatnonzero(numbers >= 0), interacting(docs, features, toxic, 1 << BITS))
+        numbers[kept] = np.arange(len(kept))
     held = numbers[features] >= 0
     docs, features = docs[held], numbers[features[held]]
     size = int(numbers.max()) + 1

@@ -34,20 +34,26 @@ def test_terms_are_hashed_alike_wherever_they_stand():
     assert [a.tolist() for a in term_features(texts, only)] == [[2], [0]]
 
 
-def test_toxicity_learns_what_single_terms_cannot_say(spark):
-    # Made-up rule: an insult is toxic only beside the mention of a group.
+def test_toxicity_learns_what_no_sum_of_terms_can_say(spark):
+    # Made-up rule: a text is toxic if it has both of two words or neither.
     rng, rows = random.Random(1), []
     for i in range(3000):
-        insult, group = rng.random() < 0.5, rng.random() < 0.5
-        words = rng.choices(FILLER, k=20) + ["rotters"] * insult + ["bluefolk"] * group
+        one, other = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices(FILLER, k=20) + ["rotters"] * one + ["bluefolk"] * other
         rng.shuffle(words)
-        rows.append((i, " ".join(words), int(insult and group)))
+        rows.append((i, " ".join(words), int(one == other)))
     docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows if r[0] % 3], "doc_id long, toxic int")
-    scored = add_toxicity(docs, learn_toxicity(docs, labels)).where("doc_id % 3 = 0").toPandas()
-    truth = np.array([rows[i][2] for i in scored["doc_id"]])
-    assert np.mean((scored["score"] >= 0.5) == truth) > 0.97
-    assert mean_rank(scored["score"].to_numpy(), truth) > 0.98
+    model = learn_toxicity(docs, labels)
+
+    def right():
+        scored = add_toxicity(docs, model).where("doc_id % 3 = 0").toPandas()
+        truth = np.array([rows[i][2] for i in scored["doc_id"]])
+        return np.mean((scored["score"] >= 0.5) == truth)
+
+    assert right() > 0.97
+    model.factors[:] = 0  # a sum of weights alone
+    assert right() < 0.8
 
 
 def graded_text(rng, grade):
