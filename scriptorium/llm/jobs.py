@@ -21,7 +21,7 @@ from scriptorium.llm.secret_scan import add_secrets
 from scriptorium.llm.sharding import even_topology, place_documents
 from scriptorium.llm.simhash import add_fingerprint, near_duplicates
 from scriptorium.llm.toxicity import add_toxicity, learn_toxicity
-from scriptorium.llm.url_filter import Rule, judge_urls, starter_labels
+from scriptorium.llm.url_filter import Rule, judge_urls, labels_from_rules
 from scriptorium.sources.tables import save, table_path
 
 # A text is rejected from this toxicity score on.
@@ -131,9 +131,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, score_col: str = "score")
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed or blocked: by the longest rule
-    that fits, else by what a model learnt from a small labelled table."""
+    that fits, else by a model that learnt from some of the addresses that
+    rules judge."""
     pages = _table(spark, folder, "pages").select("page_id", "url")
-    judged = judge_urls(pages, URL_RULES, starter_labels(spark))
+    labelled = save(labels_from_rules(pages, URL_RULES), "judged-urls")
+    judged = judge_urls(pages, URL_RULES, labelled)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -26,11 +26,14 @@ from scriptorium.llm.graph import connected_components, in_blocks, local_roots,
 from scriptorium.sources.tables import save
 
 SEED = 42
-# Fingerprints that one leaf should hold; a leaf with over four times as many is
-# compared block by block.
+# Fingerprints that are compared with one another, about.
 LEAF_ROWS = 2_000
-# Fingerprints that the driver builds the tree from.
+# Leaves of the tree that the driver grows, from a sample of so many
+# fingerprints.  Tasks grow the branches of large leaves.
+LEAVES = 128
 SAMPLE_ROWS = 50_000
+# A leaf with more fingerprints than this is shared by several tasks.
+TASK_ROWS = 250_000
 
 
 def text_fingerprint(text: str | None, words: int = 3) -> int:
@@ -125,8 +128,24 @@ def close_pairs(left: np.ndarray, right: np.ndarray, margin: int) -> tuple[np.nd
     return np.concatenate(i), np.concatenate(j)
 
 
-def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2,
-                    leaf_rows: int = LEAF_ROWS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def branch_pairs(points: np.ndarray, left: np.ndarray, right: np.ndarray, margin: int,
+                 leaf_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs at most ``margin`` bits apart, one marked in
+    ``left`` and the other in ``right``.  Many points are split by a tree of
+    their own, so the work stays near their number."""
+    step = max(1, len(points) // SAMPLE_ROWS)
+    tree = build_tree(np.unique(points[::step]), margin, max(16, leaf_rows // step))
+    i, j = [np.empty(0, int)], [np.empty(0, int)]
+    for _, held in leaves_of(tree, points, margin):
+        low, high = held[left[held]], held[right[held]]
+        a, b = close_pairs(points[low], points[high], margin)
+        i.append(low[a])
+        j.append(high[b])
+    return np.concatenate(i), np.concatenate(j)
+
+
+def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2, leaf_rows: int = LEAF_ROWS,
+                    sample_rows: int = SAMPLE_ROWS, task_rows: int = TASK_ROWS) -> DataFrame:
     """The id and ``fingerprint`` of each row of ``prints`` with
     ``component_id``: the smallest id reachable over links between fingerprints
     that differ in at most ``max_bits`` bits.
@@ -141,7 +160,7 @@ def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2
     sample = points.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(sample_rows)
     sample = sample.select("fingerprint").toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64)
     share = min(1.0, sample_rows / max(1, total))
-    tree = build_tree(sample, max_bits, max(16, int(leaf_rows * share)))
+    tree = build_tree(sample, max_bits, max(16, int(max(leaf_rows, total / LEAVES) * share)))
 
     def deal(batches):
         for batch in batches:
@@ -151,16 +170,14 @@ def near_duplicates(prints: DataFrame, id_col: str = "doc_id", max_bits: int = 2
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         nodes, block = group["fingerprint"].to_numpy(np.int64), group["block"].to_numpy()
-        held = nodes.view(np.uint64)
-        low, high = (np.flatnonzero(block == group[end].iloc[0]) for end in ("low", "high"))
-        i, j = close_pairs(held[low], held[high], max_bits)
-        root = local_roots(len(nodes), low[i], high[j])
+        low, high = (block == group[end].iloc[0] for end in ("low", "high"))
+        root = local_roots(len(nodes), *branch_pairs(nodes.view(np.uint64), low, high, max_bits, leaf_rows))
         linked = np.flatnonzero(root != np.arange(len(nodes)))
         return pd.DataFrame({"a": nodes[linked], "b": nodes[root[linked]]})
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    members = points.select("fingerprint").mapInPandas(deal, "fingerprint long, leaf long")
-    shards = in_blocks(save(members, "leaves"), ["leaf"], "fingerprint", 4 * leaf_rows)
+    members = points.select("fingerprint").repartition(tasks).mapInPandas(deal, "fingerprint long, leaf long")
+    shards = in_blocks(save(members, "leaves"), ["leaf"], "fingerprint", task_rows)
     shards = shards.repartition(tasks, "leaf", "low", "high")
     links = shards.groupBy("leaf", "low", "high").applyInPandas(compare, "a long, b long")
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")

@@ -1,7 +1,8 @@
 """Judging page addresses: listed hosts and paths first, a learnt model for the rest.
 
 The model is a logistic regression on hashed character n-grams of the host and
-the path.  It learns from a small table of addresses with verdicts.
+the path.  It learns from a small table of addresses with verdicts: judged by hand,
+or a sample of those that rules judge, whose taste it then carries on to the rest.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from typing import NamedTuple
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -19,21 +20,6 @@ GRAM = 4
 FEATURES = 1 << 14
 
 
-# Words of addresses that a start-up filter should block, and of ordinary ones.
-UNWANTED_WORDS = """
-    ads adserver banner bets betting bonus casino cheap click coupon crack dating doubleclick
-    free-spins gambling hot-singles jackpot keygen loan lottery mp3-free payday pharmacy pills poker
-    popup porn promo replica sex slots spyware torrent track tracker tracking viagra warez win-prize xxx
-""".split()
-ORDINARY_WORDS = """
-    about archive article blog book city clinic college council culture daily data docs engineering
-    example forum garden guide health help history home house institute journal kitchen language law
-    library lyrics magazine mail map market math media museum music nature news north notes paper people
-    photo physics press project public radio recipe research review river school science shop south sport
-    story student support teacher theatre travel university video weather wiki work world writing
-""".split()
-
-
 class Rule(NamedTuple):
     """Fits its host and that host's subdomains, where the path starts with ``path``."""
 
@@ -42,18 +28,6 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
-def starter_labels(spark: SparkSession) -> DataFrame:
-    """A small labelled table to begin with: made-up addresses around the words
-    above, each with its ``verdict``."""
-    shapes = [
-        "https://{}.example.com/en/", "http://www.{}-one.example.net/fr/31.html", "https://m.{}.example.org/de/7204",
-        "http://the{}.example.net/es/88/",
-    ]
-    words = [(w, "block") for w in UNWANTED_WORDS] + [(w, "allow") for w in ORDINARY_WORDS]
-    rows = [F.struct(F.lit(shape.format(w)).alias("url"), F.lit(v).alias("verdict")) for w, v in words for shape in shapes]
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
 def split_url(pages: DataFrame, url_col: str = "url") -> DataFrame:
     """``pages`` with ``host`` (A-Z lower-cased) and ``path`` of the address,
     without query and fragment; both are empty where it is null or has no
@@ -76,6 +50,14 @@ def matching_rule(rules: list[Rule]) -> Column:
     return found
 
 
+def labels_from_rules(pages: DataFrame, rules: list[Rule], url_col: str = "url", most_rows: int = 2_000) -> DataFrame:
+    """A table to learn from: at most ``most_rows`` distinct addresses of
+    ``pages`` that ``rules`` judge, each with its ``verdict``, chosen by a hash."""
+    judged = split_url(pages.select(url_col), url_col).select(url_col, matching_rule(rules)["verdict"].alias("verdict"))
+    found = judged.where("verdict IS NOT NULL").distinct()
+    return found.orderBy(F.xxhash64(url_col), url_col).limit(most_rows)
+
+
 def _grams() -> Column:
     """Character n-grams of the host and of the path, told apart by a mark."""
 

@@ -10,7 +10,7 @@ import pytest
 from scriptorium.llm.quality import add_grades, learn_grades
 from scriptorium.llm.terms import term_features
 from scriptorium.llm.toxicity import add_toxicity, learn_toxicity
-from scriptorium.llm.url_filter import Rule, judge_urls
+from scriptorium.llm.url_filter import Rule, judge_urls, labels_from_rules
 
 FILLER = [f"word{i}" for i in range(300)]
 
@@ -123,6 +123,27 @@ def test_longest_rule_wins_and_the_model_judges_the_rest(spark):
         assert r.verdict in ("allow", "block") if verdict is None or (rule is None and host in ("notshop.com", "bnet")) else r.verdict == verdict
 
 
+def test_addresses_that_rules_judge_teach_the_model(spark):
+    # Made-up pages: .net and every casino path are blocked by rule, the rest of .com is allowed.
+    rng = random.Random(9)
+    words = ["music", "river", "garden", "market", "letters"]
+    rules = [Rule("allow", "com"), Rule("block", "com", "/casino"), Rule("block", "net")]
+    pages = [(i, f"https://{rng.choice(words)}{i}.{rng.choice(['com', 'com', 'net', 'org'])}/{rng.choice(['casino', *words])}/{i}") for i in range(1_500)]
+    labelled = labels_from_rules(urls(spark, pages + pages[:50] + [(0, None)]), rules, most_rows=400)
+    assert labelled.count() == 400 and labelled.distinct().count() == 400
+    judged = labels_from_rules(urls(spark, pages), rules).withColumnRenamed("verdict", "truth")
+    held_out = judge_urls(judged.join(labelled, "url", "left_anti"), [], labelled).toPandas()
+    assert (held_out["verdict"] == held_out["truth"]).mean() > 0.95 > (held_out["truth"] == "allow").mean() + 0.2
+
+
+def test_addresses_of_any_length_and_repeated_rows(spark):
+    labelled = urls(spark, [("http://a.com/x", "allow"), ("http://b.org/y", "block")], "url string, verdict string")
+    rows = [(1, "http://h.net/" + "y" * 200_000, "x", "x")] * 3 + [(None, "http://" + "h" * 50_000 + ".com/", "x", "x")]
+    found = judge_urls(urls(spark, rows, "page_id long, url string, host string, rule string"), RULES, labelled).collect()
+    assert sorted(r.verdict for r in found) == ["allow", "block", "block", "block"]
+    assert {len(r.host) for r in found} == {5, 50_004}
+
+
 @pytest.mark.parametrize("labelled, verdict", [([], "allow"), ([("http://x.org/", "block")], "block")])
 def test_urls_without_both_kinds_of_labels(spark, labelled, verdict):
     few = spark.createDataFrame(labelled, "url string, verdict string")
