@@ -23,6 +23,8 @@ STEPS = 400
 # many standard errors on: of half a million pairs, chance brings hardly one that far.
 PAIR_TERMS = 1_000
 PAIR_DEVIATION = 6.0
+# The strongest such pairs bring their terms into the model.
+PAIRS = 50
 
 
 @dataclass
@@ -76,8 +78,10 @@ def interacting(docs: np.ndarray, features: np.ndarray, target: np.ndarray, size
     joint = there.T @ (there * (target - target.mean()).astype(np.float32)[:, None])
     spread = np.sqrt(share * (1 - share))
     error = np.outer(spread, spread) * np.sqrt(len(target)) * max(target.std(), 1e-9)
-    np.fill_diagonal(joint, 0)
-    return frequent[(np.abs(joint) > PAIR_DEVIATION * error).any(axis=1)]
+    strength = np.triu(np.abs(joint) / np.maximum(error, 1e-9), 1)
+    strongest = np.argsort(-strength, axis=None, kind="stable")[:PAIRS]
+    strongest = strongest[strength.ravel()[strongest] > PAIR_DEVIATION]
+    return np.unique(frequent[np.concatenate(np.unravel_index(strongest, strength.shape))])
 
 
 def fit(docs: np.ndarray, features: np.ndarray, toxic: np.ndarray, seed: int = 0) -> FactorizationMachine:
