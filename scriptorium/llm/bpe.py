@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -29,7 +30,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 # Words and token pairs that a task remembers, the longest such word, and characters of text that it takes at once.
 MOST_KNOWN = 250_000
 LONGEST_KNOWN = 100
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 
 
 def byte_letters() -> list[str]:
@@ -91,7 +92,7 @@ class Encoder:
             self.reach[tail] = max(len(bare), self.reach.get(tail, 0))
         self.table = dict(enumerate(byte_letters()))
         self.fits: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}  # token ids as 32-bit numbers, which take little memory
 
     def normal(self, text: str) -> str:
         """The text as words are found in it."""
@@ -155,7 +156,7 @@ class Encoder:
             while start:
                 token, start = path[start]
                 found.append(token)
-            self.known[letters] = tuple(reversed(found))
+            self.known[letters] = array("i", reversed(found)).tobytes()
             previous = word
 
     def spelled(self, word: str) -> str:
@@ -180,10 +181,10 @@ class Encoder:
         self.learn(new.difference(self.known))
         known = self.known
         found = [
-            np.fromiter(chain.from_iterable(
-                [special] if special is not None else chain.from_iterable(map(known.__getitem__, words))
+            np.frombuffer(b"".join(chain.from_iterable(
+                [array("i", [special]).tobytes()] if special is not None else map(known.__getitem__, words)
                 for special, words in parts
-            ), np.int32)
+            )), np.int32)
             for parts in split
         ]
         for word in new:
