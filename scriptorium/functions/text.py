@@ -22,14 +22,11 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is no JSON value")
 
 
-_reader = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
-
-
 def read_json(text: str | None) -> tuple[bool, object]:
     """Whether the whole text is one JSON value, and that value, its numbers
     as they are written.  Of repeated keys the last one counts."""
     try:
-        return text is not None, text and _reader.decode(text)
+        return text is not None, text and json.loads(text, parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
     except (ValueError, RecursionError):
         return False, None
 
