@@ -71,9 +71,11 @@ def listing_part(files: DataFrame) -> Column:
     return F.xxhash64("_metadata.file_path")
 
 
-def join_in_place(files: DataFrame, keys: DataFrame, on: str, at_once: int = BROADCAST_KEYS) -> DataFrame:
+def join_in_place(files: DataFrame, keys: DataFrame, on: str, at_once: int = BROADCAST_KEYS,
+                  how: str = "inner") -> DataFrame:
     """The rows of ``files`` that match the rows of ``keys`` on one column, with
-    the columns of both.  ``files`` holds file contents, which are never shuffled.
+    the columns of both; or, with ``how`` 'left_anti', those that match none.
+    ``files`` holds file contents or long texts, which are never shuffled.
 
     Up to ``at_once`` keys are broadcast.  More are broadcast in groups: first
     keys alone are matched to find out which listing files hold them, then every
@@ -82,11 +84,12 @@ def join_in_place(files: DataFrame, keys: DataFrame, on: str, at_once: int = BRO
     keys = save(keys, "keys")
     groups = -(-keys.count() // at_once)
     if groups <= 1:
-        return files.join(F.broadcast(keys), on)
+        return files.join(F.broadcast(keys), on, how)
     files = files.withColumn("_group", F.pmod(listing_part(files), F.lit(groups)))
     placed = save(keys.join(files.select(on, "_group").distinct(), on), "placed-keys")
     found = [
-        files.where(F.col("_group") == g).drop("_group").join(F.broadcast(placed.where(F.col("_group") == g).drop("_group")), on)
+        files.where(F.col("_group") == g).drop("_group")
+        .join(F.broadcast(placed.where(F.col("_group") == g).drop("_group")), on, how)
         for g in range(groups)
     ]
     return reduce(DataFrame.unionByName, found)
