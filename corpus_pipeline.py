@@ -13,12 +13,13 @@ count as copies, of which one stays.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scriptorium.llm import jobs
 from scriptorium.llm.exact_dedup import exact_duplicates
 from scriptorium.llm.mixing import in_mix_order, mix_sources
+from scriptorium.sources.media import join_in_place
 from scriptorium.sources.tables import save, table_path
 
 
@@ -32,12 +33,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, that with the largest id.  Of rows repeated with
     that id and text, one stays; only these are brought together."""
-    rows = exact_duplicates(docs, keep="largest").groupBy(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha256"))
-    marked = save(rows.agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows")).where("NOT _kept OR _rows > 1"), "copies")
-    sha256 = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (sha256 == F.col("_sha256"))
-    repeated = docs.join(marked.where("_kept"), same).dropDuplicates(["_id", "_sha256"])
-    return docs.join(marked, same, "left_anti").unionByName(repeated.select(*docs.columns))
+    rows = exact_duplicates(docs, keep="largest").groupBy(_id_and_text(F.col("text_sha256")).alias("_key"))
+    marked = save(rows.agg(F.min("kept").alias("kept"), F.count("*").alias("rows")).where("NOT kept OR rows > 1"), "copies")
+    keyed = docs.withColumn("_key", _id_and_text(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    repeated = join_in_place(keyed, marked.where("kept").select("_key"), "_key").dropDuplicates(["_key"])
+    others = join_in_place(keyed, marked.select("_key"), "_key", how="left_anti")
+    return others.select(*docs.columns).unionByName(repeated.select(*docs.columns))
+
+
+def _id_and_text(sha256: Column) -> Column:
+    """A key for rows of one id, or none, and one text."""
+    return F.concat_ws(":", F.col("doc_id").cast("string"), sha256)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,7 +52,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     without an id stay."""
     groups = jobs.near_copies(docs.select("doc_id", "text")).groupBy("doc_id")
     copies = groups.agg(F.min(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return join_in_place(docs, copies, "doc_id", how="left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
