@@ -28,7 +28,7 @@ from scriptorium.functions.labels import content_label, date_label, error_detail
 from scriptorium.functions.paths import file_suffix, has_suffix, strip_file_scheme
 from scriptorium.functions.routes import type_label
 from scriptorium.functions.text import flatten_tree
-from scriptorium.operators import admit, audit, backlog, batches, extract, history, merge, reports, reuse, timeline, updates
+from scriptorium.operators import admit, audit, backlog, batches, compare, extract, history, merge, reports, reuse, timeline, updates
 from scriptorium.plans.backfill import backfill, backfill_until_stable as _until_stable
 from scriptorium.plans.ingest import ingest, register_documents, store_uploads
 from scriptorium.schema import (
@@ -553,3 +553,10 @@ def failure_templates(spark: SparkSession, folder: str) -> DataFrame:
     """Failure messages of documents and services by cause, whatever numbers, ids and paths they
     name."""
     return reports.failure_templates(read_table(spark, folder, "ledger"), read_table(spark, folder, "recorded_replies"))
+
+
+def compare_speech_models(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the speech model on trial departs, word by word, from the finished transcripts, to
+    decide whether to switch to it."""
+    trial = read_table(spark, folder, "recorded_replies").where("service = 'speech' AND model_version = 2")
+    return compare.compare_transcripts(read_table(spark, folder, "ledger"), trial)

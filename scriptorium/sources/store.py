@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -258,14 +258,28 @@ def copy_files(files: DataFrame, old: StoreMount, new: StoreMount, path_col: str
     """Copy each file, named by its path in the ``old`` store, to the same place
     in the ``new`` one, overwriting.  Adds ``copied`` and ``error`` (null when
     copied); a file that can't be copied never stops the others."""
-    start = len(old.root.rstrip("/"))
+    start, root = len(old.root.rstrip("/")), new.root.rstrip("/")
+    return _copy_each(files, [path_col], lambda path: (old.physical(path), new.physical(root + path[start:])))
+
+
+def copy_into_store(files: DataFrame, mount: StoreMount, source_col: str, path_col: str = "volume_path") -> DataFrame:
+    """Copy the file at each row's ``source_col`` to its volume path, reporting
+    as ``copy_files`` does.  The sources stay as they are."""
+    return _copy_each(files, [source_col, path_col], lambda source, path: (source, mount.physical(path)))
+
+
+def _copy_each(files: DataFrame, columns: list[str], places: Callable[..., tuple[str, str]]) -> DataFrame:
+    """Copy one file for each row; ``places`` makes its source and target of the
+    values of ``columns``."""
 
     def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             errors = []
-            for path in batch.column(path_col).to_pylist():
+            for values in zip(*(batch.column(c).to_pylist() for c in columns)):
                 try:
-                    _copy_file(old.physical(path), new.physical(new.root.rstrip("/") + path[start:]))
+                    if None in values:
+                        raise ValueError("missing path")
+                    _copy_file(*places(*values))
                     errors.append(None)
                 except Exception as exc:
                     errors.append(_error_text(exc))
