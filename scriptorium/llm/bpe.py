@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-# Words and token pairs that a task remembers, the longest such word, and characters of text that it takes at once.
+# Words, token pairs and endings that a task remembers, the longest such word, and characters of text that it takes at once.
 MOST_KNOWN = 250_000
 LONGEST_KNOWN = 100
 BATCH_CHARS = 1 << 19
@@ -84,14 +84,15 @@ class Encoder:
             left, right, whole = self.ids[left], self.ids[right], self.ids[left + right]
             self.ranks[left, right] = rank
             self.halves.setdefault(whole, (rank, left, right))
-        # The length of the longest token with given last three letters.
-        self.reach: dict[str, int] = {}
+        # The lengths of tokens of more than three letters, by the last three.
+        self.lengths: dict[str, set[int]] = {}
         for token in self.ids:
             bare = token.removesuffix(self.end)
-            tail = bare[-3:] + token[len(bare):]
-            self.reach[tail] = max(len(bare), self.reach.get(tail, 0))
+            if len(bare) > 3:
+                self.lengths.setdefault(bare[-3:] + token[len(bare):], set()).add(len(bare))
+        self.endings: dict[str, list[tuple[int, int | None]]] = {}
         self.table = dict(enumerate(byte_letters()))
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by both tokens in one number
         self.known: dict[str, bytes] = {}  # token ids as 32-bit numbers, which take little memory
 
     def normal(self, text: str) -> str:
@@ -107,7 +108,7 @@ class Encoder:
         Merges are undone from the last one back; the pair breaks if one across
         the gap would have come first.
         """
-        pair = left, right
+        pair = left << 32 | right
         before, good = len(self.ranks), True
         base = (-1, 0, 0)
         while True:
@@ -124,38 +125,55 @@ class Encoder:
         self.fits[pair] = good
         return good
 
-    def last_token(self, path: list[tuple[int, int]], word: str, end: int, suffix: str) -> tuple[int, int]:
+    def tokens_ending(self, letters: str, suffix: str) -> list[tuple[int, int | None]]:
+        """Lengths that a token can have whose last three letters, or all, are
+        ``letters``, longest first, and the token itself if these are all of it."""
+        longer = sorted(self.lengths.get(letters + suffix, ()), reverse=True)
+        whole = ((n, self.ids.get(letters[-n:] + suffix)) for n in range(len(letters), 0, -1))
+        found = [*((n, None) for n in longer), *((n, token) for n, token in whole if token is not None)]
+        self.endings[letters + suffix] = found
+        return found
+
+    def last_token(self, path: list[int], word: str, end: int, suffix: str) -> tuple[int, int]:
         """The last token of ``word[:end]`` and where it starts, from those of
-        the word's shorter beginnings."""
-        ids, fits = self.ids, self.fits
-        longest = self.reach.get(word[max(0, end - 3) : end] + suffix, 2)
-        for start in range(max(0, end - longest), end):
-            token = ids.get(word[start:end] + suffix)
-            if token is not None:
-                pair = path[start][0], token
-                if start == 0 or (fits[pair] if pair in fits else self.neighbours(*pair)):
-                    return token, start
+        the word's shorter beginnings, ``path``."""
+        fits = self.fits
+        letters = word[end - 3 if end > 3 else 0 : end]
+        for length, token in self.endings.get(letters + suffix) or self.tokens_ending(letters, suffix):
+            start = end - length
+            if token is None:
+                token = self.ids.get(word[start:end] + suffix) if start >= 0 else None
+                if token is None:
+                    continue
+            if start == 0:
+                return token, 0
+            good = fits.get(path[start] << 32 | token)
+            if self.neighbours(path[start], token) if good is None else good:
+                return token, start
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def learn(self, words: set[str]) -> None:
         """Encode new words: in sorted order they are the trie's nodes, depth
         first, and ``path`` holds the last tokens of those from the root to the
-        present one.  Each leads back to the token before it."""
-        path, previous = [(-1, 0)], ""
+        present one.  Where each starts leads back to the token before it."""
+        path, starts, previous = [-1], [0], ""
         for word, letters in sorted((self.spelled(w), w) for w in words):
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
-            del path[min(shared, len(path) - 1) + 1 :]
-            for end in range(len(path), len(word)):
-                path.append(self.last_token(path, word, end, ""))
+            kept = min(shared + 1, len(path))
+            del path[kept:], starts[kept:]
+            for end in range(kept, len(word)):
+                token, start = self.last_token(path, word, end, "")
+                path.append(token)
+                starts.append(start)
             token, start = self.last_token(path, word, len(word), self.end)
             found = [token]
             while start:
-                token, start = path[start]
-                found.append(token)
+                found.append(path[start])
+                start = starts[start]
             self.known[letters] = array("i", reversed(found)).tobytes()
             previous = word
 
@@ -174,7 +192,7 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each whole text; none for null."""
         split = [list(self.pieces(t or "")) for t in texts]
-        for memory in (self.known, self.fits):
+        for memory in (self.known, self.fits, self.endings):
             if len(memory) > MOST_KNOWN:
                 memory.clear()
         new = {w for parts in split for _, words in parts for w in words}
