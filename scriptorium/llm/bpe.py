@@ -262,6 +262,6 @@ def add_decoded(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", tex
         tokens = Tokens(content.value)
         text = tokens.readable if readable else tokens.text
         for lists in parts:
-            yield pa.array((text(ids.values.to_numpy() if ids.is_valid else ()) for ids in lists), pa.string())
+            yield pa.array((text(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in lists), pa.string())
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))
