@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+from collections import deque
 
 from helpers import NOW, CountingBackend, as_set, counts, ledger, ledger_row, media
 from scriptorium.backends.tagged import TaggedSpeechModel
 from scriptorium.plans.backfill import backfill
 from scriptorium.plans.migrate import migrate_store
+from scriptorium.sources import store
 from scriptorium.sources.store import StoreMount, list_store
 from scriptorium.sources.tables import save
 
@@ -36,6 +39,25 @@ def test_listing_an_empty_store(spark, scratch):
     assert list_store(spark, StoreMount("/vol/raw", scratch)).isEmpty()
 
 
+def small_files(scratch, count: int) -> str:
+    folder = os.path.join(scratch, "many")
+    os.makedirs(folder)
+    for i in range(count):
+        with open(os.path.join(folder, f"{i}.mp3"), "wb") as f:
+            f.write(b"OK:x")
+    return folder
+
+
+def test_listing_does_not_hold_a_large_folder(scratch):
+    folder = small_files(scratch, 5_000)
+    deque(store._entries(folder), maxlen=0)  # loads what it needs
+    tracemalloc.start()
+    deque(store._entries(folder), maxlen=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000
+
+
 def test_backfill_of_real_files_skips_one_that_has_gone(spark, scratch):
     mount = store_with_files(scratch)
     base = ledger(spark, [ledger_row("done", "/vol/raw/done.mp3", "completed", "text"),
