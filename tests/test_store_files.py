@@ -6,12 +6,14 @@ import os
 import tracemalloc
 from collections import deque
 
+from pyspark.sql import functions as F
+
 from helpers import NOW, CountingBackend, as_set, counts, ledger, ledger_row, media
 from scriptorium.backends.tagged import TaggedSpeechModel
 from scriptorium.plans.backfill import backfill
 from scriptorium.plans.migrate import migrate_store
 from scriptorium.sources import store
-from scriptorium.sources.store import StoreMount, list_store
+from scriptorium.sources.store import StoreMount, list_store, spread_by_size, store_media
 from scriptorium.sources.tables import save
 
 # Made-up files, whose names Spark's own file sources would partly skip or decode.
@@ -108,3 +110,18 @@ def test_store_moves_with_its_ledger(spark, scratch):
             with open(os.path.join(new.location, name), "rb") as f:
                 assert f.read() == data
     assert len(os.listdir(new.location)) == len(FILES)
+
+
+def test_many_small_files_share_a_copying_task(spark):
+    files = spark.range(40_000).selectExpr("concat('/vol/raw/', id) AS path", "700L AS length")
+    assert spread_by_size(files, "path").rdd.getNumPartitions() == 8
+    large = files.limit(30).withColumn("length", F.lit(1 << 30))
+    assert spread_by_size(large, "path").rdd.getNumPartitions() == 30
+
+
+def test_tasks_leave_nothing_but_their_files(spark, scratch):
+    rows = [(f"/vol/raw/{i % 3}/{i}.mp3", b"OK:x") for i in range(30)]
+    written = store_media(spark.createDataFrame(rows, "volume_path string, content binary"), StoreMount("/vol/raw", scratch))
+    assert written.where("written").count() == 30
+    assert sorted(f"/vol/raw/{d}/{f}" for d in os.listdir(scratch) for f in os.listdir(os.path.join(scratch, d))) == sorted(
+        path for path, _ in rows)
