@@ -116,6 +116,15 @@ def test_scan_named_files_with_pattern(spark, scratch):
     assert len(scan_named_files(spark, folder).collect()) == 5
 
 
+def test_many_small_files_are_scanned_by_few_tasks(spark, scratch):
+    for i in range(1_000):
+        with open(os.path.join(scratch, f"{i % 500}.mp{i // 500 + 3}"), "wb") as f:
+            f.write(b"OK:x")
+    scanned = scan_named_files(spark, scratch, "*.{mp3,wav}")
+    assert scanned.rdd.getNumPartitions() == 8
+    assert scanned.where("length = 4 AND content = X'4F4B3A78'").count() == 500
+
+
 def test_ffmpeg_adapter_fails_clearly_when_missing():
     from scriptorium.backends.command import FfmpegAudioExtractor
 
