@@ -188,6 +188,18 @@ def test_likeness(spark):
     assert got[:2] == [1.0, 0.0] and 0.35 < got[2] < 0.65 and got[3:8] == [1.0, 0.0, 1.0, 0.0, 1.0] and got[8] > 0.95
 
 
+def test_whole_fingerprints_give_the_exact_likeness(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=4)) for _ in range(4_000)]
+    one, two = " ".join(words[:3_000]), " ".join(words[:1_500] + words[3_000:])
+    whole, other = prints(spark, [one, two], size=None)
+    assert len(whole) > 1_000 and prints(spark, [one])[0] == whole[:64]
+    left, right = ({x >> 32 for x in held} for held in (whole, other))
+    rows = spark.createDataFrame([(one, two)], "a string, b string")
+    got = rows.select(syncmers.likeness(*(syncmers.fingerprint(c, size=None) for c in "ab"), size=None)).first()[0]
+    assert got == 2 * len(left & right) / (len(left) + len(right))
+
+
 def test_long_texts_are_read_in_blocks(spark, monkeypatch):
     rng = random.Random(7)
     text = " ".join("".join(rng.choices("abcdefghij", k=rng.randrange(1, 9))) for _ in range(400))
