@@ -31,6 +31,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 MOST_KNOWN = 250_000
 LONGEST_KNOWN = 100
 BATCH_CHARS = 1 << 19
+# Lists of token ids that are decoded at once.
+DECODED_ROWS = 500
 
 
 def byte_letters() -> list[str]:
@@ -237,10 +239,11 @@ def add_token_ids(docs: DataFrame, tokenizer: str, text_col: str = "text", ids_c
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(content.value)
-        for texts in parts:
-            ids = [x for some in slices(texts) for x in encoder.encode(some)]
+        # A slice at a time, so that neither side holds the tokens of a whole batch.
+        for ids in (encoder.encode(some) for texts in parts for some in slices(texts)):
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids_col, encode(F.col(text_col)))
 
@@ -261,7 +264,8 @@ def add_decoded(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", tex
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = Tokens(content.value)
         text = tokens.readable if readable else tokens.text
-        for lists in parts:
+        for lists in (held.slice(i, DECODED_ROWS) for held in parts for i in range(0, len(held), DECODED_ROWS)):
             yield pa.array((text(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in lists), pa.string())
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))

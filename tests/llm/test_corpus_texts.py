@@ -12,7 +12,7 @@ from string import ascii_letters, ascii_lowercase, ascii_uppercase
 import pytest
 from tokenizers import Tokenizer
 
-from scriptorium.llm.bpe import Encoder, add_decoded, add_token_ids
+from scriptorium.llm.bpe import BATCH_CHARS, Encoder, add_decoded, add_token_ids
 from scriptorium.llm.secret_scan import add_secrets, entropy_windows
 
 
@@ -35,6 +35,13 @@ def test_token_ids_match_the_library(spark, tokenizer):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_taken_in_slices_stay_with_their_texts(spark, tokenizer):
+    rows = spark.range(0, 1_500, 1, 1).selectExpr("id", "repeat(concat('text ', id, ' '), 50) AS text")
+    assert rows.selectExpr("sum(length(text))").first()[0] > BATCH_CHARS
+    for r in add_decoded(add_token_ids(rows, tokenizer), tokenizer, readable=True).collect():
+        assert r.decoded.replace(" ", "") == r.text.replace(" ", "")
+
+
 def test_long_unbroken_words_take_memory_in_proportion(tokenizer):
     rng = random.Random(8)
     with open(tokenizer, encoding="utf-8") as file:
