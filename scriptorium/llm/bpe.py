@@ -22,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ MOST_KNOWN = 250_000
 LONGEST_KNOWN = 100
 BATCH_CHARS = 1 << 19
 # Lists of token ids that are decoded at once.
-DECODED_ROWS = 500
+DECODED_ROWS = 100
 
 
 def byte_letters() -> list[str]:
@@ -43,6 +44,25 @@ def byte_letters() -> list[str]:
     return [chr(b if b in shown else next(free)) for b in range(256)]
 
 
+def ascii_search(pattern: str) -> re.Pattern | regex.Pattern:
+    """A search that finds the same in ASCII text as ``pattern`` does, by the
+    standard module if it can, which is faster."""
+    ranges = {r"\p{L}": "a-zA-Z", r"\p{N}": "0-9"}
+
+    def plain(found: re.Match) -> str:
+        part = found[0]
+        if part in ranges:
+            return f"[{ranges[part]}]"
+        for name, letters in ranges.items():
+            part = part.replace(name, letters)
+        return part
+
+    try:
+        return re.compile(re.sub(r"\[(?:\\.|[^]\\])+\]|\\p\{[LN]\}", plain, pattern), re.ASCII)
+    except re.error:
+        return regex.compile(pattern)
+
+
 class Tokens:
     """The tokens of a tokenizer file's ``content``, by their ids."""
 
@@ -51,10 +71,15 @@ class Tokens:
         self.end = parts["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.by_id = {i: t for t, i in [*parts["model"]["vocab"].items(), *self.special.items()]}
+        self.ids = pa.array(list(self.by_id), pa.int32())
+        self.spelled = pa.array([t or None for t in self.by_id.values()], pa.string())
 
-    def text(self, ids: Iterable[int]) -> str:
-        """Tokens as the vocabulary spells them, joined by spaces."""
-        return " ".join(filter(None, map(self.by_id.get, ids)))
+    def texts(self, lists: pa.ListArray) -> pa.Array:
+        """Each list's tokens as the vocabulary spells them, joined by spaces."""
+        tokens = self.spelled.take(pc.index_in(lists.flatten(), self.ids))
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
+        present = np.concatenate([[0], np.cumsum(tokens.is_valid())]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(present[ends]), tokens.drop_null()), " ")
 
     def readable(self, ids: Iterable[int]) -> str:
         """The words that the tokens make up, and special tokens, joined by spaces."""
@@ -66,6 +91,10 @@ class Tokens:
         ]
         return " ".join(words).strip()
 
+    def readable_texts(self, lists: pa.ListArray) -> pa.Array:
+        """Each list's words, as ``readable`` puts them."""
+        return pa.array((self.readable(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in lists), pa.string())
+
 
 class Encoder:
     """Encodes texts with the merges of a tokenizer file's ``content``."""
@@ -76,9 +105,9 @@ class Encoder:
         self.end = model["end_of_word_suffix"]
         self.ids = model["vocab"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.words = regex.compile(next(
-            p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"
-        ))
+        pattern = next(p["pattern"]["Regex"] for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.words = regex.compile(pattern)
+        self.ascii_words = ascii_search(pattern)
         self.cuts = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.ranks = {}  # of merges, by the two tokens
         self.halves = {}  # of merged tokens: when they form, and from what
@@ -136,9 +165,9 @@ class Encoder:
         self.endings[letters + suffix] = found
         return found
 
-    def last_token(self, path: list[int], word: str, end: int, suffix: str) -> tuple[int, int]:
-        """The last token of ``word[:end]`` and where it starts, from those of
-        the word's shorter beginnings, ``path``."""
+    def last_token(self, path: list[int | None], starts: list[int], word: str, end: int, suffix: str = "") -> tuple[int, int]:
+        """The last token of ``word[:end]`` and where it starts.  Those of the
+        word's shorter beginnings are kept in ``path`` and ``starts``, once needed."""
         fits = self.fits
         letters = word[end - 3 if end > 3 else 0 : end]
         for length, token in self.endings.get(letters + suffix) or self.tokens_ending(letters, suffix):
@@ -147,31 +176,36 @@ class Encoder:
                 token = self.ids.get(word[start:end] + suffix) if start >= 0 else None
                 if token is None:
                     continue
-            if start == 0:
-                return token, 0
-            good = fits.get(path[start] << 32 | token)
-            if self.neighbours(path[start], token) if good is None else good:
-                return token, start
+            if start:
+                left = path[start]
+                if left is None:
+                    left, starts[start] = self.last_token(path, starts, word, start)
+                    path[start] = left
+                good = fits.get(left << 32 | token)
+                if not (self.neighbours(left, token) if good is None else good):
+                    continue
+            return token, start
         raise ValueError(f"no token ends {word[:end]!r}")
 
     def learn(self, words: set[str]) -> None:
         """Encode new words: in sorted order they are the trie's nodes, depth
         first, and ``path`` holds the last tokens of those from the root to the
-        present one.  Where each starts leads back to the token before it."""
-        path, starts, previous = [-1], [0], ""
-        for word, letters in sorted((self.spelled(w), w) for w in words):
+        present one, as far as a word has needed them.  Where each starts leads
+        back to the token before it."""
+        path, starts, previous = [None], [0], ""
+        for letters in sorted(words):
+            word = self.spelled(letters)
             shared = 0
             for a, b in zip(previous, word):
                 if a != b:
                     break
                 shared += 1
             kept = min(shared + 1, len(path))
-            del path[kept:], starts[kept:]
-            for end in range(kept, len(word)):
-                token, start = self.last_token(path, word, end, "")
-                path.append(token)
-                starts.append(start)
-            token, start = self.last_token(path, word, len(word), self.end)
+            path[kept:] = starts[kept:] = [None] * (len(word) - kept)
+            if len(word) > LONGEST_KNOWN:  # each beginning in turn, so that calls don't nest deeply
+                for end in range(kept, len(word)):
+                    path[end], starts[end] = self.last_token(path, starts, word, end)
+            token, start = self.last_token(path, starts, word, len(word), self.end)
             found = [token]
             while start:
                 found.append(path[start])
@@ -189,15 +223,17 @@ class Encoder:
             if part in self.special:
                 yield self.special[part], []
             elif part:
-                yield None, self.words.findall(self.normal(part))
+                yield None, (self.ascii_words if part.isascii() else self.words).findall(self.normal(part))
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The token ids of each whole text; none for null."""
         split = [list(self.pieces(t or "")) for t in texts]
-        for memory in (self.known, self.fits, self.endings):
+        new = {w for parts in split for _, words in parts for w in words}
+        for memory in (self.fits, self.endings):
             if len(memory) > MOST_KNOWN:
                 memory.clear()
-        new = {w for parts in split for _, words in parts for w in words}
+        if len(self.known) > MOST_KNOWN:  # words in use are likely to come again
+            self.known = {w: self.known[w] for w in new.intersection(self.known)}
         self.learn(new.difference(self.known))
         known = self.known
         found = [
@@ -263,9 +299,8 @@ def add_decoded(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", tex
     @F.arrow_udf("string")
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = Tokens(content.value)
-        text = tokens.readable if readable else tokens.text
         for lists in (held.slice(i, DECODED_ROWS) for held in parts for i in range(0, len(held), DECODED_ROWS)):
-            yield pa.array((text(ids.values.to_numpy().tolist() if ids.is_valid else ()) for ids in lists), pa.string())
+            yield tokens.readable_texts(lists) if readable else tokens.texts(lists)
         pa.default_memory_pool().release_unused()
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))

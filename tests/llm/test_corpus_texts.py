@@ -59,6 +59,31 @@ def test_long_unbroken_words_take_memory_in_proportion(tokenizer):
     assert sizes[1] < 15 * sizes[0] and sizes[1] < 200_000_000
 
 
+def test_only_needed_beginnings_of_words_are_encoded(tokenizer, monkeypatch):
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    found, last_token = [], encoder.last_token
+    monkeypatch.setattr(encoder, "last_token", lambda *args: found.append(last_token(*args)) or found[-1])
+    assert len(encoder.encode(["international government information"])[0]) == 3
+    assert len(found) == 3
+
+
+def test_plain_ascii_texts_match_the_library(tokenizer):
+    rng = random.Random(3)
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    texts = ["".join(map(chr, rng.choices(range(128), k=300))) for _ in range(200)]
+    texts += ["=" * 5_003, "=" * 90 + " " + "=" * 4_000 + "x", "it's they'll I'D 'sound 12ab"]
+    library = Tokenizer.from_file(tokenizer)
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_ids_without_a_token_are_left_out(spark, tokenizer):
+    rows = spark.createDataFrame([(0, [0, -1, None, 1]), (1, None), (2, [10**6]), (3, [2])], "id long, token_ids array<int>")
+    assert {r.id: r.decoded for r in add_decoded(rows, tokenizer).collect()} == {0: '! "', 1: "", 2: "", 3: "#"}
+
+
 def test_readable_text_comes_back(spark, tokenizer):
     text = "café au lait , 3 日本 <|endoftext|> it 's"
     rows = add_decoded(add_token_ids(spark.createDataFrame([(text,), (None,)], "text string"), tokenizer), tokenizer, readable=True)
