@@ -22,9 +22,8 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -71,15 +70,13 @@ class Tokens:
         self.end = parts["model"]["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.by_id = {i: t for t, i in [*parts["model"]["vocab"].items(), *self.special.items()]}
-        self.ids = pa.array(list(self.by_id), pa.int32())
-        self.spelled = pa.array([t or None for t in self.by_id.values()], pa.string())
 
-    def texts(self, lists: pa.ListArray) -> pa.Array:
-        """Each list's tokens as the vocabulary spells them, joined by spaces."""
-        tokens = self.spelled.take(pc.index_in(lists.flatten(), self.ids))
-        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_numpy()])
-        present = np.concatenate([[0], np.cumsum(tokens.is_valid())]).astype(np.int32)
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(present[ends]), tokens.drop_null()), " ")
+    def spelled(self, ids: Column) -> Column:
+        """A list's tokens as the vocabulary spells them, joined by spaces.  Spark
+        looks them up itself, which takes no Python worker."""
+        by_position = [self.by_id.get(i) or None for i in range(max(self.by_id, default=-1) + 1)]
+        tokens = F.from_json(F.lit(json.dumps(by_position)), "array<string>")
+        return F.coalesce(F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), " "), F.lit(""))
 
     def readable(self, ids: Iterable[int]) -> str:
         """The words that the tokens make up, and special tokens, joined by spaces."""
@@ -294,13 +291,16 @@ def add_decoded(docs: DataFrame, tokenizer: str, ids_col: str = "token_ids", tex
     No ids, or null, give an empty text.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        content = docs.sparkSession.sparkContext.broadcast(file.read())
+        content = file.read()
+    if not readable:
+        return docs.withColumn(text_col, Tokens(content).spelled(F.col(ids_col)))
+    content = docs.sparkSession.sparkContext.broadcast(content)
 
     @F.arrow_udf("string")
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = Tokens(content.value)
         for lists in (held.slice(i, DECODED_ROWS) for held in parts for i in range(0, len(held), DECODED_ROWS)):
-            yield tokens.readable_texts(lists) if readable else tokens.texts(lists)
+            yield tokens.readable_texts(lists)
         pa.default_memory_pool().release_unused()
 
     return docs.withColumn(text_col, decode(F.col(ids_col)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from conftest import table_folder
 
+from scriptorium.llm.jobs import token_digests
 from scriptorium.sources.tables import save
 
 ODD = "doc_id long, text string, source string, score double, component_id long, size string"
@@ -41,6 +42,13 @@ def test_odd_documents_pass_the_other_stages(spark):
     assert {i for i, t in mixed} <= {1, 2, 3, None} and any(t for _, t in mixed)
 
 
+def test_tokens_take_one_python_worker_a_task(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
+    found = token_digests(docs)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert sorted((r.doc_id, r.n_tokens) for r in found.collect()) == [(1, 2), (2, 0)]
+
+
 def test_an_empty_table_goes_through_every_stage(spark):
     docs = spark.createDataFrame([], ODD)
     for name, stage in corpus_pipeline.STAGES:
